@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.functions.columns import named
 from ringrank.models.fitting import factor_examples, normal_equations
-from ringrank.settings import FACTORS, Settings, Weights
+from ringrank.settings import DEFAULTS, FACTORS, Settings, Weights
 from ringrank.sources.outputs import CommitLog
 
 
@@ -76,6 +76,10 @@ def save_weights(spark: SparkSession, path: str, weights: Weights) -> None:
     CommitLog(spark, path).commit({"weights": asdict(weights)})
 
 
-def with_saved_weights(spark: SparkSession, path: str, settings: Settings) -> Settings:
-    """The settings with the weights in force at `path`; unchanged if none were saved yet."""
-    return settings.overridden(CommitLog(spark, path).record)
+def load_weights(spark: SparkSession, path: str, default: Weights | None = None) -> Weights:
+    """The weights in force at `path`. If none were saved there, `default` or else an error."""
+    if record := CommitLog(spark, path).record:
+        return DEFAULTS.overridden(record).weights
+    if default is None:
+        raise FileNotFoundError(f"no weights have been saved at {path}")
+    return default

@@ -116,6 +116,8 @@ def frequent_numbers(calls: DataFrame, min_share: float) -> DataFrame:
         .select("phone", (F.spark_partition_id() % MERGE_TASKS).alias("task"))
         .groupBy("task")
         .agg(*named(calls="count(1)", sketch=f"approx_top_k_accumulate(phone, {tracked})"))
+        # Merging no sketches at all is an error; with a key, no input gives no group instead.
+        .groupBy(F.expr(f"task DIV {MERGE_TASKS}"))
         .agg(*named(total_calls="sum(calls)", top=merged))
         .selectExpr("inline(top) AS (phone, approx_calls)", "total_calls")
         .where(F.col("approx_calls") >= F.col("total_calls") * (0.75 * min_share))

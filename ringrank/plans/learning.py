@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.models import boosted, clusters, dayparts, effects, feedback, isotonic, logistic, prior
-from ringrank.models.weights import calibrate, save_weights, with_saved_weights
+from ringrank.models.weights import calibrate, load_weights, save_weights
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.mornings import morning_scores
 from ringrank.operators.scoring import score_pairs
@@ -67,7 +67,7 @@ def weight_feedback_loop(
     set of weights, which is also kept in `<output_dir>/decisions`.
     """
     folder = output_folder(spark, output_dir)
-    settings = with_saved_weights(spark, f"{folder}/weights", settings)
+    settings = replace(settings, weights=load_weights(spark, f"{folder}/weights", settings.weights))
     incumbent, challenger = feedback.challenge(read_outcomes(spark, data_dir, settings), settings)
     winner = challenger if challenger and challenger.beats(incumbent, min_gain) else incumbent
     save_weights(spark, f"{folder}/weights", winner.weights)

@@ -11,7 +11,7 @@ _NUMBER = r"\A-?[0-9]+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]{3})?\z"
 
 # A byte order mark at the start, or a carriage return at the end.
-_FRAMING = r"\A﻿|\r\z"
+_FRAMING = r"\A\ufeff|\r\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
