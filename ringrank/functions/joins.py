@@ -1,10 +1,13 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, and the limit for broadcasting keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table of keys is broadcast only after a count has shown it to have at most this many rows.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

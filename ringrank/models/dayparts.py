@@ -39,9 +39,10 @@ class _Population:
 
     @classmethod
     def of(cls, parts: DataFrame) -> "_Population":
-        expected = "sum(calls * try_divide(client_answered, client_calls))"
-        odds = "(({0}) + {1}) / (sum(calls) - ({0}) + {1})"
-        tilt = f"{odds.format('sum(answered)', _TILT_PRIOR)} / ({odds.format(expected, _TILT_PRIOR)})"
+        def odds(answers: str) -> str:
+            return f"((sum({answers}) + {_TILT_PRIOR}) / (sum(calls - {answers}) + {_TILT_PRIOR}))"
+
+        tilt = f"{odds('answered')} / {odds('calls * try_divide(client_answered, client_calls)')}"
         # A client's say levels off with its calls, so that a catch-all client can't set the prior.
         say = f"(client_calls + {CLIENT_STRENGTHS[0]})"
         totals = named(tilt=tilt, answered=f"sum(answered / {say})", calls=f"sum(calls / {say})")

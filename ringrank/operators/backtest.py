@@ -109,6 +109,7 @@ def cutoff_curve(scored: DataFrame) -> DataFrame:
         .agg(*named(pairs="count(1)", clients="count_if(is_best)"), *sums(*LATER_CALLS))
     )
     cutoffs = small_table(scored.sparkSession, zip(range(101)), "cutoff int")
+    # The windows span the 101 rows of the result.
     from_top, everything = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
     return (
         cutoffs.join(by_point, "cutoff", "left")

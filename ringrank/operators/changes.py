@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.functions.joins import join_null_safe
+from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
 from ringrank.functions.phones import as_dialed
 from ringrank.operators.metrics import PAIR, PHONE_METRICS, TOTALS, days_since_last, pair_metrics
 from ringrank.operators.outcomes import classify_calls, of_clients
@@ -37,12 +37,6 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, version: str) -> DataF
     return newer.select(*rows.columns)
 
 
-def apply_changes(calls: DataFrame, latest: DataFrame) -> DataFrame:
-    """The calls after the rows of `latest_changes` have been applied to them."""
-    untouched = calls.join(latest, "call_id", "anti")
-    return untouched.unionByName(latest.where("NOT is_deleted").select(*CALL_COLUMNS))
-
-
 def refreshed_metrics(
     stored: DataFrame, calls: DataFrame, feed: DataFrame, aux_config: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -50,21 +44,39 @@ def refreshed_metrics(
 
     Only pairs that a change takes a call from or gives one to are summed up again. All others keep
     their lifetime figures and merely age, for which the calls of the fatigue window are enough.
-    `feed` must hold every change since `calls` was copied.
+    When the feed is too large to broadcast, finding the touched pairs would shuffle more of the
+    log than summing up all pairs does, so that is done instead.
+
+    `feed` must hold every change since `calls` was copied, and `stored` must rest on the same
+    `since` and the same right-party codes.
     """
     changes = usable_changes(feed)
-    latest = materialize(latest_changes(changes))
-    moved = calls.join(latest, "call_id", "semi").select(*PAIR).union(changes.select(*PAIR))
-    touched = materialize(of_clients(moved).withColumn("phone", as_dialed("phone")).distinct())
-    outcomes = classify_calls(apply_changes(calls, latest), aux_config, settings)
-    recounted = pair_metrics(join_null_safe(outcomes, touched, PAIR, "semi"), settings)
+    current = latest_changes(changes).where("NOT is_deleted").select(*CALL_COLUMNS)
+
+    def merged(changed_ids: DataFrame) -> DataFrame:
+        log = calls.join(changed_ids, "call_id", "anti").unionByName(current)
+        return classify_calls(log, aux_config, settings)
+
+    # A change touches at most two pairs.
+    if 2 * changes.count() > MAX_BROADCAST_KEYS:
+        return pair_metrics(merged(changes.select("call_id").distinct()), settings)
+
+    changed_ids = F.broadcast(changes.select("call_id"))
+    moved = calls.join(changed_ids, "call_id", "semi").select(*PAIR).union(changes.select(*PAIR))
+    touched = F.broadcast(materialize(moved.withColumn("phone", as_dialed("phone")).distinct()))
+    recounted = pair_metrics(join_null_safe(merged(changed_ids), touched, PAIR, "semi"), settings)
+    untouched = join_null_safe(stored, touched, PAIR, "anti")
+    aged = _aged(untouched, classify_calls(calls, aux_config, settings), settings)
+    return recounted.unionByName(aged)
+
 
+def _aged(metrics: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """Pair metrics with the figures that depend on the clock brought up to date."""
     window = {name: TOTALS[name] for name in ("attempts_30d_phone", "answered_30d_phone")}
     recent = of_clients(outcomes).where("is_recent").groupBy(*PAIR).agg(*named(**window))
-    untouched = join_null_safe(stored.drop(*window), touched, PAIR, "anti")
-    aged = (
-        join_null_safe(untouched, recent, PAIR, "left")
+    return (
+        join_null_safe(metrics.drop(*window), recent, PAIR, "left")
         .fillna(0, list(window))
         .withColumn("days_since_last_phone", days_since_last(settings))
+        .select(*PAIR, *PHONE_METRICS)
     )
-    return recounted.unionByName(aged.select(*PAIR, *PHONE_METRICS))

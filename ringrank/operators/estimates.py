@@ -53,7 +53,9 @@ def rolling_reach(outcomes: DataFrame, settings: Settings, first: date, last: da
     """
     run_days = outcomes.sparkSession.range(day_number_of(first), day_number_of(last) + 1)
     sketches = named(
-        calls="count(1)", dialed=_sketch("client_id"), reached=_sketch("if(is_rpc, client_id, NULL)")
+        calls="count(1)",
+        dialed=_sketch("client_id"),
+        reached=_sketch("if(is_rpc, client_id, NULL)"),
     )
     windows = (
         of_clients(outcomes)

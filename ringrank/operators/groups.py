@@ -129,7 +129,10 @@ class Groups:
         return kept.map(lambda rows: rows.withColumn(position, F.col(position).cast("int")))
 
     def ordered_by(self, *order: Column | str) -> Groups:
-        """Fix the order within groups for positions and running values. It must have no ties."""
+        """Fix the order within groups for positions and running values.
+
+        Rows that tie come in any order and share a slice, so the order should end in a unique key.
+        """
 
         def sliced(rows: DataFrame) -> DataFrame:
             ranges = rows.repartitionByRange(*self.keys, *order)
@@ -188,7 +191,9 @@ class Groups:
                 name: _COMBINE[fold](F.col(carry), F.col(name))
                 for carry, (fold, name) in carries.items()
             }
-            joined = self._join_slices(rows.withColumns(local), carried)
+            # Left to hashing, several slices would meet in one task.
+            apart = rows.repartitionById(shuffle_partitions(rows), "_slice")
+            joined = self._join_slices(apart.withColumns(local), carried)
             return joined.withColumns(combined).drop(*carries)
 
         return self.branch(by_window, by_carry)
@@ -203,6 +208,11 @@ class Groups:
         return join_null_safe(rows, F.broadcast(slices), [*self.keys, "_slice"])
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def aggregate_columns(aggregates: Mapping[str, Aggregate]) -> list[Column]:
     """The aggregates as named columns for `agg`."""
     return [fold(value).alias(name) for name, (fold, value) in aggregates.items()]

@@ -1,4 +1,4 @@
-"""The indicators by which the score is judged. Their input is `scored_backtest`."""
+"""The indicators that tell whether the score works. Their input is `scored_backtest`."""
 
 from dataclasses import dataclass
 
@@ -37,7 +37,8 @@ KPI_TARGETS = {
 def hit_rates(scored: DataFrame) -> DataFrame:
     """The period's calls and their success per class, with a row for pairs that had no score."""
     labels = small_table(scored.sparkSession, zip([*CLASSES, UNSCORED]), "score_class string")
-    counts = scored.fillna({"score_class": UNSCORED}).groupBy("score_class").agg(*sums(*LATER_CALLS))
+    classed = scored.fillna({"score_class": UNSCORED})
+    counts = classed.groupBy("score_class").agg(*sums(*LATER_CALLS))
     return (
         labels.join(counts, "score_class", "left")
         .fillna(0)

@@ -1,6 +1,6 @@
 """Call history summed up per pair (a client and one of its numbers) and per client."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ringrank.settings import Settings
 
 CLIENT = ("client_id",)
 PAIR = ("client_id", "phone")
+CELL = (*PAIR, "campaign_id", "mailing_id")
 
 # Aggregates over classified calls. Totals of separate sets of calls can be merged.
 TOTALS = {
@@ -27,6 +28,13 @@ TOTALS = {
     "last_call_ts": "max(call_ts)",
 }
 
+# Turns a row into two, one for its campaign and one for its mailing, and counts the different ones.
+SIGHTINGS = "stack(2, 'campaign', campaign_id, 'mailing', mailing_id) AS (seen, id)"
+DISTINCT_COUNTS = {
+    "distinct_campaigns": "count(id) FILTER (WHERE seen = 'campaign')",
+    "distinct_mailings": "count(id) FILTER (WHERE seen = 'mailing')",
+}
+
 PHONE_METRICS = (
     "attempts_phone",
     "answered_phone",
@@ -55,10 +63,10 @@ CLIENT_METRICS = (
 )
 
 
-def merged_totals(names: Iterable[str] = TOTALS, where: str = "true") -> list[Column]:
+def merged_totals(where: str = "true") -> list[Column]:
     """Aggregates that combine several rows of totals into one."""
     folds = {"first_call_ts": "min", "last_call_ts": "max"}
-    return named(**{n: f"{folds.get(n, 'sum')}({n}) FILTER (WHERE {where})" for n in names})
+    return named(**{n: f"{folds.get(n, 'sum')}({n}) FILTER (WHERE {where})" for n in TOTALS})
 
 
 def days_since_last(settings: Settings, last_call: Column | str = "last_call_ts") -> Column:
@@ -92,20 +100,26 @@ def pair_totals(
 def pair_metrics(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """All phone metrics, one row per pair.
 
-    Campaigns and mailings are counted by grouping on them first. Unlike `collect_set`, that holds
-    no set per pair in memory, and it copies each call twice where two `count_distinct` copy it
-    three times.
+    Calls are summed per campaign and mailing first, which leaves even a test line with one row per
+    mailing. Two `count_distinct` would instead copy every call three times before shuffling.
+    """
+    cells = of_clients(outcomes).groupBy(*CELL).agg(*named(**TOTALS))
+    return metrics_from_cells(cells, settings)
+
+
+def metrics_from_cells(cells: DataFrame, settings: Settings) -> DataFrame:
+    """All phone metrics from totals per pair, campaign and mailing.
+
+    Once a pair's cells are together, the two distinct counts need neither a further shuffle nor a
+    set in memory.
     """
-    sets = [[*PAIR, "campaign_id"], [*PAIR, "mailing_id"]]
     totals = (
-        of_clients(outcomes)
-        .groupingSets(sets, *PAIR, "campaign_id", "mailing_id")
-        .agg(*named(**TOTALS, per_campaign="grouping(mailing_id) = 1"))
+        cells.repartition(*PAIR)
+        .selectExpr("*", SIGHTINGS)
+        .groupBy(*PAIR, "seen", "id")
+        .agg(*merged_totals(where="seen = 'campaign'"))
         .groupBy(*PAIR)
-        .agg(
-            *merged_totals(where="per_campaign"),
-            *named(distinct_campaigns="count(campaign_id)", distinct_mailings="count(mailing_id)"),
-        )
+        .agg(*merged_totals(), *named(**DISTINCT_COUNTS))
     )
     return with_phone_rates(totals, settings).selectExpr(*PAIR, *PHONE_METRICS)
 

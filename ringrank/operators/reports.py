@@ -38,6 +38,7 @@ def class_summary(pairs: DataFrame, settings: Settings) -> DataFrame:
             *named(pairs="count(1)", best_phones="count_if(is_best)", mean_score="avg(score_final)")
         )
     )
+    # The window spans the five rows of the result.
     share = F.try_divide("pairs", F.sum("pairs").over(Window.partitionBy()))
     return (
         advice.join(sizes, "score_class", "left")
@@ -101,7 +102,7 @@ def shared_numbers(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def unproductive_numbers(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs with enough attempts to judge and a critical answer rate or the lowest class."""
+    """Pairs with enough attempts to go by, and a critical answer rate or the lowest class."""
     extra = {"calls": "count(1)", "last_answer_ts": "max(call_ts) FILTER (WHERE is_answered)"}
     phones = phone_layer(pair_totals(outcomes, settings, **extra), settings, keep=list(extra))
     critical = bands.answer_band() == "critical"

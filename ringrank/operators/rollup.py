@@ -1,22 +1,57 @@
 """A summary of each pair's calls per day, from which the score can be had without the log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringrank.functions.clock import during
 from ringrank.functions.columns import named
-from ringrank.operators.metrics import PAIR, TOTALS
+from ringrank.operators.metrics import CELL, PAIR, TOTALS, merged_totals, metrics_from_cells
 from ringrank.operators.outcomes import of_clients
+from ringrank.settings import Period, Settings, midnight
 
-_DAILY_TOTALS = {
-    name.removesuffix("_phone"): total for name, total in TOTALS.items() if "30d" not in name
-}
+# The totals that don't depend on the clock, and their names in the summary.
+_DAILY = {name: name.removesuffix("_phone") for name in TOTALS if "30d" not in name}
 
 
 def pair_days(outcomes: DataFrame) -> DataFrame:
     """One row per date and pair. The id lists are as long as one day has campaigns and mailings."""
-    lists = named(
+    totals = named(
+        **{daily: TOTALS[name] for name, daily in _DAILY.items()},
         campaign_ids="sort_array(collect_set(campaign_id))",
         mailing_ids="sort_array(collect_set(mailing_id))",
     )
-    days = of_clients(outcomes).groupBy(F.to_date("call_ts").alias("call_date"), *PAIR)
-    return days.agg(*named(**_DAILY_TOTALS), *lists)
+    return of_clients(outcomes).groupBy(F.to_date("call_ts").alias("call_date"), *PAIR).agg(*totals)
+
+
+def metrics_from_days(days: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """The `pair_metrics` of `outcomes`, taken from their `pair_days` wherever whole days will do.
+
+    Only on the days in which the scope and the fatigue window begin does the time of a call
+    matter, so only those two days are read from the log.
+    """
+    window_start = settings.as_of - settings.window
+    cut_days = [settings.since.date(), window_start.date()]
+    is_recent = (F.col("call_date") > window_start.date()).cast("int")
+    # A day's totals go with its first ids; the further ids only need to be seen.
+    whole_days = (
+        days.where((F.col("call_date") > cut_days[0]) & ~F.col("call_date").isin(cut_days))
+        .selectExpr("*", "posexplode_outer(arrays_zip(campaign_ids, mailing_ids)) AS (place, ids)")
+        .selectExpr(
+            *(*PAIR, "call_date"),
+            "ids.campaign_ids AS campaign_id",
+            "ids.mailing_ids AS mailing_id",
+            *(f"if(place > 0, NULL, {daily}) AS {name}" for name, daily in _DAILY.items()),
+        )
+        .withColumn("attempts_30d_phone", F.col("attempts_phone") * is_recent)
+        .withColumn("answered_30d_phone", F.col("answered_phone") * is_recent)
+        .drop("call_date")
+    )
+    first, second = (
+        during("call_ts", Period(start, start + timedelta(days=1)))
+        for start in map(midnight, cut_days)
+    )
+    from_log = of_clients(outcomes).where(first | second).groupBy(*CELL).agg(*named(**TOTALS))
+    cells = whole_days.unionByName(from_log).groupBy(*CELL).agg(*merged_totals())
+    return metrics_from_cells(cells, settings)

@@ -15,6 +15,7 @@ from ringrank.functions.clock import moment
 from ringrank.functions.columns import named
 from ringrank.operators.metrics import PAIR, days_since_last
 from ringrank.operators.outcomes import of_clients
+from ringrank.operators.scoring import score_pairs
 from ringrank.settings import CLASSES, UNSCORED, Settings, midnight
 from ringrank.sources.tables import small_table
 
@@ -60,6 +61,11 @@ def snapshot_pairs(outcomes: DataFrame, settings: Settings, dates: Sequence[date
     )
 
 
+def scored_snapshots(outcomes: DataFrame, settings: Settings, dates: Sequence[date]) -> DataFrame:
+    """The `snapshot_pairs`, scored date by date."""
+    return score_pairs(snapshot_pairs(outcomes, settings, dates), settings, SNAPSHOT_CLIENT)
+
+
 def class_drift(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Class shares at each date against the date before, and the population stability index."""
     dates = sorted(set(dates))
@@ -110,3 +116,18 @@ def class_moves(snapshots: DataFrame, earlier: date, later: date) -> DataFrame:
         .agg(*named(pairs="count(1)", **figures))
         .select("from_class", "to_class", "pairs", share.alias("from_share"), *figures)
     )
+
+
+def recovery_dates(snapshots: DataFrame, cutoff: float) -> DataFrame:
+    """For pairs below `cutoff` in the first snapshot, the first date on which they reach it."""
+    recovered = F.when(F.col("score_final") >= cutoff, F.col("snapshot_date"))
+    return (
+        snapshots.groupBy(*PAIR)
+        .agg(
+            F.min_by("score_final", "snapshot_date").alias("score_final"),
+            F.max_by("score_final", "snapshot_date").alias("rested_score"),
+            F.min(recovered).alias("recovery_date"),
+        )
+        .where(F.col("score_final") < cutoff)
+        .withColumn("exclusion", F.expr("if(recovery_date IS NULL, 'permanent', 'temporary')"))
+    )

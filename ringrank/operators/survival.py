@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
-from ringrank.operators.groups import Groups
+from ringrank.operators.groups import Groups, shuffle_partitions
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.outcomes import of_clients
 
@@ -31,10 +31,9 @@ def first_contact_hazard(outcomes: DataFrame) -> DataFrame:
     # into runs, which are spread over tasks before they are filled in.
     runs = f"explode(sequence(previous + 1, last_attempt, {RUN_LENGTH})) AS run"
     attempts = f"explode(sequence(run, least(run + {RUN_LENGTH - 1}, last_attempt))) AS attempt_no"
-    tasks = int(outcomes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         steps.selectExpr("*", runs)
-        .repartition(tasks, "run")
+        .repartition(shuffle_partitions(steps), "run")
         .selectExpr("*", attempts)
         .withColumn("first_contacts", F.expr("if(attempt_no = last_attempt, first_contacts, 0)"))
         .selectExpr(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.operators.metrics import pair_totals
 from ringrank.operators.outcomes import calls_in_scope, classify_calls
+from ringrank.operators.quality import enforce_invariants
+from ringrank.operators.scoring import best_first, scored_table
 from ringrank.settings import Settings
 from ringrank.sources.outputs import Output
 from ringrank.sources.scratch import output_folder
@@ -29,3 +31,17 @@ def read_pairs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 def run_output(spark: SparkSession, output_dir: str | None, settings: Settings) -> Output:
     """The output of the run's date. A rerun replaces it and leaves other dates alone."""
     return Output(spark, f"{output_folder(spark, output_dir)}/run_date={settings.run_date}")
+
+
+def publish_scores(
+    metrics: DataFrame,
+    register: DataFrame,
+    settings: Settings,
+    output_dir: str | None,
+    validate: bool = False,
+) -> DataFrame:
+    """Score pair metrics, store them best first, and return the stored table in that order."""
+    output = run_output(metrics.sparkSession, output_dir, settings)
+    scored = best_first(scored_table(metrics, register, settings))
+    # Spark reads files in no particular order, hence the second sort; it runs only if it is needed.
+    return best_first(output.publish(scored, check=enforce_invariants if validate else None))

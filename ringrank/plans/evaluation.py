@@ -53,7 +53,7 @@ def kpi_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def kpi_rpc_by_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show whether the month's right-party contacts came from the numbers that were ranked first."""
+    """Show whether the month's right-party contacts came from the numbers ranked first."""
     outcomes = read_outcomes(spark, data_dir, settings)
     pairs = backtest.backtest_pairs(outcomes, settings, settings.month)
     return kpis.contacts_by_rank(scoring.rank_pairs(pairs, settings, keep=backtest.LATER_CALLS))

@@ -17,7 +17,8 @@ JULY = f"""
         SELECT c.*, o.* EXCLUDE (client_id, phone, phones_client),
             (SELECT max(phones_client) FROM opening WHERE client_id = c.client_id) AS phones_client
         FROM ({JULY_CALLS}) c
-        LEFT JOIN opening o ON o.client_id = c.client_id AND o.phone IS NOT DISTINCT FROM c.phone)"""
+        LEFT JOIN opening o
+            ON o.client_id = c.client_id AND o.phone IS NOT DISTINCT FROM c.phone)"""
 
 _HIT_RATES = f"""
     SELECT label AS score_class, {FUNNEL}, answered / nullif(calls, 0) AS hit_rate,

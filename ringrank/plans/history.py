@@ -1,14 +1,15 @@
-"""Jobs that rebuild the scores of earlier days."""
+"""Jobs that rebuild the scores of earlier days, or project those of coming ones."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringrank.functions.clock import moment
 from ringrank.operators import mornings, scoring, snapshots
 from ringrank.plans.common import read_outcomes
-from ringrank.settings import DEFAULTS, Period, Settings
+from ringrank.settings import CAPACITY_CUTOFFS, DEFAULTS, Period, Settings, midnight
 from ringrank.sources.outputs import DatedTable
 from ringrank.sources.scratch import output_folder
 
@@ -59,25 +60,43 @@ def score_snapshots(
     return table.read().where(F.col("snapshot_date").isin(dates))
 
 
-def _scored_snapshots(
-    spark: SparkSession, data_dir: str, settings: Settings, dates: Sequence[date]
-) -> DataFrame:
-    pairs = snapshots.snapshot_pairs(read_outcomes(spark, data_dir, settings), settings, dates)
-    return scoring.score_pairs(pairs, settings, snapshots.SNAPSHOT_CLIENT)
-
-
 def score_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, dates: Sequence[date] = ()
 ) -> DataFrame:
     """Measure how much the mix of classes shifts from one date to the next, by default monthly."""
     dates = dates or _month_starts(settings)
-    return snapshots.class_drift(_scored_snapshots(spark, data_dir, settings, dates), dates)
+    outcomes = read_outcomes(spark, data_dir, settings)
+    return snapshots.class_drift(snapshots.scored_snapshots(outcomes, settings, dates), dates)
 
 
 def class_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the numbers that went from each class to each other in the course of the run's month."""
+    """Count the numbers that went from each class to each other during the run's month."""
     dates = [settings.month.start.date(), settings.month.end.date()]
-    return snapshots.class_moves(_scored_snapshots(spark, data_dir, settings, dates), *dates)
+    outcomes = read_outcomes(spark, data_dir, settings)
+    return snapshots.class_moves(snapshots.scored_snapshots(outcomes, settings, dates), *dates)
+
+
+def rest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    cutoff: float = CAPACITY_CUTOFFS["medium"],
+    step_days: int = 15,
+) -> DataFrame:
+    """Tell which numbers below `cutoff` only need a rest, and until when, and which are hopeless.
+
+    From the morning of the run, scores are projected in steps of `step_days` as if the client got
+    no further calls, until rest has done all it can. A number that is still below the cutoff then
+    is marked for permanent exclusion.
+    """
+    if step_days < 1:
+        raise ValueError(f"step_days must be at least 1, got {step_days}")
+    full_rest = max(settings.recency_limits[0], settings.window_days)
+    dates = [settings.run_date + timedelta(n) for n in (*range(0, full_rest, step_days), full_rest)]
+    outcomes = read_outcomes(spark, data_dir, settings)
+    so_far = outcomes.where(F.col("call_ts") < moment(midnight(settings.run_date)))
+    return snapshots.recovery_dates(snapshots.scored_snapshots(so_far, settings, dates), cutoff)
 
 
 def call_day_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

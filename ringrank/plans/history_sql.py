@@ -6,6 +6,7 @@ from ringrank.plans.common_sql import (
     LABELS,
     pressure_band,
     rest_band,
+    scored,
     snapshot,
 )
 
@@ -47,6 +48,21 @@ CLASS_MIGRATION = f"""
         ON a.client_id = b.client_id AND a.phone IS NOT DISTINCT FROM b.phone
     GROUP BY 1, 2"""
 
+_CALLS_SO_FAR = f"{CLIENT_CALLS} AND call_ts < '2026-07-31'"
+
+_PROJECTED = " UNION ALL ".join(
+    f"""SELECT DATE '{day}' AS morning, client_id, phone, score_final AS score
+        FROM ({scored(_CALLS_SO_FAR, f"TIMESTAMP '{day}'")})"""
+    for day in ("2026-07-31", "2026-08-15", "2026-08-30", "2026-09-14", "2026-09-29")
+)
+
+# Rest never lowers a score, so the first one is the lowest and the last one the highest.
+REST_FORECAST = f"""
+    SELECT client_id, phone, min(score) AS score_final, max(score) AS rested_score,
+        min(morning) FILTER (score >= 50) AS recovery_date,
+        if(rested_score >= 50, 'temporary', 'permanent') AS exclusion
+    FROM ({_PROJECTED}) GROUP BY client_id, phone HAVING score_final < 50"""
+
 
 def _history(layer: str, key: str) -> str:
     """For every day on which `key` was called, its totals over all earlier days."""

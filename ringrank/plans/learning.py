@@ -10,14 +10,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.models import boosted, clusters, dayparts, effects, feedback, isotonic, logistic, prior
+from ringrank.models import (
+    boosted,
+    clusters,
+    dayparts,
+    effects,
+    feedback,
+    isotonic,
+    logistic,
+    prior,
+)
 from ringrank.models.weights import calibrate, load_weights, save_weights
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.mornings import morning_scores
 from ringrank.operators.scoring import score_pairs
 from ringrank.plans.common import read_calls, read_outcomes, read_pairs, run_output
 from ringrank.plans.queues import daily_dialer_feed
-from ringrank.settings import DEFAULTS, FACTORS, Settings, Weights
+from ringrank.settings import DEFAULTS, Settings, Weights
 from ringrank.sources.outputs import Output
 from ringrank.sources.scratch import materialize, output_folder
 from ringrank.sources.tables import small_table
@@ -113,7 +122,7 @@ def answer_model_boosted(
     examples = boosted.tree_examples(_read_mornings(spark, data_dir, settings), settings)
     model = boosted.fit_trees(examples, trees, depth)
     predicted = boosted.predict(model, examples.where("is_test"))
-    month = materialize(predicted.select("call_id", "answered", "score_final", "answer_probability"))
+    month = materialize(predicted.drop("features", "is_test"))
     if model:
         report = boosted.compare_with_score(month)
         _log.info("boosted trees against the score: %s", report)
@@ -136,7 +145,7 @@ def score_to_probability(
 def answer_prior_fit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn how answer rates vary among pairs; alpha + beta is the `prior_attempts` to smooth by."""
+    """Learn how answer rates vary among pairs; alpha + beta suits as `prior_attempts`."""
     return prior.fit_beta_prior(read_pairs(spark, data_dir, settings))
 
 

@@ -2,7 +2,8 @@
 
 from ringrank.plans.history_sql import CALL_DAY_SCORES
 
-# An isotonic fit at a point is the max over range starts of the min over range ends of pooled rates.
+# Pool every range around a point. Its isotonic fit is the highest, over range starts, of the lowest
+# rate over range ends.
 SCORE_TO_PROBABILITY = f"""
     WITH points AS MATERIALIZED (
         SELECT floor(score_final)::INT AS score_point, count(*) AS calls,

@@ -10,7 +10,7 @@ from ringrank.functions.clock import moment
 from ringrank.functions.joins import join_null_safe
 from ringrank.operators import changes, rollup, scoring
 from ringrank.operators.metrics import PAIR, PHONE_METRICS, pair_metrics
-from ringrank.plans.common import read_outcomes
+from ringrank.plans.common import publish_scores, read_outcomes
 from ringrank.settings import DEFAULTS, Settings, midnight
 from ringrank.sources import extracts, landing
 from ringrank.sources.outputs import DatedTable, KeyedTable
@@ -101,6 +101,25 @@ def daily_pair_rollup(
     return table.read()
 
 
+def contact_scores_from_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    rollup_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the table of `contact_scores`, reading the daily summary and only two days of the log.
+
+    `rollup_dir` is where `daily_pair_rollup` keeps the summary; without it, one is made first.
+    """
+    outcomes = read_outcomes(spark, data_dir, settings)
+    days = DatedTable(spark, rollup_dir).read() if rollup_dir else rollup.pair_days(outcomes)
+    register = read_table(spark, data_dir, "client_register")
+    metrics = rollup.metrics_from_days(days, outcomes, settings)
+    return publish_scores(metrics, register, settings, output_dir)
+
+
 def incremental_rescore(
     spark: SparkSession,
     data_dir: str,

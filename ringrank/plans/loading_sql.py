@@ -89,3 +89,5 @@ INCREMENTAL_RESCORE = f"""
     FROM ({scored(outcomes(CALL_LOG_MERGE), "TIMESTAMP '2026-08-15'")}) later
     LEFT JOIN ({SCORED}) earlier
         ON earlier.client_id = later.client_id AND earlier.phone IS NOT DISTINCT FROM later.phone"""
+
+CONTACT_SCORES_FROM_ROLLUP = SCORED

@@ -3,11 +3,10 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringrank.functions import phones
-from ringrank.operators import metrics, quality, scoring
-from ringrank.plans.common import read_outcomes, read_pairs, run_output
+from ringrank.operators import metrics, scoring
+from ringrank.plans.common import publish_scores, read_outcomes, read_pairs, run_output
 from ringrank.settings import DEFAULTS, Settings, add_months
 from ringrank.sources.schemas import CALL_COLUMNS
 from ringrank.sources.scratch import output_folder
@@ -27,9 +26,9 @@ def contact_scores(
     The 30-column table is stored under the run's date, highest score first. With `validate`, the
     written table replaces the earlier one only if it passes the checks of `score_invariants`.
     """
-    outcomes = read_outcomes(spark, data_dir, settings)
+    pairs = phone_metrics(spark, data_dir, settings)
     register = read_table(spark, data_dir, "client_register")
-    return _publish_scores(outcomes, register, settings, output_dir, validate)
+    return publish_scores(pairs, register, settings, output_dir, validate)
 
 
 def contact_scores_six_months(
@@ -75,21 +74,9 @@ def contact_scores_clean_phones(
     undialable = outcomes.where(~phones.is_dialable(phones.cleaned("phone")))
     run_output(spark, f"{folder}/quarantine", settings).publish(undialable.select(*CALL_COLUMNS))
     clean = outcomes.withColumn("phone", phones.cleaned("phone")).where(phones.is_dialable("phone"))
+    pairs = metrics.pair_metrics(clean, settings)
     register = read_table(spark, data_dir, "client_register")
-    return _publish_scores(clean, register, settings, f"{folder}/scores")
-
-
-def _publish_scores(
-    outcomes: DataFrame,
-    register: DataFrame,
-    settings: Settings,
-    output_dir: str | None,
-    validate: bool = False,
-) -> DataFrame:
-    scored = scoring.scored_table(metrics.pair_metrics(outcomes, settings), register, settings)
-    output = run_output(outcomes.sparkSession, output_dir, settings)
-    check = quality.enforce_invariants if validate else None
-    return scoring.best_first(output.publish(scoring.best_first(scored), check))
+    return publish_scores(pairs, register, settings, f"{folder}/scores")
 
 
 def call_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,13 +1,16 @@
 """Jobs that keep a stored table current while calls arrive.
 
 Each takes in what has arrived, in about `batches` batches, and returns the table, which it keeps
-in `<output_dir>/table`. Run again on the same folder, it carries on where it stopped. With
-`every_seconds` it keeps running and looks for new files at that interval.
+in `<output_dir>/table`. Run again on the same folder, it carries on where it stopped, and refuses
+to if a setting that its table depends on has changed. With `every_seconds` it keeps running and
+looks for new files at that interval.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringrank.operators import scoring, snapshots
 from ringrank.operators.metrics import PAIR
@@ -19,18 +22,20 @@ from ringrank.sources.scratch import output_folder
 from ringrank.sources.tables import read_table
 from ringrank.streaming import counters, followups, pressure, sessions
 from ringrank.streaming.arrivals import read_stream
+from ringrank.streaming.live import require_same_basis
 
 BATCHES = 3
 
 
 class _Arrivals:
-    """The input streams of one job, and the folder that the job works in."""
+    """The input streams of a job and its folder. `basis` must not change from run to run."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, batches: int
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, *basis
     ) -> None:
         self._spark, self._data_dir, self._batches = spark, data_dir, batches
         self.folder = output_folder(spark, output_dir)
+        require_same_basis(spark, self.folder, basis)
 
     def table(self, name: str) -> DataFrame:
         return read_stream(self._spark, self._data_dir, name, self.folder, self._batches)
@@ -43,6 +48,11 @@ class _Arrivals:
         return classify_calls(self.table("call_log"), aux_config, settings)
 
 
+def _without_clock(settings: Settings) -> Settings:
+    """The settings as a basis for jobs whose table doesn't depend on `as_of`."""
+    return replace(settings, as_of=settings.since)
+
+
 def stream_call_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +76,7 @@ def stream_phone_metrics(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track the phone metrics of every pair, with the clock held at `as_of`."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, settings)
     live = counters.pair_metrics(arrivals.outcomes(settings), settings, arrivals.folder)
     return live.run(every_seconds)
 
@@ -80,8 +90,8 @@ def stream_best_phone(
     every_seconds: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Track which number the dialer should try first for each client, and its score."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    """Track which number the dialer should try first for each client, as scored at `as_of`."""
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, settings)
     register = read_table(spark, data_dir, "client_register")
     live = counters.best_phones(arrivals.outcomes(settings), register, settings, arrivals.folder)
     return live.run(every_seconds)
@@ -97,7 +107,7 @@ def stream_hourly_funnel(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track calls, answers and right-party contacts per campaign and hour, for the floor."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
     return counters.hourly_funnel(arrivals.outcomes(settings), arrivals.folder).run(every_seconds)
 
 
@@ -114,14 +124,15 @@ def stream_hit_rate(
 
     The classes are those at the start of the month; the first run stores them.
     """
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    month = settings.month
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), month)
     opening = Output(spark, f"{arrivals.folder}/opening_classes")
     if not opening.exists():
         outcomes = read_outcomes(spark, data_dir, settings)
-        pairs = snapshots.snapshot_pairs(outcomes, settings, [settings.month.start.date()])
+        pairs = snapshots.snapshot_pairs(outcomes, settings, [month.start.date()])
         opening.publish(scoring.score_pairs(pairs, settings).select(*PAIR, "score_class"))
     calls = arrivals.outcomes(settings)
-    live = counters.daily_hit_rates(calls, opening.read(), settings.month, arrivals.folder)
+    live = counters.daily_hit_rates(calls, opening.read(), month, arrivals.folder)
     return live.run(every_seconds)
 
 
@@ -134,11 +145,14 @@ def stream_rolling_pressure(
     every_seconds: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Track, for every date up to the day after the run, the clients that are at full fatigue."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
-    calls, last_date = arrivals.calls(settings), settings.run_date + timedelta(days=1)
-    live = pressure.saturated_clients(calls, settings, last_date, arrivals.folder)
-    return live.run(every_seconds)
+    """Track date by date the clients that are at full fatigue and should be left alone.
+
+    Returns the dates up to the day after the run. The stored table reaches as far ahead as the
+    calls so far keep a client saturated.
+    """
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
+    live = pressure.saturated_clients(arrivals.calls(settings), settings, arrivals.folder)
+    return live.run(every_seconds).where(F.col("run_date") <= settings.run_date + timedelta(days=1))
 
 
 def stream_saturation_alerts(
@@ -151,7 +165,7 @@ def stream_saturation_alerts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track the calls that tipped a number into full fatigue; late calls may move an alert."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
     live = pressure.saturation_alerts(arrivals.calls(settings), settings, arrivals.folder)
     return live.run(every_seconds)
 
@@ -167,8 +181,8 @@ def stream_dial_sessions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track each client's bursts of calls; a pause of over `gap_minutes` ends a burst."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
     gap = timedelta(minutes=gap_minutes)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), gap)
     return sessions.dial_sessions(arrivals.calls(settings), gap, arrivals.folder).run(every_seconds)
 
 
@@ -183,8 +197,8 @@ def stream_message_followup(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track the calls and answers that follow each message, to see if messages pave the way."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
-    messages, calls = arrivals.table("message_log"), arrivals.calls(settings)
     within = timedelta(hours=within_hours)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), within)
+    messages, calls = arrivals.table("message_log"), arrivals.calls(settings)
     live = followups.message_followups(messages, calls, settings, within, arrivals.folder)
     return live.run(every_seconds)

@@ -226,11 +226,10 @@ class KeyedTable(Ledger):
             return first
         changes = self._scan(later)
         untouched = join_null_safe(first, changes.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(
-            changes.withColumn("_newest", F.max("_change").over(Window.partitionBy(*self.keys)))
-            .where("_change = _newest AND _change % 2 = 1")
-            .drop("_newest")
-        )
+        if len(later) > 1:
+            newest = F.max("_change").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_last", newest).where("_change = _last").drop("_last")
+        return untouched.unionByName(changes.where("_change % 2 = 1"))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import during, hour_start
 from ringrank.functions.columns import named, sums
-from ringrank.functions.joins import join_null_safe
+from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
 from ringrank.operators import changes, metrics, scoring
 from ringrank.operators.kpis import KPI_TARGETS
 from ringrank.operators.metrics import CLIENT, PAIR
@@ -42,17 +42,11 @@ def pair_metrics(outcomes: DataFrame, settings: Settings, folder: str) -> LiveTa
     of its own, and those rows are counted. So every entry of the state has a fixed size.
     """
     calls = of_clients(outcomes)
-    sightings = calls.selectExpr(
-        *PAIR, "stack(2, 'campaign', campaign_id, 'mailing', mailing_id) AS (seen, id)"
-    ).where("id IS NOT NULL")
-    distinct_counts = {
-        "distinct_campaigns": "count_if(seen = 'campaign')",
-        "distinct_mailings": "count_if(seen = 'mailing')",
-    }
+    sightings = calls.selectExpr(*PAIR, metrics.SIGHTINGS).where("id IS NOT NULL")
     totals = (
         calls.unionByName(without_repeats(sightings, sightings.columns), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(*named(**metrics.TOTALS, **distinct_counts))
+        .agg(*named(**metrics.TOTALS, **metrics.DISTINCT_COUNTS))
     )
     rows = metrics.with_phone_rates(totals, settings).select(*PAIR, *metrics.PHONE_METRICS)
     return LiveTable(rows, folder, PAIR)
@@ -64,7 +58,8 @@ def best_phones(
     """Each client's best number and its scores.
 
     When the best number slips, any other may take its place. So the totals of all pairs are kept,
-    and a batch picks anew among the pairs of the clients that it touches.
+    and a batch picks anew among the pairs of the clients that it touches. One that touches too
+    many to broadcast picks anew for all, as a shuffled join would put a hot client in one task.
     """
 
     def per_pair(totals: DataFrame) -> DataFrame:
@@ -75,10 +70,12 @@ def best_phones(
     def revise(calls: DataFrame, batch: int, table: KeyedTable) -> Revision:
         history.append(calls.groupBy(*PAIR).agg(*named(**metrics.TOTALS)), batch)
         touched = materialize(calls.select(*CLIENT).distinct())
-        totals = per_pair(history.read().join(touched, "client_id", "semi"))
-        best = scoring.best_pairs(metrics.with_phone_rates(totals, settings), settings)
+        totals, codes = history.read(), register
+        if touched.count() <= MAX_BROADCAST_KEYS:
+            totals = totals.join(F.broadcast(touched), "client_id", "semi")
+            codes = codes.join(F.broadcast(touched), "client_id", "semi")
+        best = scoring.best_pairs(metrics.with_phone_rates(per_pair(totals), settings), settings)
         columns = ["client_id", "client_code", "phone", "phones_client", "attempts_client"]
-        codes = register.join(touched, "client_id", "semi")
         return Revision(scoring.with_client_code(best, codes).select(*columns, *scoring.SCORES))
 
     return LiveTable(of_clients(outcomes), folder, CLIENT, revise)

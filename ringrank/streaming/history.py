@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import interval, moment
 from ringrank.functions.columns import named
-from ringrank.functions.joins import join_null_safe
+from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
 from ringrank.sources.outputs import Ledger
 from ringrank.sources.scratch import materialize
 
@@ -42,7 +42,11 @@ class EventHistory:
     def near(self, spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
         """The stored events no further than `margin` from their key's span, with that span."""
         events, time = self._ledger.read(), F.col("event_ts")
-        if earliest := spans.agg(F.min("span_start")).first()[0]:
+        size, earliest = spans.agg(F.count("*"), F.min("span_start")).first()
+        if earliest:
             events = events.where(time >= moment(earliest - margin))
+        # Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
+        if size <= MAX_BROADCAST_KEYS:
+            spans = F.broadcast(spans)
         first, last = F.col("span_start") - interval(margin), F.col("span_end") + interval(margin)
         return join_null_safe(events, spans, self._keys).where(time.between(first, last))

@@ -8,10 +8,19 @@ Tables remember the last batch they took, so a batch that is replayed after a st
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ringrank.sources.outputs import KeyedTable
+from ringrank.sources.outputs import CommitLog, KeyedTable
+
+
+def require_same_basis(spark: SparkSession, folder: str, basis: object) -> None:
+    """Refuse to resume a job on other terms than it began with; its totals would mix the two."""
+    log = CommitLog(spark, f"{folder}/basis")
+    if not log.record:
+        log.commit({"basis": repr(basis)})
+    elif log.record["basis"] != repr(basis):
+        raise ValueError(f"{folder} was begun with {log.record['basis']}; use a new output folder")
 
 
 class Revision(NamedTuple):

@@ -1,7 +1,5 @@
 """Live tables of the clients and numbers that are being called too much."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +14,8 @@ from ringrank.streaming.history import EventHistory
 from ringrank.streaming.live import LiveTable, Revision
 
 
-def saturated_clients(
-    calls: DataFrame, settings: Settings, last_date: date, folder: str
-) -> LiveTable:
-    """For each date up to `last_date`, the clients at full fatigue from the days before it.
+def saturated_clients(calls: DataFrame, settings: Settings, folder: str) -> LiveTable:
+    """For each date, past or coming, the clients at full fatigue from the days before it.
 
     A day's calls enter the window on the next date and leave it `window_days` later. Between two
     such steps a client's count stands still, so only saturated stretches are spread out into dates.
@@ -35,7 +31,7 @@ def saturated_clients(
         date_add(to_date(event_ts), {days + 1}), -calls, -answered) AS (day, calls, answered)"""
     so_far = Window.partitionBy(*CLIENT).orderBy("day")
     first = F.greatest("day", F.to_date("span_start") + 1)
-    last = F.least(F.lead("day").over(so_far) - 1, F.to_date("span_end") + days, F.lit(last_date))
+    last = F.least(F.lead("day").over(so_far) - 1, F.to_date("span_end") + days)
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
         stretches = (
@@ -70,16 +66,18 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
     calls of each stretch are kept, and even a test line leaves a short history.
     """
     limit, window = settings.saturation("phone"), interval(settings.window)
-    stretch = Window.partitionBy(*PAIR, F.floor(day_number("event_ts") / settings.window_days))
+    stretch = Window.partitionBy(*PAIR, "stretch")
 
     def outermost(events: DataFrame) -> DataFrame:
+        number = F.floor(day_number("event_ts") / settings.window_days)
+        events = events.withColumn("stretch", number)
         first, last = (
             events.withColumn("place", F.row_number().over(stretch.orderBy(*order)))
             .where(F.col("place") <= limit)
             .drop("place")
             for order in (["event_ts", "call_id"], [F.desc("event_ts"), F.desc("call_id")])
         )
-        return first.union(last).distinct()
+        return first.union(last).distinct().drop("stretch")
 
     history = EventHistory(calls.sparkSession, folder, PAIR, outermost)
     in_order = Window.partitionBy(*PAIR).orderBy("call_ts", "call_id")

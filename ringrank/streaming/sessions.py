@@ -63,8 +63,8 @@ def sessionize(events: DataFrame, gap: timedelta) -> DataFrame:
         )
 
     return (
-        Groups.of(materialize(events), CLIENT)
-        .ordered_by("event_ts", "phone", "calls", "answered")
+        Groups.of(materialize(events.withColumn("serial", F.monotonically_increasing_id())), CLIENT)
+        .ordered_by("event_ts", "serial")
         .with_preceding(previous_ts=(F.max, "event_ts"))
         .with_running(session_start=(F.max, opening))
         .map(summarize)

@@ -72,8 +72,8 @@ def awkward_tables(seed: int, calls: int = 1200) -> dict[str, list[dict]]:
         ],
         "aux_config_history": [draw.edit(number) for number in range(80)],
         "campaigns": [
-            {"campaign_id": number, "campaign_name": draw.pick(None, "Ação"), "capacity_level": level}
-            for number, level in enumerate(["low", "medium", "high", "mass", "LOW", None], 1)
+            {"campaign_id": n, "campaign_name": draw.pick(None, "Ação"), "capacity_level": level}
+            for n, level in enumerate(["low", "medium", "high", "mass", "LOW", None], 1)
         ],
         "mailing_entries": draw.repeated([draw.entry() for _ in range(calls // 3)]),
         "product_propensity": draw.repeated([draw.propensity() for _ in range(calls // 2)]),
@@ -135,13 +135,13 @@ class _Draw(Random):
 
     def lines(self) -> list[str | None]:
         def line(**texts: str) -> str:
-            row = {**self.call(self.randrange(40)), "call_ts": "2026-07-05 10:00:00", "connected": 1}
+            row = self.call(self.randrange(40)) | {"call_ts": "2026-07-05 10:00:00", "connected": 1}
             fields = {name: "" if value is None else str(value) for name, value in row.items()}
             return ";".join({**fields, **texts}.values())
 
-        header = ";".join(CALL_COLUMNS)
-        lines = [None, "", "\r", "\ufeff", "\ufeff\r", header, f"\ufeff{header}\r", "call_id", ";" * 8]
-        lines += [f"\ufeff{line()}\r", f"\ufeff\ufeff{line()}", f"{line()};", line()[:9], "x" * 9999]
+        header, mark = ";".join(CALL_COLUMNS), "\N{BYTE ORDER MARK}"
+        lines = [None, "", "\r", mark, f"{mark}\r", header, f"{mark}{header}\r", "call_id", ";" * 8]
+        lines += [f"{mark}{line()}\r", f"{mark * 2}{line()}", f"{line()};", line()[:9], "x" * 9999]
         lines += [line(**{name: text}) for name, texts in _BROKEN_FIELDS.items() for text in texts]
         return self.repeated(lines + [line() for _ in range(50)])
 

@@ -71,7 +71,8 @@ def test_rolling_reach(spark, data_dir):
 
 def test_score_cutoffs(spark, data_dir):
     scores = values(run_sql(data_dir, f"SELECT score_final {BEST}"), "score_final")
-    rows = values(estimates.approx_score_cutoffs(spark, data_dir), "top_percent", "clients", "cutoff")
+    found = estimates.approx_score_cutoffs(spark, data_dir)
+    rows = values(found, "top_percent", "clients", "cutoff")
     assert [row[:2] for row in rows] == [(percent, len(scores)) for percent in range(5, 100, 5)]
     cutoffs = [cutoff for *_, cutoff in rows]
     if not scores:

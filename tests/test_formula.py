@@ -54,7 +54,8 @@ def test_step_limits_are_inclusive(spark):
 
 def test_classes_follow_the_unrounded_score(spark):
     letters = {80.0: "A", 79.999: "B", 60.0: "B", 40.0: "C", 20.0: "D", 19.999: "E", None: None}
-    _assert_mapping(spark, "score_final double", formula.score_class(DEFAULTS).substr(1, 1), letters)
+    letter = formula.score_class(DEFAULTS).substr(1, 1)
+    _assert_mapping(spark, "score_final double", letter, letters)
 
 
 def test_the_top_band_starts_strictly_above_its_limit(spark):

@@ -41,7 +41,8 @@ def _window():
 
 
 def _plain(rows, window):
-    return rows.withColumns({n: fold(value).over(window) for n, (fold, value) in AGGREGATES.items()})
+    columns = {name: fold(value).over(window) for name, (fold, value) in AGGREGATES.items()}
+    return rows.withColumns(columns)
 
 
 def test_large_groups_are_set_apart(rows):

@@ -116,7 +116,8 @@ def test_an_older_change_in_a_later_feed_changes_nothing(spark, tables, output):
         [change(3, "update", gone), change(4, "update", {**corrected, "phone": "stale"})],
     ]
     for feed in feeds:
-        merged = loading.call_log_merge(spark, tables(call_log=log, call_feed=feed), output_dir=output)
+        data_dir = tables(call_log=log, call_feed=feed)
+        merged = loading.call_log_merge(spark, data_dir, output_dir=output)
     assert values(merged, "phone", "last_change_id") == [("new", 6)]
 
 
@@ -130,6 +131,26 @@ def test_redoing_dates_of_the_rollup_leaves_the_others(spark, tables, output):
     assert attempts == {1: 1, 2: 2, 4: 1, 5: 1}
 
 
+def test_scores_from_the_stored_rollup_need_only_two_days_of_the_log(spark, tables, output):
+    settings = replace(DEFAULTS, since=datetime(2026, 2, 3, 9), as_of=datetime(2026, 4, 4, 15))
+    cut_days = [call(f"2026-{day} {hour}") for day in ("02-03", "03-05") for hour in ("08", "16")]
+    others = [call(f"2026-0{n}-20", 1, mailing_id=m) for n in (1, 2, 3) for m in (n, 8, 9, None)]
+    whole_log = tables(call_log=cut_days + others)
+    loading.daily_pair_rollup(spark, whole_log, output_dir=output)
+    assert_same_rows(
+        loading.contact_scores_from_rollup(
+            spark, tables(call_log=cut_days), settings, rollup_dir=output
+        ),
+        contact_scores(spark, whole_log, settings),
+    )
+
+
+def test_a_feed_too_large_to_broadcast_gives_the_same_refresh(spark, awkward, monkeypatch):
+    monkeypatch.setattr("ringrank.operators.changes.MAX_BROADCAST_KEYS", 1)
+    expected = run_sql(awkward, loading_sql.INCREMENTAL_RESCORE)
+    assert_same_rows(loading.incremental_rescore(spark, awkward), expected)
+
+
 def test_a_refresh_can_be_stopped_and_repeated(spark, awkward, output):
     with stopped_at_commit(2):
         loading.incremental_rescore(spark, awkward, output_dir=output)

@@ -115,7 +115,8 @@ def test_boosted_trees_beat_the_score_on_held_out_calls(spark, request, data, ou
     assert _auc(scored.y, scored.answer_probability) >= _auc(scored.y, scored.score)
     report = CommitLog(spark, output).record["report"]
     assert report["score"]["auc"] == pytest.approx(_auc(scored.y, scored.score))
-    assert report["model"]["log_loss"] == pytest.approx(_log_loss(scored.y, scored.answer_probability))
+    model_loss = _log_loss(scored.y, scored.answer_probability)
+    assert report["model"]["log_loss"] == pytest.approx(model_loss)
 
 
 def test_saved_trees_predict_the_same(spark, awkward, output):
@@ -139,7 +140,8 @@ def test_the_test_month_has_no_say_in_a_fit(spark, awkward, tables, job, columns
     for row in rows["call_log"]:
         if row["call_ts"] and row["call_ts"] >= datetime(2026, 7, 1):
             row["connected"] = int(row["connected"] != 1)
-    assert_same_rows(job(spark, tables(**rows)).select(columns), job(spark, awkward).select(columns))
+    flipped, original = job(spark, tables(**rows)), job(spark, awkward)
+    assert_same_rows(flipped.select(columns), original.select(columns))
 
 
 def test_beta_prior_is_the_maximum(spark, data_dir):
@@ -325,7 +327,8 @@ def test_feedback_replaces_poor_weights_once_and_feeds_the_dialer(spark, tables,
 
 
 def test_feedback_keeps_the_weights_when_the_gain_is_too_small(spark, tables, output):
-    folder = tables(call_log=_steady_habits())
-    decision = learning.weight_feedback_loop(spark, folder, _BLIND, min_gain=0.99, output_dir=output)
+    decision = learning.weight_feedback_loop(
+        spark, tables(call_log=_steady_habits()), _BLIND, min_gain=0.99, output_dir=output
+    )
     assert values(decision, "role", "in_force") == [("challenger", False), ("incumbent", True)]
     assert load_weights(spark, f"{output}/weights") == _BLIND.weights

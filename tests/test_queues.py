@@ -70,7 +70,8 @@ def test_a_stopped_feed_is_never_seen_and_its_rerun_spares_other_dates(spark, sm
     assert not Output(spark, f"{output}/run_date=2026-07-31").exists()
 
     feed = queues.daily_dialer_feed(spark, small, top_n=3, classes=["D"], output_dir=output)
-    expected = f"SELECT client_id, phone FROM ({SCORED}) WHERE phone_rank <= 3 AND score_class ^@ 'D'"
+    expected = f"""SELECT client_id, phone FROM ({SCORED})
+        WHERE score_class[1] = 'D' AND phone_rank <= 3"""
     assert_same_rows(feed.select("client_id", "phone"), run_sql(small, expected))
     assert_same_rows(read_stored(spark, f"{output}/run_date=2026-07-30"), earlier)
 

@@ -37,7 +37,8 @@ def _assert_groups(spark, data_dir: str) -> None:
     pairs, first_client, links = records(run_sql(data_dir, SCORED)), {}, []
     for pair in pairs:
         client, phone = pair["client_id"], pair["phone"]
-        links.append((client, first_client.setdefault(phone, client) if _is_dialable(phone) else client))
+        partner = first_client.setdefault(phone, client) if _is_dialable(phone) else client
+        links.append((client, partner))
     group = _smallest_linked(links)
     sizes, attempts = Counter(group.values()), Counter()
     for pair in pairs:
@@ -59,7 +60,7 @@ def _assert_matching(spark, data_dir: str) -> None:
 
 
 def _chain(clients: int) -> list[dict]:
-    """Equally scored clients, each sharing one number with the client before and one with the next."""
+    """Equally scored clients, each sharing a number with the one before and the one after."""
     return [
         call(client_id=client, phone=str(1_100_000_000 + client + side))
         for client in range(clients)

@@ -32,16 +32,19 @@ def test_a_missing_table_is_named(spark, tables):
 
 def test_narrower_integers_and_extra_columns_are_accepted(spark, tables):
     data_dir = tables(aux_config=None)
-    ids = pa.array([5], pa.int16())
-    pq.write_table(pa.table([ids] * 3, ["x", "field_id", "record_id"]), f"{data_dir}/aux_config.parquet")
+    narrow = pa.table([pa.array([5], pa.int16())] * 3, ["extra", "field_id", "record_id"])
+    pq.write_table(narrow, f"{data_dir}/aux_config.parquet")
     found = read_table(spark, data_dir, "aux_config")
     assert found.schema == SCHEMAS["aux_config"] and values(found, *found.columns) == [(5, 5)]
 
 
 def test_rows_from_a_database_are_fitted_to_the_schema(spark, tables):
-    calls = read_table(spark, tables(call_log=[call(connected=1), call(connected=None)]), "call_log")
+    data_dir = tables(call_log=[call(connected=1), call(connected=None)])
+    calls = read_table(spark, data_dir, "call_log")
     foreign = calls.selectExpr(
-        "boolean(connected) AS picked_up", "int(call_id) AS CALL_ID", "* EXCEPT (connected, call_id)"
+        "boolean(connected) AS picked_up",
+        "int(call_id) AS CALL_ID",
+        "* EXCEPT (connected, call_id)",
     )
     assert_same_rows(conform(foreign, "call_log", {"picked_up": "connected"}), calls)
 

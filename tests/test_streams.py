@@ -1,18 +1,23 @@
 """Live tables must be right after every delivery, whatever stops and late rows come between."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from ringrank import DEFAULTS
 from ringrank.plans import streams, streams_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.sources.outputs import KeyedTable, Ledger
+from ringrank.streaming.arrivals import read_stream
+from ringrank.streaming.counters import call_states
 from tests.awkward import awkward_tables
 from tests.support import (
     PHONE,
     assert_same_rows,
     call,
+    change,
     run_sql,
     stopped_at_commit,
     values,
@@ -24,8 +29,10 @@ GROWING = ("call_log", "call_feed", "message_log")
 
 
 def _deliver(data_dir: str, table: str, rows: list[dict]) -> None:
+    """Add a file to a table. It is written under a hidden name, so no stream sees half of it."""
     folder = Path(data_dir, f"{table}.parquet")
-    write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    write_rows(folder / "_draft", table, rows)
+    (folder / "_draft").rename(folder / f"{len(list(folder.glob('*')))}.parquet")
 
 
 def _expected(data_dir: str, name: str):
@@ -38,7 +45,8 @@ def test_the_table_is_current_after_each_delivery(spark, tables, output, monkeyp
     rows = awkward_tables(seed=2)
     if name == "stream_hit_rate":
         # The opening classes are fixed by the first run, so the calls behind them come first.
-        rows["call_log"].sort(key=lambda row: (row["call_ts"] or datetime.min) >= datetime(2026, 7, 1))
+        july = datetime(2026, 7, 1)
+        rows["call_log"].sort(key=lambda row: (row["call_ts"] or datetime.min) >= july)
     data_dir = tables(**{**rows, **dict.fromkeys(GROWING)})
     for start, end in [(0, 0.6), (0.6, 0.98), (0.98, 1)]:
         for table in GROWING:
@@ -73,6 +81,37 @@ def test_a_stop_right_after_a_merge_does_not_count_the_batch_twice(
     assert_same_rows(JOBS[name](spark, awkward, output_dir=output), _expected(awkward, name))
 
 
+def test_the_clock_may_move_on_only_for_tables_that_do_not_depend_on_it(spark, tables, output):
+    data_dir, later = tables(call_log=[call()]), replace(DEFAULTS, as_of=datetime(2026, 9, 1))
+    for settings in (DEFAULTS, later):
+        streams.stream_rolling_pressure(spark, data_dir, settings, output_dir=f"{output}/free")
+    streams.stream_best_phone(spark, data_dir, output_dir=f"{output}/bound")
+    with pytest.raises(ValueError, match="use a new output folder"):
+        streams.stream_best_phone(spark, data_dir, later, output_dir=f"{output}/bound")
+
+
+@pytest.mark.parametrize("name", ["stream_best_phone", "stream_saturation_alerts"])
+def test_batches_too_large_to_broadcast_give_the_same_table(spark, awkward, monkeypatch, name):
+    for module in ("counters", "history"):
+        monkeypatch.setattr(f"ringrank.streaming.{module}.MAX_BROADCAST_KEYS", 1)
+    assert_same_rows(JOBS[name](spark, awkward), _expected(awkward, name))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tables, output):
+    data_dir = tables(call_feed=None)
+    first = call()
+    _deliver(data_dir, "call_feed", [change(2, "delete", first)])
+    live = call_states(read_stream(spark, data_dir, "call_feed", output, batches=1), output)
+    query = live.start(processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+        _deliver(data_dir, "call_feed", [change(1, "insert", first), change(2, "delete", first)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(live.read(), "is_deleted", "phone", "changes") == [(True, None, 2)]
+
+
 def test_a_late_call_unites_two_sessions(spark, tables, output):
     data_dir = tables(call_log=None)
     sizes = []

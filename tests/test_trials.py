@@ -54,7 +54,8 @@ def test_intervals_agree_with_a_plain_bootstrap(spark, request, data):
     data_dir = request.getfixturevalue(data)
     clients = run_sql(
         data_dir,
-        f"{JULY} SELECT score_class, client_id, {FUNNEL} FROM july WHERE score_final > 0 GROUP BY ALL",
+        f"""{JULY} SELECT score_class, client_id, {FUNNEL}
+            FROM july WHERE score_class IS NOT NULL GROUP BY ALL""",
     ).to_pandas()
     found = records(kpi_confidence_intervals(spark, data_dir))
     assert sorted(row["score_class"] for row in found) == sorted(set(clients.score_class))
