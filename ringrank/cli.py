@@ -36,7 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, epilog=inspect.getmodule(job).__doc__
+        )
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output-dir", help="folder to store the result in")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")

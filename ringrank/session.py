@@ -1,14 +1,19 @@
-"""A Spark session set up for these jobs."""
+"""A Spark session set up for these jobs. Results never depend on these settings."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster or tidier.
-RECOMMENDED = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Fixed when the session starts.
+STARTUP = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Used wherever the cluster or the caller has no opinion.
+SQL_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of daily sketches fits in the hash table, which spares sorting their input.
@@ -18,14 +23,14 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "ringrank", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by `options`."""
-    conf = SparkConf().setAll(list({**RECOMMENDED, **(options or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    """Start or reuse a session; `options` outrank the settings above."""
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP, **(options or {})})
+    spark = builder.getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

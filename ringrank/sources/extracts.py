@@ -17,8 +17,9 @@ _FRAMING = r"\A\ufeff|\r\z"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `is_data`, `reason` and the typed call columns to rows with a `raw_line`.
 
-    Headers and empty lines aren't data. `reason` tells why a data line is unusable. The call
-    columns are null unless the line is valid. No content can make this fail.
+    Headers and empty lines aren't data. `reason` tells why a data line is unusable, and only such
+    lines keep their text. The call columns are null unless the line is valid. No content can make
+    this fail.
     """
     fields = SCHEMAS["call_log"].fields
     texts = {
@@ -41,7 +42,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns({field.name: _typed(field) for field in fields})
         .withColumn("reason", F.when(F.col("is_data"), reason))
         .selectExpr(
-            *lines.columns,
+            *(name for name in lines.columns if name != "raw_line"),
+            "if(reason IS NULL, NULL, raw_line) AS raw_line",
             "is_data",
             "reason",
             *(f"if(is_data AND reason IS NULL, {name}, NULL) AS {name}" for name in CALL_COLUMNS),

@@ -21,6 +21,12 @@ from ringrank.sources.files import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class CommitLog:
     """Numbered JSON records under `<path>/_commits`, of which the newest is in force."""
@@ -67,10 +73,13 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return self.note("folders", [])
 
-    def _schema(self) -> StructType:
+    def _committed(self, name: str):
         if not self.exists():
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return StructType.fromJson(self.note("schema"))
+        return self.note(name)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._committed("schema"))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
@@ -111,8 +120,7 @@ class Output(StoredTable):
 
     def folder(self) -> str:
         """The folder in force, for consumers that read files."""
-        self._schema()
-        return f"{self.path}/{self._folders()[0]}"
+        return f"{self.path}/{self._committed('folders')[0]}"
 
 
 def _folder_name(text: Column) -> Column:
@@ -159,20 +167,15 @@ def _folder_date(folder: str) -> str:
 class Ledger(StoredTable):
     """A table that grows by appending. A stream batch that is offered again is ignored.
 
-    `condense` may merge rows that say the same together, such as partial sums; compaction uses it.
+    Rows pass through `condense` whenever they are written; it may merge partial sums, for instance.
     """
 
     # Beyond this many folders, an append rewrites the table as one.
     max_folders = 48
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, condense: Step = _unchanged) -> None:
         super().__init__(spark, path)
-        self.condense = condense
+        self._condense = condense
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the stream batch with this number has been stored."""
@@ -183,13 +186,14 @@ class Ledger(StoredTable):
             return
         if batch is not None:
             notes["batch"] = batch
+        rows = self._condense(rows)
         self._commit([*self._folders(), self._write(rows)], rows.schema, **notes)
         if len(self._folders()) > self.max_folders:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which makes reading it cheaper."""
-        self._commit([self._write(self.condense(self._live_rows()))], self._schema())
+        self._commit([self._write(self._condense(self._live_rows()))], self._schema())
 
     def _live_rows(self) -> DataFrame:
         return self._scan(self._folders())
@@ -209,22 +213,26 @@ class KeyedTable(Ledger):
     def merge(
         self, rows: DataFrame, deleted: DataFrame | None = None, batch: int | None = None, **notes
     ) -> None:
-        """In one step, remove the keys of `deleted` and then insert or replace `rows`."""
+        """In one step, remove the stored rows `deleted` and then insert or replace `rows`."""
         change = 2 * self._log.number
         changes = rows.withColumn("_change", F.lit(change + 1))
         if deleted is not None and self.exists():
-            gone = deleted.select(*self.keys, F.lit(change).alias("_change"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+            changes = changes.union(deleted.select(*rows.columns, F.lit(change)))
         self.append(changes, batch, keys=self.keys, **notes)
 
-    def read(self) -> DataFrame:
-        return self._live_rows().drop("_change")
+    def read(self, narrow: Step = _unchanged) -> DataFrame:
+        """The current rows, or those of them that the filter `narrow` keeps.
 
-    def _live_rows(self) -> DataFrame:
-        first, later = self._scan(self._folders()[:1]), self._folders()[1:]
+        It is applied before versions are compared, which spares shuffling the rest. So whenever it
+        keeps a row, it must also keep that row's later versions.
+        """
+        return self._live_rows(narrow).drop("_change")
+
+    def _live_rows(self, narrow: Step = _unchanged) -> DataFrame:
+        first, later = narrow(self._scan(self._folders()[:1])), self._folders()[1:]
         if not later:
             return first
-        changes = self._scan(later)
+        changes = narrow(self._scan(later))
         untouched = join_null_safe(first, changes.select(*self.keys), self.keys, "anti")
         if len(later) > 1:
             newest = F.max("_change").over(Window.partitionBy(*self.keys))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import during, hour_start
 from ringrank.functions.columns import named, sums
-from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
+from ringrank.functions.joins import join_null_safe
 from ringrank.operators import changes, metrics, scoring
 from ringrank.operators.kpis import KPI_TARGETS
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import FUNNEL_COUNTS, of_clients
 from ringrank.settings import CLASSES, UNSCORED, Period, Settings
 from ringrank.sources.outputs import KeyedTable, Ledger
-from ringrank.sources.scratch import materialize
 from ringrank.streaming.arrivals import without_repeats
+from ringrank.streaming.history import touched_by
 from ringrank.streaming.live import LiveTable, Revision
 
 
@@ -58,8 +58,7 @@ def best_phones(
     """Each client's best number and its scores.
 
     When the best number slips, any other may take its place. So the totals of all pairs are kept,
-    and a batch picks anew among the pairs of the clients that it touches. One that touches too
-    many to broadcast picks anew for all, as a shuffled join would put a hot client in one task.
+    and a batch picks anew among the pairs of the clients that it touches.
     """
 
     def per_pair(totals: DataFrame) -> DataFrame:
@@ -69,12 +68,9 @@ def best_phones(
 
     def revise(calls: DataFrame, batch: int, table: KeyedTable) -> Revision:
         history.append(calls.groupBy(*PAIR).agg(*named(**metrics.TOTALS)), batch)
-        touched = materialize(calls.select(*CLIENT).distinct())
-        totals, codes = history.read(), register
-        if touched.count() <= MAX_BROADCAST_KEYS:
-            totals = totals.join(F.broadcast(touched), "client_id", "semi")
-            codes = codes.join(F.broadcast(touched), "client_id", "semi")
-        best = scoring.best_pairs(metrics.with_phone_rates(per_pair(totals), settings), settings)
+        touched = touched_by(calls, "client_id")
+        totals, codes = per_pair(touched(history.read())), touched(register)
+        best = scoring.best_pairs(metrics.with_phone_rates(totals, settings), settings)
         columns = ["client_id", "client_code", "phone", "phones_client", "attempts_client"]
         return Revision(scoring.with_client_code(best, codes).select(*columns, *scoring.SCORES))
 
@@ -86,7 +82,6 @@ def daily_hit_rates(
 ) -> LiveTable:
     """The hit rate per day of `period` and per class that the pair had in `snapshot`."""
     keys = ["call_date", "score_class"]
-    classes = snapshot.select(*PAIR, "score_class")
     hit_rate, label = F.expr("answered / calls"), F.col("score_class")
     off_target = (
         F.when(label == CLASSES[0], ~KPI_TARGETS["hit_rate_a"].is_met(hit_rate))
@@ -95,6 +90,7 @@ def daily_hit_rates(
     )
 
     def revise(calls: DataFrame, batch: int, table: KeyedTable) -> Revision:
+        classes = snapshot.select(*PAIR, "score_class").transform(touched_by(calls, "client_id"))
         # Summed per pair and day first, so that a hot pair enters the join as a few rows.
         days = calls.groupBy(F.to_date("call_ts").alias("call_date"), *PAIR)
         counts = join_null_safe(days.agg(*named(**FUNNEL_COUNTS)), classes, PAIR, "left")

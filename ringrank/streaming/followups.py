@@ -13,7 +13,7 @@ from ringrank.operators.metrics import PAIR
 from ringrank.settings import Settings
 from ringrank.sources.outputs import KeyedTable
 from ringrank.sources.scratch import materialize
-from ringrank.streaming.history import EventHistory
+from ringrank.streaming.history import Spans, event_history
 from ringrank.streaming.live import LiveTable, Revision
 
 
@@ -28,10 +28,11 @@ def message_followups(
     def per_instant(events: DataFrame) -> DataFrame:
         return events.groupBy(*PAIR, "event_ts", "message_id").agg(*sums("calls", "answered"))
 
-    history = EventHistory(calls.sparkSession, folder, PAIR, per_instant)
+    history = event_history(calls.sparkSession, folder, per_instant)
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
-        nearby = history.near(history.add(events, batch), within)
+        history.append(events, batch)
+        nearby = Spans(events, PAIR).near(history.read(), within, within)
         affected = nearby.where("message_id IS NULL OR event_ts <= span_end")
         return Revision(count_followups(affected.select(*events.columns), within))
 

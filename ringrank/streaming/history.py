@@ -1,4 +1,7 @@
-"""Earlier events, kept so that a late one can be put in its true place."""
+"""Earlier events, kept so that a late one can be put in its true place.
+
+A batch revises only what it touches. Stored rows are narrowed down to that before any shuffle.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -12,41 +15,55 @@ from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
 from ringrank.sources.outputs import Ledger
 from ringrank.sources.scratch import materialize
 
+NO_MARGIN = timedelta(0)
+
 
-class EventHistory:
-    """Events with the columns `keys` and `event_ts`, stored in the form that `condense` gives them.
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops the rows whose `key` isn't in the batch, if that takes no shuffle.
 
-    A batch revises only its spans: for each key it touches, the time from `span_start`, its first
-    event there, to `span_end`, its last. Files are sorted by time, so that reading around the
-    spans skips what is older.
+    For a batch with too many keys to broadcast, it keeps all rows.
     """
+    keys = materialize(batch.select(key).distinct())
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), key, "semi")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        condense: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self._keys = keys
-        self._ledger = Ledger(
-            spark, f"{folder}/history", lambda rows: condense(rows).sortWithinPartitions("event_ts")
-        )
 
-    def add(self, events: DataFrame, batch: int) -> DataFrame:
-        """Store a batch of events and return its spans."""
-        self._ledger.append(self._ledger.condense(events), batch)
+class Spans:
+    """For each key among `events`, the time from `span_start` to `span_end` that they cover."""
+
+    def __init__(self, events: DataFrame, keys: Sequence[str]) -> None:
         bounds = named(span_start="min(event_ts)", span_end="max(event_ts)")
-        return materialize(events.groupBy(*self._keys).agg(*bounds))
-
-    def near(self, spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """The stored events no further than `margin` from their key's span, with that span."""
-        events, time = self._ledger.read(), F.col("event_ts")
-        size, earliest = spans.agg(F.count("*"), F.min("span_start")).first()
-        if earliest:
-            events = events.where(time >= moment(earliest - margin))
+        self._keys, self._rows = keys, materialize(events.groupBy(*keys).agg(*bounds))
+        self._size, self._earliest = self._rows.agg(F.count("*"), F.min("span_start")).first()
+
+    def near(
+        self,
+        rows: DataFrame,
+        before: timedelta = NO_MARGIN,
+        after: timedelta = NO_MARGIN,
+        times: tuple[str, str] = ("event_ts", "event_ts"),
+    ) -> DataFrame:
+        """The rows that overlap their key's span, widened by the margins, each with that span.
+
+        `times` names the columns where a row starts and ends.
+        """
+        start, end = map(F.col, times)
+        if self._earliest:
+            rows = rows.where(end >= moment(self._earliest - before))
         # Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
-        if size <= MAX_BROADCAST_KEYS:
-            spans = F.broadcast(spans)
-        first, last = F.col("span_start") - interval(margin), F.col("span_end") + interval(margin)
-        return join_null_safe(events, spans, self._keys).where(time.between(first, last))
+        spans = F.broadcast(self._rows) if self._size <= MAX_BROADCAST_KEYS else self._rows
+        return (
+            join_null_safe(rows, spans, self._keys)
+            .where(end >= F.col("span_start") - interval(before))
+            .where(start <= F.col("span_end") + interval(after))
+        )
+
+
+def event_history(
+    spark: SparkSession, folder: str, condense: Callable[[DataFrame], DataFrame]
+) -> Ledger:
+    """A job's stored events. Files are sorted by time, so that a scan can skip what is too old."""
+    return Ledger(
+        spark, f"{folder}/history", lambda rows: condense(rows).sortWithinPartitions("event_ts")
+    )

@@ -1,16 +1,17 @@
 """Live tables of the clients and numbers that are being called too much."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringrank.functions.clock import day_number, interval
 from ringrank.functions.columns import sums
-from ringrank.functions.joins import join_null_safe
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.settings import Settings
 from ringrank.sources.outputs import KeyedTable
-from ringrank.streaming.history import EventHistory
+from ringrank.streaming.history import Spans, event_history
 from ringrank.streaming.live import LiveTable, Revision
 
 
@@ -24,7 +25,7 @@ def saturated_clients(calls: DataFrame, settings: Settings, folder: str) -> Live
     def per_day(events: DataFrame) -> DataFrame:
         return events.groupBy(*CLIENT, "event_ts").agg(*sums("calls", "answered"))
 
-    history = EventHistory(calls.sparkSession, folder, CLIENT, per_day)
+    history = event_history(calls.sparkSession, folder, per_day)
     days = settings.window_days
     steps = f"""stack(2,
         date_add(to_date(event_ts), 1), calls, answered,
@@ -34,8 +35,10 @@ def saturated_clients(calls: DataFrame, settings: Settings, folder: str) -> Live
     last = F.least(F.lead("day").over(so_far) - 1, F.to_date("span_end") + days)
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
+        history.append(events, batch)
         stretches = (
-            history.near(history.add(events, batch), settings.window)
+            Spans(events, CLIENT)
+            .near(history.read(), settings.window, settings.window)
             .selectExpr(*CLIENT, "span_start", "span_end", steps)
             .select(
                 *CLIENT,
@@ -79,14 +82,14 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
         )
         return first.union(last).distinct().drop("stretch")
 
-    history = EventHistory(calls.sparkSession, folder, PAIR, outermost)
+    history = event_history(calls.sparkSession, folder, outermost)
     in_order = Window.partitionBy(*PAIR).orderBy("call_ts", "call_id")
-    is_affected = F.col("call_ts").between(F.col("span_start"), F.col("span_end") + window)
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
-        spans = history.add(events, batch)
+        history.append(events, batch)
+        spans = Spans(events, PAIR)
         alerts = (
-            history.near(spans, settings.window)
+            spans.near(history.read(), settings.window, settings.window)
             .withColumnRenamed("event_ts", "call_ts")
             .withColumns(
                 {
@@ -97,12 +100,11 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
                 }
             )
             .where("oldest_call_ts >= window_start AND (one_before >= window_start) IS NOT TRUE")
-            .where(is_affected)
+            .where("call_ts >= span_start")
             .select("call_id", *PAIR, "call_ts", "oldest_call_ts", "answered")
         )
-        if not table.exists():
-            return Revision(alerts)
-        return Revision(alerts, join_null_safe(table.read(), spans, PAIR).where(is_affected))
+        in_doubt = partial(spans.near, after=settings.window, times=("call_ts", "call_ts"))
+        return Revision(alerts, table.read(in_doubt) if table.exists() else None)
 
     events = of_clients(calls).selectExpr(*PAIR, "call_ts AS event_ts", "call_id", "is_answered")
     return LiveTable(events, folder, ["call_id"], revise)

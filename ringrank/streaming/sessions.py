@@ -12,7 +12,7 @@ from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.sources.outputs import KeyedTable
 from ringrank.sources.scratch import materialize
-from ringrank.streaming.history import EventHistory
+from ringrank.streaming.history import Spans, event_history
 from ringrank.streaming.live import LiveTable, Revision
 
 SESSION = (*CLIENT, "session_start")
@@ -28,21 +28,18 @@ def dial_sessions(calls: DataFrame, gap: timedelta, folder: str) -> LiveTable:
     def per_instant(events: DataFrame) -> DataFrame:
         return events.groupBy(*PAIR, "event_ts").agg(*sums("calls", "answered"))
 
-    history = EventHistory(calls.sparkSession, folder, CLIENT, per_instant)
+    history = event_history(calls.sparkSession, folder, per_instant)
+    ends = ("session_start", "session_end")
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
-        spans, reopened = history.add(events, batch), None
+        history.append(events, batch)
+        spans, reopened = Spans(events, CLIENT), None
         if table.exists():
-            reopened = materialize(
-                table.read()
-                .join(spans, "client_id")
-                .where(F.col("session_end") >= F.col("span_start") - interval(gap))
-                .where(F.col("session_start") <= F.col("span_end") + interval(gap))
-                .select(*SESSION, "session_end")
-            )
-            bounds = named(span_start="min(span_start)", span_end="max(span_end)")
-            spans = materialize(spans.union(reopened).groupBy(*CLIENT).agg(*bounds))
-        return Revision(sessionize(history.near(spans).select(*events.columns), gap), reopened)
+            reopened = materialize(table.read(lambda rows: spans.near(rows, gap, gap, ends)))
+            edges = reopened.select(*CLIENT, F.explode(F.array(*ends)))
+            spans = Spans(events.select(*CLIENT, "event_ts").union(edges), CLIENT)
+        affected = spans.near(history.read()).select(*events.columns)
+        return Revision(sessionize(affected, gap), reopened)
 
     events = of_clients(calls).selectExpr(
         *PAIR, "call_ts AS event_ts", "1L AS calls", "CAST(is_answered AS BIGINT) AS answered"

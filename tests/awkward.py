@@ -92,7 +92,8 @@ class _Draw(Random):
 
     def client(self) -> int | None:
         usual = self.randrange(-1, 50)
-        return self.choices([HOT_CLIENT, None, 2**62, usual, usual % 6], [30, 3, 1, 45, 21])[0]
+        extreme = self.pick(2**63 - 1, -(2**63))
+        return self.choices([HOT_CLIENT, None, extreme, usual, usual % 6], [30, 3, 1, 45, 21])[0]
 
     def pair(self) -> dict:
         client = self.client()
@@ -108,7 +109,11 @@ class _Draw(Random):
         near = self.choice(_LANDMARKS) + self.pick(-1, 1) * self.choice(_NUDGES)
         anywhere = datetime(2025, 12, 20) + timedelta(minutes=30 * self.randrange(48 * 230))
         in_july = datetime(2026, 7, 1) + timedelta(hours=3 * self.randrange(8 * 12))
-        return self.choices([near, anywhere, in_july, None], [40, 40, 18, 2])[0]
+        absurd = self.pick(None, None, datetime.min, datetime(1582, 10, 10), datetime.max)
+        return self.choices([near, anywhere, in_july, absurd], [40, 39, 18, 3])[0]
+
+    def long_talk(self) -> int:
+        return 2**31 - 1 if self.random() < 0.03 else 200_000
 
     def call(self, call_id: int) -> dict:
         pair = self.pair()
@@ -118,7 +123,7 @@ class _Draw(Random):
             **pair,
             "call_ts": self.time(),
             "connected": 1 if self.random() < eagerness else self.pick(0, 0, 0, 0, None, 2),
-            "connected_secs": self.pick(None, 0, -7, -100, 9, 30, 61, 1800, 3600, 200_000),
+            "connected_secs": self.pick(None, 0, -7, -100, 9, 30, 61, 1800, 3600, self.long_talk()),
             "process_type_id": self.pick(None, 101, 102, 103, 104, 105, 140, 140, 140, 140),
             "campaign_id": self.pick(None, 1, 2, 3, 4, 5, 6, 9),
             "mailing_id": self.pick(None, 1, 2, 3),

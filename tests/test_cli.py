@@ -7,8 +7,9 @@ from ringrank import Layer, Period, Weights, cli
 from ringrank.models.weights import save_weights
 from ringrank.plans import queues_sql
 from ringrank.plans.catalog import JOBS
+from ringrank.session import build_session
 from ringrank.sources.outputs import read_stored
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, run_sql, spark_settings, values
 
 
 def _parse(line: str):
@@ -41,6 +42,13 @@ def test_the_clock_defaults_to_now_and_options_outrank_the_file(spark, tmp_path,
     assert (settings.since.month, settings.window_days, settings.weights) == (3, 14, weights)
 
 
+def test_settings_made_by_the_cluster_are_left_alone(spark):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert spark.conf.get(setting) == "true"
+    with spark_settings(spark, {setting: "false"}):
+        assert build_session().conf.get(setting) == "false"
+
+
 def test_a_wrong_weights_folder_is_an_error(spark, output):
     with pytest.raises(FileNotFoundError):
         cli.settings_from(spark, _parse(f"score_layers --data-dir d --weights {output}"))

@@ -92,11 +92,15 @@ def test_the_clock_may_move_on_only_for_tables_that_do_not_depend_on_it(spark, t
 
 @pytest.mark.parametrize("name", ["stream_best_phone", "stream_saturation_alerts"])
 def test_batches_too_large_to_broadcast_give_the_same_table(spark, awkward, monkeypatch, name):
-    for module in ("counters", "history"):
-        monkeypatch.setattr(f"ringrank.streaming.{module}.MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr("ringrank.streaming.history.MAX_BROADCAST_KEYS", 1)
     assert_same_rows(JOBS[name](spark, awkward), _expected(awkward, name))
 
 
+@pytest.mark.parametrize("name", ["stream_dial_sessions", "stream_saturation_alerts"])
+def test_withdrawn_rows_stay_withdrawn_over_many_batches(spark, awkward, name):
+    assert_same_rows(JOBS[name](spark, awkward, batches=7), _expected(awkward, name))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tables, output):
     data_dir = tables(call_feed=None)
     first = call()
