@@ -111,7 +111,7 @@ def contact_scores_from_rollup(
 ) -> DataFrame:
     """Store the table of `contact_scores`, reading the daily summary and only two days of the log.
 
-    `rollup_dir` is where `daily_pair_rollup` keeps the summary; without it, one is made first.
+    `rollup_dir` is where `daily_pair_rollup` keeps the summary; without it, one is made on the fly.
     """
     outcomes = read_outcomes(spark, data_dir, settings)
     days = DatedTable(spark, rollup_dir).read() if rollup_dir else rollup.pair_days(outcomes)
