@@ -1,5 +1,12 @@
 """Contact scoring for outbound dialers: which client to call, on which number, and when to stop."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from ringrank.settings import DEFAULTS, Layer, Period, Settings, Weights
 
 __all__ = ["DEFAULTS", "Layer", "Period", "Settings", "Weights"]
+
+# Functions that run in tasks travel with the job, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

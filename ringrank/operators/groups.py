@@ -57,25 +57,21 @@ class Groups:
     order: tuple[Column | str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
         """Find the crowded groups. `rows` is read several times: materialize it if it is costly."""
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS / limit)
-        largest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .count()
-            .where(F.col("count") > limit * fraction)
-            .orderBy(F.desc("count"))
-            .limit(MAX_CROWDED_GROUPS)
-            .drop("count")
-        )
-        found = largest.toArrow()
-        if not found.num_rows:
+        return cls.split(rows, keys, crowded_groups(rows, keys, limit))
+
+    @classmethod
+    def balanced(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """As `of`, but a group is also crowded if it outweighs a task's share of the rows."""
+        return cls.of(rows, keys, task_share(rows, rows.count()))
+
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str], found: DataFrame | None) -> Groups:
+        """Set apart the groups that `crowded_groups` has found."""
+        if found is None:
             return cls(tuple(keys), rows)
-        crowded_keys = F.broadcast(spark.createDataFrame(found, largest.schema))
+        crowded_keys = F.broadcast(found.select(*keys))
         ordinary = join_null_safe(rows, crowded_keys, keys, "anti")
         crowded = join_null_safe(rows, crowded_keys, keys, "semi")
         return cls(tuple(keys), ordinary, crowded, crowded_keys)
@@ -208,6 +204,42 @@ class Groups:
         return join_null_safe(rows, F.broadcast(slices), [*self.keys, "_slice"])
 
 
+def crowded_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    limit: int | None = None,
+    most: int | None = None,
+    expand: Step | None = None,
+) -> DataFrame | None:
+    """The keys and estimated `_rows` of the `most` largest groups over `limit` rows, if any.
+
+    Where the keys only arise from a costly step, pass it as `expand`: it runs on the sample alone.
+    """
+    limit = limit or crowded_rows(rows)
+    fraction = min(1.0, _SAMPLED_ROWS / limit)
+    sample = (rows if expand else rows.select(*keys)).sample(fraction, seed=0)
+    largest = (
+        (expand(sample) if expand else sample)
+        .groupBy(*keys)
+        .agg((F.count("*") / fraction).alias("_rows"))
+        .where(F.col("_rows") > limit)
+        .orderBy(F.desc("_rows"))
+        .limit(most or MAX_CROWDED_GROUPS)
+    )
+    found = largest.toArrow()
+    return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
+
+
+def crowded_rows(rows: DataFrame) -> int:
+    """The number of rows beyond which the session splits a group."""
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
+def task_share(rows: DataFrame, count: int) -> int:
+    """A limit for crowded groups that is no higher than one task's share of `count` rows."""
+    return min(crowded_rows(rows), max(_SAMPLED_ROWS, count // shuffle_partitions(rows)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

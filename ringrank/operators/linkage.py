@@ -1,20 +1,14 @@
 """Clients that are linked by chains of shared numbers."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.phones import is_dialable
+from ringrank.operators.components import connected_components
 from ringrank.operators.groups import Groups
 from ringrank.operators.metrics import PAIR
 from ringrank.sources.scratch import materialize
 
-# A task connects about this many links at a time, which bounds its memory.
-LINKS_AT_ONCE = 1_000_000
-
 
 def client_groups(pairs: DataFrame) -> DataFrame:
     """Each client with the id, the size and the recent attempts of its group."""
@@ -39,68 +33,3 @@ def client_groups(pairs: DataFrame) -> DataFrame:
     }
     groups = Groups.of(materialize(clients), ["component"]).with_totals(**totals)
     return groups.rows().select("client_id", *totals)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component` for every node that a two-column table links to another node.
-
-    A component is named after one of its nodes. This is randomized contraction (Bögeholz, Brand
-    and Todor 2020): each pass merges every node with neighbors and carries on with the links
-    between the merged nodes. The graph shrinks geometrically, so even a long chain takes a
-    logarithmic number of passes.
-    """
-    edges = materialize(_simple(links.toDF("a", "b")))
-    merges = []
-    while not edges.isEmpty():
-        merge = materialize(_merge_neighbors(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in "ab":
-            edges = edges.join(merge.toDF(end, f"new_{end}"), end)
-        edges = materialize(_simple(edges.selectExpr("new_a AS a", "new_b AS b")))
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
-        components = materialize(followed.selectExpr("node", "nvl(final, component) AS component"))
-    return components
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _merge_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    """Name each node after the luckiest node that any one task finds it connected to."""
-    links_at_once = LINKS_AT_ONCE
-
-    def connect(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, luck_a, luck_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
-        nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-        luck = np.r_[luck_a, luck_b][seen_at]
-        by_luck = np.argsort(luck)
-        left, right = np.argsort(by_luck)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-        leader = by_luck[root]
-        found = {"node": nodes[by_luck], "component": nodes[leader], "luck": luck[leader]}
-        return pa.record_batch(found)
-
-    def connect_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portion = []
-        for batch in batches:
-            portion.append(batch)
-            if sum(map(len, portion)) >= links_at_once:
-                yield connect(portion)
-                portion = []
-        if portion:
-            yield connect(portion)
-
-    return (
-        edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"luck_{end}") for end in "ab"))
-        .mapInArrow(connect_in_portions, "node long, component long, luck long")
-        .groupBy("node")
-        .agg(F.min_by("component", "luck").alias("component"))
-    )

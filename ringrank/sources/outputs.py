@@ -8,7 +8,7 @@ job what may go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -99,7 +99,11 @@ class Output(StoredTable):
     """A result that every run replaces whole."""
 
     def publish(
-        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None, **options
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], object] | None = None,
+        notes: Mapping | None = None,
+        **options,
     ) -> DataFrame:
         """Store `rows` and return them as stored. Files taken by name keep the rows' order.
 
@@ -108,7 +112,7 @@ class Output(StoredTable):
         folder = self._write(rows, **options)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}"))
-        self._commit([folder], rows.schema)
+        self._commit([folder], rows.schema, **(notes or {}))
         return self.read()
 
     def publish_lists(self, rows: DataFrame, list_column: str, position: str) -> DataFrame:

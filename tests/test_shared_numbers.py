@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from ringrank.operators import linkage, matching
+from ringrank.operators import components, matching
 from ringrank.plans.common_sql import SCORED
 from ringrank.plans.queues import conflict_free_queue
 from ringrank.plans.reports import shared_phone_groups
@@ -85,12 +85,12 @@ def test_a_chain_of_clients_is_one_group(spark, tables):
 
 
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark, crowded, monkeypatch):
-    monkeypatch.setattr(linkage, "LINKS_AT_ONCE", 8)
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 8)
     random = Random(3)
     nodes = random.sample(range(-(10**6), 10**6), 400)
     links = [(a, b) for a, b in zip(nodes, nodes[1:]) if random.random() < 0.99]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        found = linkage.connected_components(small_table(spark, links, "a bigint, b bigint"))
+        found = components.connected_components(small_table(spark, links, "a bigint, b bigint"))
         component = dict(values(found, "node", "component"))
     expected = _smallest_linked(links)
     assert component.keys() == expected.keys()
