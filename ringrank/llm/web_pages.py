@@ -21,6 +21,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _TARGET = re.compile(r"""\s(?:href|src)\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S++))""", re.IGNORECASE)
+_OVERSIZED_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # The HTML elements that begin and end a line of text.
 _BLOCKS = """address article aside blockquote body br dd div dl dt figcaption figure footer form
@@ -68,7 +69,9 @@ def parse_html(html: str) -> Page:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(unescape(text).split())
+    if "&" in text:
+        text = unescape(_OVERSIZED_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+    return " ".join(text.split())
 
 
 def _unchunked(body: bytes) -> bytes:
