@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ringrank.operators.groups import CROWDED_ROWS_SETTING
+from ringrank.operators.lookups import BROADCAST_BYTES_SETTING
 from ringrank.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import spark_settings, write_tables
@@ -33,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -83,3 +86,10 @@ def crowded(spark):
     }
     with spark_settings(spark, options):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes every measured table count as too large to broadcast."""
+    with spark_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        yield
