@@ -1,11 +1,16 @@
 """Wall-clock arithmetic that never passes through the session's time zone."""
 
-from datetime import date, datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringrank.settings import Period
+from ringrank.settings import Period, midnight
+
+# A scan is told at most so many ranges of time.
+_MAX_RANGES = 16
 
 
 def moment(value: datetime) -> Column:
@@ -23,6 +28,18 @@ def during(column: str, period: Period) -> Column:
     return (F.col(column) >= moment(period.start)) & (F.col(column) < moment(period.end))
 
 
+def on_dates(column: str, dates: Collection[date | None]) -> Column:
+    """Whether a time is on one of the dates, with bounds that let a scan skip other files."""
+    days = sorted(day for day in dates if day)
+    consecutive = groupby(enumerate(days), lambda item: item[1].toordinal() - item[0])
+    runs = [[day for _, day in run] for _, run in consecutive]
+    in_range = F.lit(False)
+    for run in runs if len(runs) <= _MAX_RANGES else [days]:
+        last_instant = datetime.combine(run[-1], time.max)
+        in_range |= F.col(column).between(moment(midnight(run[0])), moment(last_instant))
+    return in_range & F.to_date(column).isin(days) | F.isnull(column) & F.lit(None in dates)
+
+
 def hour_start(column: str) -> Column:
     """The start of a time's hour. `date_trunc` would shift hours that daylight saving skips."""
     day = f"CAST(to_date({column}) AS TIMESTAMP_NTZ)"

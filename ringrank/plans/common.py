@@ -7,19 +7,29 @@ from ringrank.operators.outcomes import calls_in_scope, classify_calls
 from ringrank.operators.quality import enforce_invariants
 from ringrank.operators.scoring import best_first, scored_table
 from ringrank.settings import Settings
-from ringrank.sources.outputs import Output
+from ringrank.sources.outputs import Handover
 from ringrank.sources.scratch import output_folder
-from ringrank.sources.tables import read_table
+from ringrank.sources.tables import read_source, read_table, table_path
+
+
+def read_log(
+    spark: SparkSession, data_dir: str, settings: Settings, log_dir: str | None = None
+) -> DataFrame:
+    """At least the calls in scope, unchanged: from the data folder, or from a log at `log_dir`."""
+    path = log_dir or table_path(data_dir, "call_log")
+    return read_source(spark, path, "call_log", settings.since)
 
 
 def read_calls(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The calls in scope, for jobs that don't ask who answered."""
-    return calls_in_scope(read_table(spark, data_dir, "call_log"), settings)
+    return calls_in_scope(read_log(spark, data_dir, settings), settings)
 
 
-def read_outcomes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+def read_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings, log_dir: str | None = None
+) -> DataFrame:
     """The calls in scope, classified."""
-    calls = read_table(spark, data_dir, "call_log")
+    calls = read_log(spark, data_dir, settings, log_dir)
     return classify_calls(calls, read_table(spark, data_dir, "aux_config"), settings)
 
 
@@ -28,9 +38,9 @@ def read_pairs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return pair_totals(read_outcomes(spark, data_dir, settings), settings)
 
 
-def run_output(spark: SparkSession, output_dir: str | None, settings: Settings) -> Output:
+def run_output(spark: SparkSession, output_dir: str | None, settings: Settings) -> Handover:
     """The output of the run's date. A rerun replaces it and leaves other dates alone."""
-    return Output(spark, f"{output_folder(spark, output_dir)}/run_date={settings.run_date}")
+    return Handover(spark, f"{output_folder(spark, output_dir)}/run_date={settings.run_date}")
 
 
 def publish_scores(
@@ -40,8 +50,7 @@ def publish_scores(
     output_dir: str | None,
     validate: bool = False,
 ) -> DataFrame:
-    """Score pair metrics, store them best first, and return the stored table in that order."""
+    """Score pair metrics, store them best first, and return the stored table."""
     output = run_output(metrics.sparkSession, output_dir, settings)
     scored = best_first(scored_table(metrics, register, settings))
-    # Spark reads files in no particular order, hence the second sort; it runs only if it is needed.
-    return best_first(output.publish(scored, check=enforce_invariants if validate else None))
+    return output.publish(scored, check=enforce_invariants if validate else None)

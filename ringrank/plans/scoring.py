@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringrank.functions import phones
+from ringrank.functions.clock import moment
 from ringrank.operators import metrics, scoring
-from ringrank.plans.common import publish_scores, read_outcomes, read_pairs, run_output
+from ringrank.plans.common import publish_scores, read_log, read_outcomes, read_pairs, run_output
 from ringrank.settings import DEFAULTS, Settings, add_months
 from ringrank.sources.schemas import CALL_COLUMNS
 from ringrank.sources.scratch import output_folder
@@ -18,6 +20,7 @@ def contact_scores(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
+    log_dir: str | None = None,
     output_dir: str | None = None,
     validate: bool = False,
 ) -> DataFrame:
@@ -25,8 +28,9 @@ def contact_scores(
 
     The 30-column table is stored under the run's date, highest score first. With `validate`, the
     written table replaces the earlier one only if it passes the checks of `score_invariants`.
+    `log_dir` names a table of calls stored by a loading job, to score in place of `call_log`.
     """
-    pairs = phone_metrics(spark, data_dir, settings)
+    pairs = metrics.pair_metrics(read_outcomes(spark, data_dir, settings, log_dir), settings)
     register = read_table(spark, data_dir, "client_register")
     return publish_scores(pairs, register, settings, output_dir, validate)
 
@@ -71,7 +75,8 @@ def contact_scores_clean_phones(
     """
     folder = output_folder(spark, output_dir)
     outcomes = read_outcomes(spark, data_dir, settings)
-    undialable = outcomes.where(~phones.is_dialable(phones.cleaned("phone")))
+    in_scope = read_log(spark, data_dir, settings).where(F.col("call_ts") >= moment(settings.since))
+    undialable = in_scope.where(~phones.is_dialable(phones.cleaned("phone")))
     run_output(spark, f"{folder}/quarantine", settings).publish(undialable.select(*CALL_COLUMNS))
     clean = outcomes.withColumn("phone", phones.cleaned("phone")).where(phones.is_dialable("phone"))
     pairs = metrics.pair_metrics(clean, settings)

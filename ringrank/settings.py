@@ -77,6 +77,11 @@ class Period:
         start = datetime(moment.year, moment.month, 1)
         return cls(start, add_months(start, 1))
 
+    @classmethod
+    def month_before(cls, moment: datetime) -> Period:
+        """The last calendar month that is over at `moment`."""
+        return cls.month_of(add_months(moment, -1))
+
     @property
     def days(self) -> float:
         return (self.end - self.start) / timedelta(days=1)
@@ -203,6 +208,10 @@ class Settings:
         """The number of recent attempts at which a layer reaches full fatigue."""
         return self.fatigue_limits(layer)[0]
 
+    def without_clock(self) -> Settings:
+        """These settings as the basis of a stored table that doesn't depend on `as_of`."""
+        return replace(self, as_of=self.since)
+
     def overridden(self, values: Mapping[str, Any]) -> Settings:
         """These settings with the fields of a parsed JSON object put in."""
         changes = dict(values)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
+from ringrank.sources.outputs import KeyedTable
 from ringrank.sources.schemas import CALL_COLUMNS, SCHEMAS
 
 # Spark's casts forgive spaces, signs, fractions and partial dates; the export format doesn't.
@@ -80,6 +81,10 @@ def line_statuses(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The unusable lines as they came, each with its file and the reason."""
-    return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason")
+def set_aside(parsed: DataFrame, quarantine: KeyedTable) -> None:
+    """Store each new unusable line as it came, with its file and the reason."""
+    columns = ["line_id", "file_name", "raw_line", "reason"]
+    rejected = parsed.where("reason IS NOT NULL").select(*columns)
+    if quarantine.exists():
+        rejected = rejected.join(quarantine.read(), "line_id", "anti")
+    quarantine.merge(rejected)

@@ -5,6 +5,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a data file at `path` is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    marks = files.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return "{} files, {}".format(*marks.first())
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -23,6 +30,14 @@ class Location:
         """The time of the last change, in milliseconds."""
         return self._status().getModificationTime()
 
+    def is_empty(self) -> bool:
+        """Whether this is a folder that holds nothing but hidden names."""
+        return all(name.startswith(("_", ".")) for name in self.names())
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside a folder; none if the folder doesn't exist."""
         if not self.exists():
@@ -47,6 +62,12 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was written by another run in the meantime")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new name that isn't taken yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{self._path} can't become {target._path}, which may be taken")
+
     def _status(self):
         if not self.exists():
             raise FileNotFoundError(f"{self._path} doesn't exist")

@@ -1,15 +1,14 @@
 """Copying the call log into a table with one folder per call date."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import date, datetime, time
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringrank.functions.clock import moment
+from ringrank.functions.clock import on_dates
 from ringrank.functions.columns import named
-from ringrank.settings import midnight
 from ringrank.sources.outputs import DatedTable
 from ringrank.sources.schemas import CALL_COLUMNS
 
@@ -35,7 +34,7 @@ def land_calls(calls: DataFrame, table: DatedTable, calls_per_commit: int) -> No
     source = fingerprints(calls)
     stale = _differences(source, fingerprints(table.read()) if table.exists() else {})
     for portion in _portions(stale, source, calls_per_commit):
-        table.replace(dated.where(_on_dates(portion)), portion)
+        table.replace(dated.where(on_dates("call_ts", portion)), portion)
     if not table.exists():
         table.replace(dated)
     if stale and (wrong := _differences(source, fingerprints(table.read()))):
@@ -64,17 +63,6 @@ def _portions(days: Sequence, source: Mapping, calls_per_commit: int) -> Iterato
             portion, size = [], 0
 
 
-def _on_dates(days: Sequence[date | None]) -> Column:
-    """Whether a call is on one of the sorted dates. The bounds let a scan skip other files."""
-    wanted = F.col("call_ts").isNull() & F.lit(None in days)
-    if known := [day for day in days if day]:
-        listed = ", ".join(f"DATE '{day}'" for day in known)
-        last_instant = datetime.combine(known[-1], time.max)
-        in_range = F.col("call_ts").between(moment(midnight(known[0])), moment(last_instant))
-        wanted |= in_range & F.expr(f"to_date(call_ts) IN ({listed})")
-    return wanted
-
-
 def daily_summary(stored: DataFrame) -> DataFrame:
     """Control totals for each date of the stored table."""
     return stored.groupBy("call_date").agg(

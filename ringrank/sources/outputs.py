@@ -5,11 +5,14 @@ appear under `_commits`, naming the folders that now make up the table. Readers
 number, so they see a table before or after a change and never between, and a stopped job leaves
 nothing behind that counts. Nothing is overwritten or deleted; `unused_folders` tells a retention
 job what may go. A table has one writer at a time.
+
+Results for outside systems, which know nothing of commits, are stored as a `Handover` instead.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ringrank.functions.joins import join_null_safe
 from ringrank.sources.files import Location
+from ringrank.sources.layout import PART, Layout, PartFilter
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -85,9 +89,9 @@ class StoredTable:
         reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, *folder_columns: str, **options) -> str:
+    def _write(self, rows: DataFrame, *folder_columns: str) -> str:
         folder = f"write={self._log.number + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*folder_columns).options(**options).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*folder_columns).parquet(f"{self.path}/{folder}")
         return folder
 
     def _commit(self, folders: Sequence[str], schema: StructType, **notes) -> None:
@@ -103,29 +107,65 @@ class Output(StoredTable):
         rows: DataFrame,
         check: Callable[[DataFrame], object] | None = None,
         notes: Mapping | None = None,
-        **options,
     ) -> DataFrame:
         """Store `rows` and return them as stored. Files taken by name keep the rows' order.
 
         `check` sees the written rows first; if it raises, the earlier result stays in force.
         """
-        folder = self._write(rows, **options)
+        folder = self._write(rows)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}"))
         self._commit([folder], rows.schema, **(notes or {}))
         return self.read()
 
+    def folder(self) -> str:
+        """The folder in force, for consumers that read files."""
+        return f"{self.path}/{self._committed('folders')[0]}"
+
+
+class Handover(StoredTable):
+    """A result whose folder holds nothing but its current rows, so that any Parquet reader will do.
+
+    A new version is written under `_versions` beside the folder, and the two then change places by
+    renaming. In between, or after a stop right there, the folder is missing and a read fails. This
+    needs a file system that renames a folder in one step. Replaced versions stay under `_versions`.
+    """
+
+    def publish(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], object] | None = None,
+        notes: Mapping | None = None,
+        **options,
+    ) -> DataFrame:
+        """Works as `Output.publish` does; `options` go to the Parquet writer."""
+        draft = self._beside("draft")
+        rows.write.options(**options).parquet(draft)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(draft))
+        return self._put_in_place(draft, rows.schema, **(notes or {}))
+
     def publish_lists(self, rows: DataFrame, list_column: str, position: str) -> DataFrame:
         """Store one folder `list=<name>` per list. Each list's partitions must be in list order."""
+        draft = self._beside("draft")
         named = rows.withColumn("list", _folder_name(F.col(list_column).cast("string")))
-        folder = self._write(named.sortWithinPartitions("list", position), "list")
-        self._commit([folder], rows.schema)
+        named.sortWithinPartitions("list", position).write.partitionBy("list").parquet(draft)
+        return self._put_in_place(draft, rows.schema)
+
+    def _beside(self, state: str) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_versions/{name.replace('=', '-')}-{state}-{uuid4().hex[:8]}"
+
+    def _put_in_place(self, draft: str, schema: StructType, **notes) -> DataFrame:
+        record = {"folders": [""], "schema": schema.jsonValue(), **notes}
+        CommitLog(self.spark, draft).commit(record)
+        place = Location(self.spark, self.path)
+        if self.exists():
+            place.move_to(Location(self.spark, self._beside("replaced")))
+        Location(self.spark, draft).move_to(place)
+        self._log = CommitLog(self.spark, self.path)
         return self.read()
 
-    def folder(self) -> str:
-        """The folder in force, for consumers that read files."""
-        return f"{self.path}/{self._committed('folders')[0]}"
-
 
 def _folder_name(text: Column) -> Column:
     """The text if it is a safe folder name on every file system, else its digest."""
@@ -157,10 +197,16 @@ class DatedTable(StoredTable):
             kept + written, rows.schema, date_column=self.date_column, dates=stored, **notes
         )
 
-    def read(self) -> DataFrame:
-        schema = self._schema()
+    def folders(self, dates: Iterable[date | None]) -> list[str]:
+        """The folders in force for these dates. Replacing a date gives it a new one."""
+        names = {str(day or _NULL_FOLDER) for day in dates}
+        return sorted(folder for folder in self._folders() if _folder_date(folder) in names)
+
+    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows of all dates, or of the given ones."""
+        schema, chosen = self._schema(), self._folders() if dates is None else self.folders(dates)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [f"{self.path}/{folder}" for folder in self._folders()]
+        folders = [f"{self.path}/{folder}" for folder in chosen]
         return reader.parquet(*folders).select(*schema.names) if folders else self._scan([])
 
 
@@ -172,35 +218,64 @@ class Ledger(StoredTable):
     """A table that grows by appending. A stream batch that is offered again is ignored.
 
     Rows pass through `condense` whenever they are written; it may merge partial sums, for instance.
+    With a `layout`, every write is divided into parts, and a reader can ask for just some of them.
+
+    Writes are merged in tiers: the newest ones into one of the next tier, and so on. So a row is
+    rewritten a logarithmic number of times, and old history is left alone by nearly every append.
     """
 
-    # Beyond this many folders, an append rewrites the table as one.
-    max_folders = 48
+    # When a tier has more folders than this, they become one.
+    max_folders = 8
 
-    def __init__(self, spark: SparkSession, path: str, condense: Step = _unchanged) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        condense: Step = _unchanged,
+        layout: Layout | None = None,
+    ) -> None:
         super().__init__(spark, path)
         self._condense = condense
+        self.layout = Layout(*self.note("layout")) if self.note("layout") else layout
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the stream batch with this number has been stored."""
-        return batch is not None and batch <= self.note("batch", -1)
+        return None not in (batch, self.note("batch")) and batch <= self.note("batch")
 
     def append(self, rows: DataFrame, batch: int | None = None, **notes) -> None:
         if self.has_batch(batch):
             return
         if batch is not None:
             notes["batch"] = batch
-        rows = self._condense(rows)
-        self._commit([*self._folders(), self._write(rows)], rows.schema, **notes)
-        if len(self._folders()) > self.max_folders:
-            self.compact()
+        self._add(self._condense(rows), tier=0, kept=self._folders(), **notes)
+        while len(newest := self._newest_tier()) > self.max_folders:
+            merged, tier = self._merged(newest), self.note("tiers")[newest[0]] + 1
+            self._add(merged, tier, kept=self._folders()[: -len(newest)])
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which makes reading it cheaper."""
-        self._commit([self._write(self._condense(self._live_rows()))], self._schema())
+    def read(self, parts: PartFilter | None = None) -> DataFrame:
+        """All rows, or those of the chosen parts; no other file is even listed."""
+        return self._scan_parts(self._folders(), parts)
 
-    def _live_rows(self) -> DataFrame:
-        return self._scan(self._folders())
+    def _newest_tier(self) -> list[str]:
+        folders, tiers = self._folders()[::-1], self.note("tiers")
+        return list(takewhile(lambda folder: tiers[folder] == tiers[folders[0]], folders))[::-1]
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._condense(self._scan(folders))
+
+    def _add(self, rows: DataFrame, tier: int, kept: Sequence[str], **notes) -> None:
+        folder = self._write(self.layout.arrange(rows), PART) if self.layout else self._write(rows)
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        parts = [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
+        for note, value in (("tiers", tier), ("parts", parts)):
+            notes[note] = {name: self.note(note)[name] for name in kept} | {folder: value}
+        self._commit([*kept, folder], rows.schema, layout=self.layout, **notes)
+
+    def _scan_parts(self, folders: Sequence[str], parts: PartFilter | None) -> DataFrame:
+        if parts is None:
+            return self._scan(folders)
+        stored = ((folder, part) for folder in folders for part in self.note("parts")[folder])
+        return self._scan(f"{folder}/{PART}={part}" for folder, part in stored if parts(part))
 
 
 class KeyedTable(Ledger):
@@ -210,8 +285,10 @@ class KeyedTable(Ledger):
     rises with every merge and is even for a deletion; the highest one per key decides.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), layout: Layout | None = None
+    ) -> None:
+        super().__init__(spark, path, layout=layout)
         self.keys = list(keys or self.note("keys"))
 
     def merge(
@@ -224,24 +301,35 @@ class KeyedTable(Ledger):
             changes = changes.union(deleted.select(*rows.columns, F.lit(change)))
         self.append(changes, batch, keys=self.keys, **notes)
 
-    def read(self, narrow: Step = _unchanged) -> DataFrame:
-        """The current rows, or those of them that the filter `narrow` keeps.
+    def read(self, parts: PartFilter | None = None, narrow: Step = _unchanged) -> DataFrame:
+        """The current rows, or those of them in `parts` that the filter `narrow` keeps.
 
-        It is applied before versions are compared, which spares shuffling the rest. So whenever it
-        keeps a row, it must also keep that row's later versions.
+        Both are applied before versions are compared, which spares shuffling the rest. So whenever
+        they keep a row, they must also keep that row's later versions.
         """
-        return self._live_rows(narrow).drop("_change")
 
-    def _live_rows(self, narrow: Step = _unchanged) -> DataFrame:
-        first, later = narrow(self._scan(self._folders()[:1])), self._folders()[1:]
+        def scan(folders: Sequence[str]) -> DataFrame:
+            return narrow(self._scan_parts(folders, parts))
+
+        return self._live_rows(scan).drop("_change")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """Deletions must be kept until they are merged with the oldest folder."""
+        is_all = folders == self._folders()
+        return self._live_rows(self._scan) if is_all else self._newest(self._scan(folders))
+
+    def _live_rows(self, scan: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+        first, later = scan(self._folders()[:1]), self._folders()[1:]
         if not later:
             return first
-        changes = narrow(self._scan(later))
+        changes = scan(later)
         untouched = join_null_safe(first, changes.select(*self.keys), self.keys, "anti")
-        if len(later) > 1:
-            newest = F.max("_change").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_last", newest).where("_change = _last").drop("_last")
-        return untouched.unionByName(changes.where("_change % 2 = 1"))
+        newest = self._newest(changes) if len(later) > 1 else changes
+        return untouched.unionByName(newest.where("_change % 2 = 1"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        last = F.max("_change").over(Window.partitionBy(*self.keys))
+        return changes.withColumn("_last", last).where("_change = _last").drop("_last")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

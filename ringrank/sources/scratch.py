@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -30,4 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job was given, or else a fresh one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}"
+    if output_dir:
+        return output_dir
+    folder = f"{shared_folder(spark)}/output-{uuid4().hex}"
+    _log.info("no output folder was given; results go to %s", folder)
+    return folder

@@ -1,17 +1,22 @@
 """Input tables, read with their declared schemas."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ringrank.sources.files import Location
+from ringrank.sources.outputs import read_stored
 from ringrank.sources.schemas import SCHEMAS
 
+# The zone of the dialer's clock. It must be stated for sources that hold times as instants.
+TIME_ZONE_SETTING = "spark.ringrank.sourceTimeZone"
+
 # Stored types that can be read as the declared type without loss.
 _NARROWER = {
     "bigint": {"tinyint", "smallint", "int"},
@@ -34,6 +39,8 @@ def check_schema(found: StructType, table: str) -> None:
             faults.append(f"column {field.name} is missing")
         elif stored[field.name] not in {wanted, *_NARROWER.get(wanted, ())}:
             faults.append(f"column {field.name} is {stored[field.name]} but must be {wanted}")
+    if "timestamp" in map(stored.get, SCHEMAS[table].names):
+        faults.append(f"to read instants, state the dialer's time zone in {TIME_ZONE_SETTING}")
     if faults:
         raise SchemaError(f"table {table} can't be used: {'; '.join(faults)}")
 
@@ -44,13 +51,36 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table, after checking that its files hold the declared columns.
+    """Read an input table of a data folder; see `read_source`."""
+    return read_source(spark, table_path(data_dir, table), table)
+
+
+def read_source(
+    spark: SparkSession, path: str, table: str, since: datetime | None = None
+) -> DataFrame:
+    """Read plain Parquet files, or the current rows of a table that a loading job keeps.
 
-    Without the check, Spark would read a missing column as nulls and score on them.
+    The files are checked for the declared columns; Spark would otherwise read a missing one as
+    nulls and score on them. Of a log that is laid out by date, dates before `since` are skipped.
     """
-    path = table_path(data_dir, table)
-    check_schema(_stored_schema(spark, path, Location(spark, path).modified()), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path).selectExpr(*SCHEMAS[table].names)
+    if Location(spark, f"{path}/_commits").exists():
+        rows = read_stored(spark, path)
+        rows = rows.where("NOT is_deleted") if "is_deleted" in rows.columns else rows
+        if since and "call_date" in rows.columns:
+            rows = rows.where(F.col("call_date") >= since.date())
+        return conform(rows, table)
+    return conform(spark.read.schema(file_schema(spark, path, table)).parquet(path), table)
+
+
+def file_schema(spark: SparkSession, path: str, table: str) -> StructType:
+    """The schema to read plain files with: their own, with narrow numbers widened as declared."""
+    declared = {field.name: field.dataType for field in SCHEMAS[table]}
+    schema = StructType()
+    for field in _stored_schema(spark, path, Location(spark, path).modified()):
+        if wanted := declared.get(field.name.lower()):
+            is_narrow = field.dataType.simpleString() in _NARROWER.get(wanted.simpleString(), ())
+            schema.add(field.name.lower(), wanted if is_narrow else field.dataType)
+    return schema
 
 
 @lru_cache(maxsize=64)
@@ -60,17 +90,31 @@ def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
 
 
 def conform(rows: DataFrame, table: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Fit rows from any other source, such as JDBC, to a table's declared schema.
+    """Fit rows from any source, such as JDBC, to a table's declared schema.
 
-    Boolean flags, which is how databases hand over bit columns, become 0 and 1.
+    Boolean flags, which is how databases hand over bit columns, become 0 and 1. Instants become the
+    wall-clock time in the zone that `TIME_ZONE_SETTING` states.
     """
-    rows = rows.withColumnsRenamed(dict(renames or {}))
-    flags = {name: F.col(name).cast("int") for name, kind in rows.dtypes if kind == "boolean"}
-    rows = rows.withColumns(flags)
+    if renames:
+        rows = rows.withColumnsRenamed(dict(renames))
+    if rows.schema == SCHEMAS[table]:
+        return rows.selectExpr(*SCHEMAS[table].names)
+    fitted = {name: rows[name].cast("int") for name, kind in rows.dtypes if kind == "boolean"}
+    if zone := rows.sparkSession.conf.get(TIME_ZONE_SETTING, None):
+        instants = (name for name, kind in rows.dtypes if kind == "timestamp")
+        fitted |= {name: _wall_clock(rows[name], zone) for name in instants}
+    rows = rows.withColumns(fitted)
     check_schema(rows.schema, table)
     return rows.to(SCHEMAS[table])
 
 
+def _wall_clock(instant: Column, zone: str) -> Column:
+    """Goes by way of UTC, as a cast would use the session's zone, in which an hour may repeat."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows from Python, such as labels or fitted values; `columns` is a DDL string."""
     schema = StructType.fromDDL(columns)

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results. All rows are made up for the tests."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -143,3 +144,21 @@ def stopped_at_commit(number: int) -> Iterator[None]:
     with patch.object(CommitLog, "commit", commit_or_stop):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def scans_of(spark: SparkSession, table: str) -> Iterator[list[str]]:
+    """Gives a list that afterward describes each scan of a table that the jobs inside have run."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_execution()
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    for execution in range(before + 1, last_execution() + 1):
+        nodes = store.planGraph(execution).allNodes()
+        described = (nodes.apply(place).desc() for place in range(nodes.size()))
+        scans += [text for text in described if re.match(f"FileScan parquet .*/{table}", text)]

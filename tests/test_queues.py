@@ -4,14 +4,17 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ringrank import DEFAULTS
 from ringrank.plans import queues
 from ringrank.plans.common_sql import SCORED, snapshot
+from ringrank.sources.files import Location
 from ringrank.sources.outputs import Output, read_stored
 from tests.support import (
     assert_same_rows,
+    call,
     read_files,
     records,
     run_sql,
@@ -20,8 +23,8 @@ from tests.support import (
 )
 
 
-def _stored_folder(spark, output: str) -> str:
-    return Output(spark, f"{output}/run_date=2026-07-31").folder()
+def _today(output: str) -> str:
+    return f"{output}/run_date=2026-07-31"
 
 
 @pytest.mark.parametrize(
@@ -41,7 +44,7 @@ def test_queues_are_delivered_in_order(spark, small, crowded, job, key):
 def test_the_feeds_files_are_in_queue_order(spark, small, crowded, output):
     feed = queues.daily_dialer_feed(spark, small, output_dir=output)
     assert len(feed.inputFiles()) > 1
-    positions = [row["queue_position"] for row in read_files(_stored_folder(spark, output))]
+    positions = [row["queue_position"] for row in read_files(_today(output))]
     assert positions == list(range(1, feed.count() + 1))
 
 
@@ -55,7 +58,7 @@ def test_the_feeds_files_are_in_queue_order(spark, small, crowded, output):
 )
 def test_each_list_has_a_folder_in_list_order(spark, awkward, crowded, output, job, name, position):
     names = set(values(job(spark, awkward, output_dir=output), name))
-    folders = list(Path(_stored_folder(spark, output)).glob("list=*"))
+    folders = list(Path(_today(output)).glob("list=*"))
     assert len(folders) == len(names) > 1
     for rows in map(read_files, folders):
         assert len({row[name] for row in rows}) == 1
@@ -76,6 +79,38 @@ def test_a_stopped_feed_is_never_seen_and_its_rerun_spares_other_dates(spark, sm
     assert_same_rows(read_stored(spark, f"{output}/run_date=2026-07-30"), earlier)
 
 
+def test_a_plain_reader_never_gets_doubled_or_partial_rows(spark, tables, output, monkeypatch):
+    one, two = (tables(call_log=[call(connected=1, client_id=n)]) for n in (1, 2))
+
+    def plain_read() -> list[int]:
+        files = Path(_today(output)).rglob("*.parquet")
+        return [n for file in files for n in pq.ParquetFile(file).read()["client_id"].to_pylist()]
+
+    for _ in range(2):
+        queues.daily_dialer_feed(spark, one, output_dir=output)
+    with stopped_at_commit(1):
+        queues.daily_dialer_feed(spark, two, output_dir=output)
+    assert plain_read() == values(spark.read.parquet(output), "client_id") == [1]
+
+    def move_and_stop(source, target, move=Location.move_to):
+        move(source, target)
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Location, "move_to", move_and_stop)
+        queues.daily_dialer_feed(spark, two, output_dir=output)
+    assert not Path(_today(output)).exists()
+    queues.daily_dialer_feed(spark, two, output_dir=output)
+    assert plain_read() == [2]
+
+
+def test_a_folder_that_no_job_made_is_never_replaced(spark, empty, output):
+    Path(_today(output), "theirs").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        queues.daily_dialer_feed(spark, empty, output_dir=output)
+    assert Path(_today(output), "theirs").exists()
+
+
 def test_the_blend_with_propensity_is_a_parameter(spark, small):
     for row in records(queues.message_priority_queue(spark, small, contact_weight=0.8)):
         blend = 0.8 * row["score_final"] + 20 * row["propensity"]

@@ -11,7 +11,7 @@ from ringrank.operators import code_history, quality
 from ringrank.plans import quality_sql, scoring
 from ringrank.plans.quality import rpc_at_call_time
 from ringrank.plans.scoring_sql import CALL_OUTCOMES, SCORE_LAYERS
-from ringrank.sources.outputs import Output, read_stored
+from ringrank.sources.outputs import read_stored
 from tests.support import (
     OTHER_CODE,
     PHONE,
@@ -123,7 +123,7 @@ def test_the_stored_table_is_sorted_and_a_rerun_replaces_only_its_date(
     kept = scoring.contact_scores(spark, awkward, earlier, output_dir=output).toArrow()
     scoring.contact_scores(spark, awkward, output_dir=output)
     today = f"{output}/run_date=2026-07-31"
-    scores = [row["score_final"] for row in read_files(Output(spark, today).folder())]
+    scores = [row["score_final"] for row in read_files(today)]
     assert len(scores) == kept.num_rows and scores == sorted(scores, reverse=True)
 
     scoring.contact_scores(spark, tables(call_log=[call()]), output_dir=output)
@@ -132,7 +132,7 @@ def test_the_stored_table_is_sorted_and_a_rerun_replaces_only_its_date(
 
 
 def test_cleaning_unites_spellings_and_quarantines_the_rest(spark, tables, output):
-    spellings, junk = [PHONE, f"0{PHONE}", "(11) 8765-4321"], [None, "12345", "9" * 11]
+    spellings, junk = [PHONE, f"0{PHONE}", "(11) 8765-4321"], [None, "12345  ", "9" * 11]
     calls = [call(phone=phone) for phone in spellings + junk] + [call("2025-06-01", phone="old")]
     scores = scoring.contact_scores_clean_phones(spark, tables(call_log=calls), output_dir=output)
     assert values(scores, "phone", "attempts_client") == [(PHONE, 3)]
