@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringrank.functions.columns import named
-from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
+from ringrank.functions.joins import join_null_safe
 from ringrank.functions.phones import as_dialed
-from ringrank.operators.metrics import PAIR, PHONE_METRICS, TOTALS, days_since_last, pair_metrics
-from ringrank.operators.outcomes import classify_calls, of_clients
+from ringrank.operators.lookups import lookup
+from ringrank.operators.metrics import PAIR, PHONE_METRICS, days_since_last, pair_metrics
+from ringrank.operators.outcomes import of_clients
 from ringrank.settings import Settings
 from ringrank.sources.schemas import CALL_COLUMNS
 from ringrank.sources.scratch import materialize
@@ -37,46 +37,50 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, version: str) -> DataF
     return newer.select(*rows.columns)
 
 
+def changed_log(calls: DataFrame, changes: DataFrame) -> DataFrame:
+    """The calls that exist after the `usable_changes`."""
+    latest = materialize(latest_changes(changes))
+    unchanged = lookup(calls, latest.select("call_id"), ["call_id"], "anti")
+    return unchanged.unionByName(latest.where("NOT is_deleted").select(*CALL_COLUMNS))
+
+
+def owners(calls: DataFrame) -> DataFrame:
+    """Each call's id with a hash of its pair. A collision only makes a pair be counted again."""
+    return of_clients(calls).select("call_id", _owner().alias("owner"))
+
+
+def _owner() -> Column:
+    return F.xxhash64("client_id", as_dialed("phone"))
+
+
+def touched_owners(known: DataFrame, changed_ids: DataFrame) -> DataFrame:
+    """The `owners` that any version of the changed calls has or had."""
+    low, high = changed_ids.agg(F.min("call_id"), F.max("call_id")).first()
+    nearby = known.where(F.col("call_id").between(low, high))
+    return materialize(lookup(nearby, changed_ids, ["call_id"], "semi").select("owner").distinct())
+
+
 def refreshed_metrics(
-    stored: DataFrame, calls: DataFrame, feed: DataFrame, aux_config: DataFrame, settings: Settings
+    stored: DataFrame, outcomes: DataFrame, touched: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The `pair_metrics` of the changed log at the new clock, reusing those in `stored`.
-
-    Only pairs that a change takes a call from or gives one to are summed up again. All others keep
-    their lifetime figures and merely age, for which the calls of the fatigue window are enough.
-    When the feed is too large to broadcast, finding the touched pairs would shuffle more of the
-    log than summing up all pairs does, so that is done instead.
+    """The `pair_metrics` of `outcomes`, given `stored` ones that only `touched` owners depart from.
 
-    `feed` must hold every change since `calls` was copied, and `stored` must rest on the same
-    `since` and the same right-party codes.
+    One pass takes the calls of those pairs, which are summed up again, and the calls of the fatigue
+    window. All other pairs keep their lifetime figures and merely age.
     """
-    changes = usable_changes(feed)
-    current = latest_changes(changes).where("NOT is_deleted").select(*CALL_COLUMNS)
-
-    def merged(changed_ids: DataFrame) -> DataFrame:
-        log = calls.join(changed_ids, "call_id", "anti").unionByName(current)
-        return classify_calls(log, aux_config, settings)
-
-    # A change touches at most two pairs.
-    if 2 * changes.count() > MAX_BROADCAST_KEYS:
-        return pair_metrics(merged(changes.select("call_id").distinct()), settings)
-
-    changed_ids = F.broadcast(changes.select("call_id"))
-    moved = calls.join(changed_ids, "call_id", "semi").select(*PAIR).union(changes.select(*PAIR))
-    touched = F.broadcast(materialize(moved.withColumn("phone", as_dialed("phone")).distinct()))
-    recounted = pair_metrics(join_null_safe(merged(changed_ids), touched, PAIR, "semi"), settings)
-    untouched = join_null_safe(stored, touched, PAIR, "anti")
-    aged = _aged(untouched, classify_calls(calls, aux_config, settings), settings)
-    return recounted.unionByName(aged)
-
-
-def _aged(metrics: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """Pair metrics with the figures that depend on the clock brought up to date."""
-    window = {name: TOTALS[name] for name in ("attempts_30d_phone", "answered_30d_phone")}
-    recent = of_clients(outcomes).where("is_recent").groupBy(*PAIR).agg(*named(**window))
-    return (
-        join_null_safe(metrics.drop(*window), recent, PAIR, "left")
-        .fillna(0, list(window))
+    flags = touched.withColumn("is_touched", F.lit(True))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("owner", _owner()), flags, ["owner"], "left")
+
+    needed = flagged(of_clients(outcomes)).where("is_touched OR is_recent")
+    counted = materialize(pair_metrics(needed, settings))
+    window = ["attempts_30d_phone", "answered_30d_phone"]
+    untouched = flagged(stored).where("is_touched IS NULL").drop(*window)
+    aged = (
+        join_null_safe(untouched, counted.select(*PAIR, *window), PAIR, "left")
+        .fillna(0, window)
         .withColumn("days_since_last_phone", days_since_last(settings))
         .select(*PAIR, *PHONE_METRICS)
     )
+    return aged.union(flagged(counted).where("is_touched").select(*aged.columns))

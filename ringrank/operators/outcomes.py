@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.clock import moment
+from ringrank.functions.joins import join_null_safe
 from ringrank.functions.phones import as_dialed
+from ringrank.operators.lookups import lookup
 from ringrank.settings import Settings
 from ringrank.sources.scratch import materialize
 
@@ -40,15 +42,23 @@ def of_clients(calls: DataFrame) -> DataFrame:
     return calls.where("client_id IS NOT NULL")
 
 
+def codes_stamp(aux_config: DataFrame, settings: Settings) -> str:
+    """A short text that changes whenever calls would be classified or weighed differently."""
+    codes = aux_config.where(F.col("field_id") == settings.right_party_field)
+    checksum = "sum(CAST(xxhash64(record_id) AS DECIMAL(38))) FILTER (WHERE record_id IS NOT NULL)"
+    return f"{codes.selectExpr(checksum).first()[0]}, repeats {settings.count_repeated_codes}"
+
+
 def with_code_matches(calls: DataFrame, aux_config: DataFrame, settings: Settings) -> DataFrame:
     """Add `code_matches`: how many configuration rows mark the call's code as right party."""
     codes = aux_config.where(F.col("field_id") == settings.right_party_field)
     codes = codes.where("record_id IS NOT NULL").selectExpr("record_id AS process_type_id")
     listed = codes.take(MAX_INLINE_CODES + 1)
     if len(listed) > MAX_INLINE_CODES:
-        # Materialized, so that adaptive execution is free to split the calls of a hot code.
         counts = codes.groupBy("process_type_id").agg(F.expr("count(1) AS code_matches"))
-        joined = calls.join(materialize(counts), "process_type_id", "left")
+        # A stream can't be sampled for its hot codes.
+        join = join_null_safe if calls.isStreaming else lookup
+        joined = join(calls, materialize(counts), ["process_type_id"], "left")
         return joined.fillna({"code_matches": 0})
     by_count = defaultdict(list)
     for code, count in sorted(Counter(row.process_type_id for row in listed).items()):

@@ -1,18 +1,21 @@
 """A summary of each pair's calls per day, from which the score can be had without the log."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringrank.functions.clock import during
+from ringrank.functions.clock import on_dates
 from ringrank.functions.columns import named
 from ringrank.operators.metrics import CELL, PAIR, TOTALS, merged_totals, metrics_from_cells
 from ringrank.operators.outcomes import of_clients
-from ringrank.settings import Period, Settings, midnight
+from ringrank.settings import Settings
+from ringrank.sources.schemas import CALL_COLUMNS
 
 # The totals that don't depend on the clock, and their names in the summary.
 _DAILY = {name: name.removesuffix("_phone") for name in TOTALS if "30d" not in name}
+_CHECKSUM = f"bit_xor(xxhash64({', '.join(f'xxhash64({name})' for name in CALL_COLUMNS)}))"
 
 
 def pair_days(outcomes: DataFrame) -> DataFrame:
@@ -21,23 +24,46 @@ def pair_days(outcomes: DataFrame) -> DataFrame:
         **{daily: TOTALS[name] for name, daily in _DAILY.items()},
         campaign_ids="sort_array(collect_set(campaign_id))",
         mailing_ids="sort_array(collect_set(mailing_id))",
+        checksum=_CHECKSUM,
     )
     return of_clients(outcomes).groupBy(F.to_date("call_ts").alias("call_date"), *PAIR).agg(*totals)
 
 
-def metrics_from_days(days: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """The `pair_metrics` of `outcomes`, taken from their `pair_days` wherever whole days will do.
+def stale_dates(days: DataFrame, outcomes: DataFrame) -> set[date]:
+    """The dates on which `outcomes` has calls, but not just those that `days` was made from."""
+    logged = of_clients(outcomes).groupBy(F.to_date("call_ts")).agg(F.expr(_CHECKSUM))
+    summed = dict(days.groupBy("call_date").agg(F.bit_xor("checksum")).collect())
+    return {day for day, checksum in logged.collect() if summed.get(day) != checksum}
 
-    Only on the days in which the scope and the fatigue window begin does the time of a call
-    matter, so only those two days are read from the log.
-    """
-    window_start = settings.as_of - settings.window
-    cut_days = [settings.since.date(), window_start.date()]
-    is_recent = (F.col("call_date") > window_start.date()).cast("int")
+
+def folded(days: DataFrame) -> DataFrame:
+    """All `pair_days` of each pair as one such row, under the last of their dates."""
+    folds = dict.fromkeys(_DAILY.values(), "sum({})") | {
+        "call_date": "max({})",
+        "first_call_ts": "min({})",
+        "last_call_ts": "max({})",
+        "campaign_ids": "array_distinct(flatten(collect_set({})))",
+        "mailing_ids": "array_distinct(flatten(collect_set({})))",
+        "checksum": "bit_xor({})",
+    }
+    return days.groupBy(*PAIR).agg(*named(**{n: fold.format(n) for n, fold in folds.items()}))
+
+
+def cut_dates(settings: Settings) -> set[date]:
+    """The days in which the scope and the fatigue window begin: only there does the time matter."""
+    return {settings.since.date(), (settings.as_of - settings.window).date()}
+
+
+def metrics_from_days(
+    days: DataFrame, outcomes: DataFrame, log_dates: Collection[date], settings: Settings
+) -> DataFrame:
+    """The `pair_metrics` of the `outcomes` on `log_dates` and of the `pair_days` of other dates."""
+    is_recent = (F.col("call_date") > (settings.as_of - settings.window).date()).cast("int")
     # A day's totals go with its first ids; the further ids only need to be seen.
     whole_days = (
-        days.where((F.col("call_date") > cut_days[0]) & ~F.col("call_date").isin(cut_days))
-        .selectExpr("*", "posexplode_outer(arrays_zip(campaign_ids, mailing_ids)) AS (place, ids)")
+        days.selectExpr(
+            "*", "posexplode_outer(arrays_zip(campaign_ids, mailing_ids)) AS (place, ids)"
+        )
         .selectExpr(
             *(*PAIR, "call_date"),
             "ids.campaign_ids AS campaign_id",
@@ -48,10 +74,7 @@ def metrics_from_days(days: DataFrame, outcomes: DataFrame, settings: Settings)
         .withColumn("answered_30d_phone", F.col("answered_phone") * is_recent)
         .drop("call_date")
     )
-    first, second = (
-        during("call_ts", Period(start, start + timedelta(days=1)))
-        for start in map(midnight, cut_days)
-    )
-    from_log = of_clients(outcomes).where(first | second).groupBy(*CELL).agg(*named(**TOTALS))
+    calls = of_clients(outcomes).where(on_dates("call_ts", log_dates))
+    from_log = calls.groupBy(*CELL).agg(*named(**TOTALS))
     cells = whole_days.unionByName(from_log).groupBy(*CELL).agg(*merged_totals())
     return metrics_from_cells(cells, settings)

@@ -116,18 +116,3 @@ def class_moves(snapshots: DataFrame, earlier: date, later: date) -> DataFrame:
         .agg(*named(pairs="count(1)", **figures))
         .select("from_class", "to_class", "pairs", share.alias("from_share"), *figures)
     )
-
-
-def recovery_dates(snapshots: DataFrame, cutoff: float) -> DataFrame:
-    """For pairs below `cutoff` in the first snapshot, the first date on which they reach it."""
-    recovered = F.when(F.col("score_final") >= cutoff, F.col("snapshot_date"))
-    return (
-        snapshots.groupBy(*PAIR)
-        .agg(
-            F.min_by("score_final", "snapshot_date").alias("score_final"),
-            F.max_by("score_final", "snapshot_date").alias("rested_score"),
-            F.min(recovered).alias("recovery_date"),
-        )
-        .where(F.col("score_final") < cutoff)
-        .withColumn("exclusion", F.expr("if(recovery_date IS NULL, 'permanent', 'temporary')"))
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringrank.operators import backtest, bootstrap, kpis, scoring, trials
 from ringrank.plans.common import read_outcomes, read_pairs
-from ringrank.settings import DEFAULTS, Period, Settings, add_months
+from ringrank.settings import DEFAULTS, Period, Settings, midnight
 from ringrank.sources.outputs import Output
 from ringrank.sources.scratch import output_folder
 from ringrank.sources.tables import read_table
@@ -31,18 +31,27 @@ def kpi_scorecard(
     period: Period | None = None,
     baseline: Period | None = None,
     snapshot_at: datetime | None = None,
+    right_party_hits: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the five indicators of a period beside their targets.
 
-    The scores are those of `snapshot_at`, by default the period's start. Dialing effort is
-    compared with `baseline`, by default the calendar month before.
+    The period is by default the last month that ends with the run's date or before. Days that are
+    still to come would pass for effort saved, so a period that holds any is refused. The scores are
+    those of `snapshot_at`, by default the period's start. Dialing effort is compared with
+    `baseline`, by default the calendar month before. A hit is any answer, or with
+    `right_party_hits` only one by the right party.
     """
-    period = period or settings.month
-    baseline = baseline or Period.month_of(add_months(period.start, -1))
+    day_end = midnight(settings.run_date + timedelta(days=1))
+    period = period or Period.month_before(day_end)
+    baseline = baseline or Period.month_before(period.start)
+    if max(period.end, baseline.end) > day_end:
+        raise ValueError(f"the periods must end by the end of the run's date, {settings.run_date}")
     outcomes = read_outcomes(spark, data_dir, settings)
     scored = backtest.scored_backtest(outcomes, settings, period, snapshot_at)
     folder = f"{output_folder(spark, output_dir)}/period={period.start.date()}_{period.end.date()}"
+    if right_party_hits:
+        scored = scored.withColumn("answered", scored["rpc"])
     card = kpis.scorecard(scored, outcomes, period, baseline)
     return Output(spark, folder).publish(card.coalesce(1))
 

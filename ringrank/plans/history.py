@@ -1,15 +1,14 @@
 """Jobs that rebuild the scores of earlier days, or project those of coming ones."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.functions.clock import moment
-from ringrank.operators import mornings, scoring, snapshots
+from ringrank.operators import mornings, rest, scoring, snapshots
 from ringrank.plans.common import read_outcomes
-from ringrank.settings import CAPACITY_CUTOFFS, DEFAULTS, Period, Settings, midnight
+from ringrank.settings import CAPACITY_CUTOFFS, DEFAULTS, Period, Settings
 from ringrank.sources.outputs import DatedTable
 from ringrank.sources.scratch import output_folder
 
@@ -46,17 +45,27 @@ def score_snapshots(
     """Store the scores as they stood at the start of each date, by default of each month.
 
     Dates already stored are kept unless `redo` is set, so a stopped backfill carries on where it
-    was. Each commit costs one pass over the log. Returns the stored rows of the dates asked for.
+    was. A date that hasn't begun by `as_of` is stored as provisional and redone by the next run
+    that asks for it. Other settings than those of the stored dates are refused, unless all are
+    redone. Each commit costs one pass over the log. Returns the stored rows of the dates asked for.
     """
     dates = sorted(set(dates)) or _month_starts(settings)
     table = DatedTable(spark, output_folder(spark, output_dir), "snapshot_date")
-    pending = dates if redo else sorted(set(dates) - table.dates())
+    basis = repr(settings.without_clock())
+    finished = set(map(date.fromisoformat, table.note("finished", [])))
+    if table.exists() and table.note("basis") != basis:
+        if not (redo and table.dates() <= set(dates)):
+            raise ValueError(f"{table.path} was begun with other settings; redo all its dates")
+        finished = set()
+    pending = dates if redo else sorted(set(dates) - finished)
     outcomes = read_outcomes(spark, data_dir, settings)
     for first in range(0, len(pending), dates_per_commit):
         portion = pending[first : first + dates_per_commit]
         pairs = snapshots.snapshot_pairs(outcomes, settings, portion)
         ranked = scoring.rank_pairs(pairs, settings, snapshots.SNAPSHOT_CLIENT)
-        table.replace(ranked.select(*SNAPSHOT_COLUMNS), portion)
+        finished = finished - set(portion) | {day for day in portion if day <= settings.run_date}
+        notes = {"basis": basis, "finished": sorted(map(str, finished))}
+        table.replace(ranked.select(*SNAPSHOT_COLUMNS), portion, **notes)
     return table.read().where(F.col("snapshot_date").isin(dates))
 
 
@@ -82,21 +91,14 @@ def rest_forecast(
     settings: Settings = DEFAULTS,
     *,
     cutoff: float = CAPACITY_CUTOFFS["medium"],
-    step_days: int = 15,
 ) -> DataFrame:
     """Tell which numbers below `cutoff` only need a rest, and until when, and which are hopeless.
 
-    From the morning of the run, scores are projected in steps of `step_days` as if the client got
-    no further calls, until rest has done all it can. A number that is still below the cutoff then
-    is marked for permanent exclusion.
+    The scores of `contact_scores` are carried forward day by day, at the run's time of day, as if
+    the client got no further calls. A number that never reaches the cutoff that way is marked for
+    permanent exclusion.
     """
-    if step_days < 1:
-        raise ValueError(f"step_days must be at least 1, got {step_days}")
-    full_rest = max(settings.recency_limits[0], settings.window_days)
-    dates = [settings.run_date + timedelta(n) for n in (*range(0, full_rest, step_days), full_rest)]
-    outcomes = read_outcomes(spark, data_dir, settings)
-    so_far = outcomes.where(F.col("call_ts") < moment(midnight(settings.run_date)))
-    return snapshots.recovery_dates(snapshots.scored_snapshots(so_far, settings, dates), cutoff)
+    return rest.recovery_dates(read_outcomes(spark, data_dir, settings), settings, cutoff)
 
 
 def call_day_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from ringrank.plans.common_sql import (
     ALL_SCORES,
+    AS_OF,
     CLIENT_CALLS,
     LABELS,
     pressure_band,
     rest_band,
-    scored,
     snapshot,
 )
 
@@ -48,20 +48,31 @@ CLASS_MIGRATION = f"""
         ON a.client_id = b.client_id AND a.phone IS NOT DISTINCT FROM b.phone
     GROUP BY 1, 2"""
 
-_CALLS_SO_FAR = f"{CLIENT_CALLS} AND call_ts < '2026-07-31'"
-
-_PROJECTED = " UNION ALL ".join(
-    f"""SELECT DATE '{day}' AS morning, client_id, phone, score_final AS score
-        FROM ({scored(_CALLS_SO_FAR, f"TIMESTAMP '{day}'")})"""
-    for day in ("2026-07-31", "2026-08-15", "2026-08-30", "2026-09-14", "2026-09-29")
-)
+_EVERY_COMING_DAY = f"""
+    WITH pairs AS (
+        SELECT client_id, phone, clock, sum(code_rows) AS tries,
+            sum(if(outcome = 'not_answered', 0, code_rows)) AS hits,
+            min(clock::DATE - call_ts::DATE) AS days_since_last_phone,
+            sum(if(call_ts >= clock - INTERVAL 30 DAY, code_rows, 0)) AS attempts_30d_phone
+        FROM (SELECT *, unnest(range(
+                  {AS_OF}, greatest(latest, {AS_OF}) + INTERVAL 62 DAY, INTERVAL 1 DAY)) AS clock
+              FROM (SELECT *, max(call_ts) OVER (PARTITION BY client_id) AS latest
+                    {CLIENT_CALLS}))
+        GROUP BY client_id, phone, clock)
+    SELECT *, hits / tries AS answer_rate_phone,
+        sum(hits) OVER client / sum(tries) OVER client AS answer_rate_client,
+        min(days_since_last_phone) OVER client AS days_since_last_client,
+        sum(attempts_30d_phone) OVER client AS attempts_30d_client
+    FROM pairs WINDOW client AS (PARTITION BY client_id, clock)"""
 
 # Rest never lowers a score, so the first one is the lowest and the last one the highest.
 REST_FORECAST = f"""
     SELECT client_id, phone, min(score) AS score_final, max(score) AS rested_score,
-        min(morning) FILTER (score >= 50) AS recovery_date,
+        min(clock::DATE) FILTER (score >= 50) AS recovery_date,
         if(rested_score >= 50, 'temporary', 'permanent') AS exclusion
-    FROM ({_PROJECTED}) GROUP BY client_id, phone HAVING score_final < 50"""
+    FROM (SELECT client_id, phone, clock, score_final AS score
+          FROM (SELECT *, {ALL_SCORES} FROM ({_EVERY_COMING_DAY})))
+    GROUP BY client_id, phone HAVING score_final < 50"""
 
 
 def _history(layer: str, key: str) -> str:

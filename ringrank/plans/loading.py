@@ -10,12 +10,23 @@ from ringrank.functions.clock import moment
 from ringrank.functions.joins import join_null_safe
 from ringrank.operators import changes, rollup, scoring
 from ringrank.operators.metrics import PAIR, PHONE_METRICS, pair_metrics
-from ringrank.plans.common import publish_scores, read_outcomes
-from ringrank.settings import DEFAULTS, Settings, midnight
+from ringrank.operators.outcomes import calls_in_scope, classify_calls, codes_stamp
+from ringrank.plans.common import publish_scores, read_log, read_outcomes
+from ringrank.settings import DEFAULTS, Period, Settings, midnight
 from ringrank.sources import extracts, landing
-from ringrank.sources.outputs import DatedTable, KeyedTable
+from ringrank.sources.files import files_stamp
+from ringrank.sources.outputs import DatedTable, KeyedTable, Ledger, Output
 from ringrank.sources.scratch import materialize, output_folder
-from ringrank.sources.tables import read_table
+from ringrank.sources.tables import read_table, table_path
+
+
+def _basis(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, str]:
+    """All that totals of the log rest on, to be stored with them."""
+    return {
+        "log": files_stamp(spark, table_path(data_dir, "call_log")),
+        "codes": codes_stamp(read_table(spark, data_dir, "aux_config"), settings),
+        "since": settings.since.isoformat(),
+    }
 
 
 def call_log_landing(
@@ -48,13 +59,11 @@ def call_extract_load(
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["line_id"])
     parsed = materialize(extracts.parse_lines(read_table(spark, data_dir, "call_extract")))
 
-    loaded, rejected = extracts.last_versions(parsed), extracts.rejected_lines(parsed)
+    loaded = extracts.last_versions(parsed)
     if calls.exists():
         loaded = changes.newer_than_stored(loaded, calls.read(), "line_id")
-    if quarantine.exists():
-        rejected = rejected.join(quarantine.read(), "line_id", "anti")
     calls.merge(loaded)
-    quarantine.merge(rejected)
+    extracts.set_aside(parsed, quarantine)
     return extracts.line_statuses(parsed, calls.read())
 
 
@@ -87,9 +96,14 @@ def daily_pair_rollup(
 ) -> DataFrame:
     """Store a summary of every pair's calls per day, and return the whole summary.
 
-    After late calls, give the range of dates to redo; the other dates stay as they are.
+    After late calls, give the range of dates to redo; the other dates stay as they are. Once the
+    right-party codes have changed, all dates must be redone.
     """
     table = DatedTable(spark, output_folder(spark, output_dir), "call_date")
+    basis = _basis(spark, data_dir, settings)
+    if first_date or last_date:
+        _require_same_codes(table, basis)
+        basis["log"] = "summed up in parts"
     outcomes, redone = read_outcomes(spark, data_dir, settings), table.dates()
     if first_date:
         outcomes = outcomes.where(F.col("call_ts") >= moment(midnight(first_date)))
@@ -97,8 +111,13 @@ def daily_pair_rollup(
     if last_date:
         outcomes = outcomes.where(F.col("call_ts") < moment(midnight(last_date + timedelta(1))))
         redone = {day for day in redone if day <= last_date}
-    table.replace(rollup.pair_days(outcomes), redone)
-    return table.read()
+    table.replace(rollup.pair_days(outcomes), redone, basis=basis)
+    return table.read().drop("checksum")
+
+
+def _require_same_codes(summary: DatedTable, basis: dict[str, str]) -> None:
+    if summary.exists() and summary.note("basis", {}).get("codes") != basis["codes"]:
+        raise ValueError(f"{summary.path} rests on other right-party codes; redo all its dates")
 
 
 def contact_scores_from_rollup(
@@ -109,17 +128,39 @@ def contact_scores_from_rollup(
     rollup_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the table of `contact_scores`, reading the daily summary and only two days of the log.
+    """Store the table of `contact_scores`, summing up the daily summary instead of the log.
 
-    `rollup_dir` is where `daily_pair_rollup` keeps the summary; without it, one is made on the fly.
+    `rollup_dir` is where `daily_pair_rollup` keeps the summary; a missing one is made first. While
+    the log's files are those that it was made from, only two days of the log are read. Otherwise a
+    pass without a shuffle compares checksums, and the dates that differ come from the log as well.
+    Dates that the log no longer has at all are taken for archived, and still count. A summary that
+    rests on other right-party codes is refused.
     """
-    outcomes = read_outcomes(spark, data_dir, settings)
-    days = DatedTable(spark, rollup_dir).read() if rollup_dir else rollup.pair_days(outcomes)
+    rollup_dir = output_folder(spark, rollup_dir)
+    if not DatedTable(spark, rollup_dir).exists():
+        daily_pair_rollup(spark, data_dir, settings, output_dir=rollup_dir)
+    summary, basis = DatedTable(spark, rollup_dir), _basis(spark, data_dir, settings)
+    _require_same_codes(summary, basis)
+    outcomes, log_dates = read_outcomes(spark, data_dir, settings), rollup.cut_dates(settings)
+    if summary.note("basis") != basis:
+        log_dates |= rollup.stale_dates(summary.read(), outcomes)
+    usable = {day for day in summary.dates() - log_dates if day > settings.since.date()}
+    first_open = Period.month_of(settings.as_of - settings.window).start.date()
+    closed = {day for day in usable if day < first_open}
+    days = _folded_once(summary, closed).unionByName(summary.read(usable - closed))
+    metrics = rollup.metrics_from_days(days, outcomes, log_dates, settings)
     register = read_table(spark, data_dir, "client_register")
-    metrics = rollup.metrics_from_days(days, outcomes, settings)
     return publish_scores(metrics, register, settings, output_dir)
 
 
+def _folded_once(summary: DatedTable, dates: set[date]) -> DataFrame:
+    """The closed months as one row per pair, which is kept until one of their dates changes."""
+    fold, origin = Output(summary.spark, f"{summary.path}/closed_months"), summary.folders(dates)
+    if fold.note("origin") != origin:
+        fold.publish(rollup.folded(summary.read(dates)), notes={"origin": origin})
+    return fold.read()
+
+
 def incremental_rescore(
     spark: SparkSession,
     data_dir: str,
@@ -130,28 +171,56 @@ def incremental_rescore(
 ) -> DataFrame:
     """Move the stored scored table to a later clock, taking in the change feed.
 
-    The first run stores the scores at `as_of`. `refresh_at` is the new clock, by default the
-    midnight after two further weeks. Returns the table, with each pair's `previous_class`.
+    The first run stores the scores at `as_of`. `refresh_at` is the new clock: on the command line
+    the present by default, in Python the midnight after two further weeks. Only the pairs touched
+    by changes that weren't applied before are summed up again. If the log's files, the right-party
+    codes or `since` are no longer those that the table rests on, all pairs are, so the result is
+    always that of scoring afresh. Returns the table, with each pair's `previous_class`.
     """
-    refresh_at = refresh_at or midnight(settings.run_date + timedelta(days=15))
-    table = KeyedTable(spark, output_folder(spark, output_dir), PAIR)
-    calls, feed, aux_config, register = (
-        read_table(spark, data_dir, name)
-        for name in ("call_log", "call_feed", "aux_config", "client_register")
+    later = replace(settings, as_of=refresh_at or midnight(settings.run_date + timedelta(days=15)))
+    table = Output(spark, output_folder(spark, output_dir))
+    calls, basis = read_log(spark, data_dir, settings), _basis(spark, data_dir, settings)
+    feed, aux_config, register = (
+        read_table(spark, data_dir, name) for name in ("call_feed", "aux_config", "client_register")
     )
     if not table.exists():
-        metrics = pair_metrics(read_outcomes(spark, data_dir, settings), settings)
+        metrics = pair_metrics(classify_calls(calls, aux_config, settings), settings)
         start = scoring.scored_table(metrics, register, settings)
-        table.merge(start.selectExpr("*", "string(NULL) AS previous_class"))
-
-    stored, later = table.read(), replace(settings, as_of=refresh_at)
-    is_repeat = table.note("refreshed_at") == refresh_at.isoformat()
-    previous = F.col("previous_class" if is_repeat else "score_class").alias("previous_class")
-    metrics = changes.refreshed_metrics(stored, calls, feed, aux_config, later)
-    metrics = join_null_safe(metrics, stored.select(*PAIR, previous), PAIR, "left")
+        start = start.selectExpr("*", "string(NULL) AS previous_class")
+        table.publish(start, notes={"basis": basis})
+
+    journal = _recorded_changes(table, feed)
+    outcomes = classify_calls(changes.changed_log(calls, journal.read()), aux_config, later)
+    if table.note("basis") == basis:
+        touched = _touched_since_refresh(table, journal, calls_in_scope(calls, settings))
+        metrics = changes.refreshed_metrics(table.read(), outcomes, touched, later)
+    else:
+        metrics = pair_metrics(outcomes, later)
+
+    notes = {"basis": basis, "applied": journal.note("batch"), "clock": later.as_of.isoformat()}
+    previous = "previous_class" if table.note("clock") == notes["clock"] else "score_class"
+    classes = table.read().select(*PAIR, F.col(previous).alias("previous_class"))
+    metrics = join_null_safe(metrics, classes, PAIR, "left")
     keep = [*PHONE_METRICS, "previous_class"]
     ranked = scoring.rank_pairs(metrics, later, keep=keep, register=register)
-    current = scoring.as_scored_table(ranked, "previous_class")
-    vanished = join_null_safe(stored, current.select(*PAIR), PAIR, "anti")
-    table.merge(current, deleted=vanished, refreshed_at=refresh_at.isoformat())
-    return table.read()
+    return table.publish(scoring.as_scored_table(ranked, "previous_class"), notes=notes)
+
+
+def _recorded_changes(table: Output, feed: DataFrame) -> Ledger:
+    """All changes seen so far, each with the `batch` that first held it. Feeds may be trimmed."""
+    journal = Ledger(table.spark, f"{table.path}/changes")
+    new, batch = changes.usable_changes(feed).distinct(), journal.note("batch", -1) + 1
+    if journal.exists():
+        new = new.join(journal.read(), "change_id", "anti").select(*new.columns)
+    journal.append(new.withColumn("batch", F.lit(batch)), batch)
+    return journal
+
+
+def _touched_since_refresh(table: Output, journal: Ledger, calls: DataFrame) -> DataFrame:
+    """A change doesn't say whose call it was, so an index of the log's calls is kept for that."""
+    index = Output(table.spark, f"{table.path}/owners")
+    if index.note("basis") != table.note("basis"):
+        by_id = changes.owners(calls).sortWithinPartitions("call_id")
+        index.publish(by_id, notes={"basis": table.note("basis")})
+    pending = journal.read().where(F.col("batch") > table.note("applied", -1)).select("call_id")
+    return changes.touched_owners(index.read().union(changes.owners(journal.read())), pending)

@@ -6,13 +6,23 @@ from pathlib import Path
 
 import pytest
 
-from ringrank import DEFAULTS
+from ringrank import DEFAULTS, Layer, Weights
 from ringrank.plans import history, history_sql, loading, loading_sql
 from ringrank.plans.scoring import contact_scores
 from ringrank.sources.landing import ReconciliationError
 from ringrank.sources.outputs import DatedTable, read_stored
 from ringrank.sources.tables import read_table
-from tests.support import assert_same_rows, call, change, run_sql, stopped_at_commit, values
+from tests.support import (
+    OTHER_CODE,
+    assert_same_rows,
+    call,
+    change,
+    run_sql,
+    scans_of,
+    stopped_at_commit,
+    values,
+    write_rows,
+)
 
 
 def _files(spark, table: str, folder: str = "") -> set[str]:
@@ -145,8 +155,7 @@ def test_scores_from_the_stored_rollup_need_only_two_days_of_the_log(spark, tabl
     )
 
 
-def test_a_feed_too_large_to_broadcast_gives_the_same_refresh(spark, awkward, monkeypatch):
-    monkeypatch.setattr("ringrank.operators.changes.MAX_BROADCAST_KEYS", 1)
+def test_a_feed_too_large_to_broadcast_gives_the_same_refresh(spark, awkward, no_broadcasts):
     expected = run_sql(awkward, loading_sql.INCREMENTAL_RESCORE)
     assert_same_rows(loading.incremental_rescore(spark, awkward), expected)
 
@@ -172,6 +181,76 @@ def test_refreshes_follow_a_call_that_is_moved_twice(spark, tables, output):
     assert_same_rows(table.drop("previous_class"), expected)
 
 
+@pytest.mark.parametrize("moved", ["call_log", "aux_config", "since"])
+def test_a_refresh_on_another_basis_equals_scoring_afresh(spark, tables, output, moved):
+    log = [call("2026-02-01", 1), call("2026-03-01")]
+    data_dir, settings = tables(call_log=log), DEFAULTS
+    loading.incremental_rescore(spark, data_dir, output_dir=output)
+    if moved == "since":
+        settings = replace(settings, since=datetime(2026, 2, 15))
+    else:
+        rows = {
+            "call_log": [*log, call("2026-04-01"), call(client_id=2)],
+            "aux_config": [{"record_id": OTHER_CODE, "field_id": 2126}],
+        }
+        write_rows(Path(data_dir, f"{moved}.parquet"), moved, rows[moved])
+    clock = datetime(2026, 8, 16)
+    table = loading.incremental_rescore(
+        spark, data_dir, settings, refresh_at=clock, output_dir=output
+    )
+    expected = contact_scores(spark, data_dir, replace(settings, as_of=clock))
+    assert_same_rows(table.drop("previous_class"), expected)
+
+
+def test_refreshes_take_only_new_changes_in_one_scan_and_leave_one_copy(spark, tables, output):
+    stays, moves, goes = log = [call("2026-02-01", 1), call("2026-03-01"), call(client_id=2)]
+    data_dir = tables(call_log=log)
+    loading.incremental_rescore(spark, data_dir, output_dir=output)
+    feeds = [
+        change(5, "update", {**moves, "phone": "second"}),
+        change(7, "delete", goes),
+        change(6, "update", {**moves, "phone": "third "}),
+        change(1, "update", goes),
+    ]
+    for day, latest in enumerate(feeds, 16):
+        write_rows(Path(data_dir, "call_feed.parquet"), "call_feed", [latest])
+        clock = datetime(2026, 8, day)
+        with scans_of(spark, "call_log") as scans:
+            loading.incremental_rescore(spark, data_dir, refresh_at=clock, output_dir=output)
+        assert len(scans) == 1
+    table = read_stored(spark, output)
+    final = tables(call_log=[stays, {**moves, "phone": "third"}])
+    expected = contact_scores(spark, final, replace(DEFAULTS, as_of=clock))
+    assert_same_rows(table.drop("previous_class"), expected)
+    assert spark.read.parquet(*_files(spark, output)).count() == 2
+
+
+def test_a_stale_summary_is_made_up_for_from_the_log(spark, tables, output):
+    log = [call("2026-01-10"), call("2026-02-10 08:00"), call("2026-03-01"), call("2026-04-01")]
+    data_dir = tables(call_log=log)
+    from_february = replace(DEFAULTS, since=datetime(2026, 2, 10, 9))
+    loading.contact_scores_from_rollup(spark, data_dir, from_february, rollup_dir=output)
+    grown = [*log[:-1], {**log[-1], "mailing_id": 2}, call("2026-03-01", 1), call("2026-07-30")]
+    for rows in (None, grown):
+        if rows:
+            write_rows(Path(data_dir, "call_log.parquet"), "call_log", rows)
+        found = loading.contact_scores_from_rollup(spark, data_dir, rollup_dir=output)
+        assert_same_rows(found, contact_scores(spark, data_dir))
+    with pytest.raises(ValueError, match="other right-party codes"):
+        loading.contact_scores_from_rollup(spark, tables(aux_config=[]), rollup_dir=output)
+
+
+def test_a_snapshot_of_a_coming_date_is_redone_and_other_weights_are_refused(spark, tables, output):
+    calls = [call("2026-07-05", 1), call("2026-07-20"), call("2026-07-25")]
+    for known, clock in ((calls[:1], datetime(2026, 7, 10)), (calls, datetime(2026, 8, 10))):
+        data_dir, settings = tables(call_log=known), replace(DEFAULTS, as_of=clock)
+        stored = history.score_snapshots(spark, data_dir, settings, output_dir=output)
+    assert values(stored.where("snapshot_date = '2026-08-01'"), "attempts_phone") == [3]
+    other = replace(settings, weights=Weights(Layer(0.5), Layer(0.5)))
+    with pytest.raises(ValueError, match="other settings"):
+        history.score_snapshots(spark, data_dir, other, output_dir=output)
+
+
 def test_a_stopped_backfill_keeps_its_finished_dates(spark, awkward, output):
     with stopped_at_commit(2):
         history.score_snapshots(spark, awkward, dates_per_commit=3, output_dir=output)
