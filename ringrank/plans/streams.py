@@ -1,12 +1,12 @@
 """Jobs that keep a stored table current while calls arrive.
 
-Each takes in what has arrived, in about `batches` batches, and returns the table, which it keeps
-in `<output_dir>/table`. Run again on the same folder, it carries on where it stopped, and refuses
-to if a setting that its table depends on has changed. With `every_seconds` it keeps running and
-looks for new files at that interval.
+Each takes in what has arrived, in about `batches` batches or as many more as it takes to keep each
+under `spark.ringrank.maxBatchBytes`, and returns the table, which it keeps in `<output_dir>/table`.
+Run again on the same folder, it carries on where it stopped, and refuses to if a setting that its
+table depends on has changed. With `every_seconds` it keeps running and looks for new files at that
+interval.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,11 @@ from ringrank.operators.metrics import PAIR
 from ringrank.operators.outcomes import calls_in_scope, classify_calls
 from ringrank.plans.common import read_outcomes
 from ringrank.settings import DEFAULTS, Settings
-from ringrank.sources.outputs import Output
+from ringrank.sources.files import Location
+from ringrank.sources.layout import Layout
+from ringrank.sources.outputs import Ledger
 from ringrank.sources.scratch import output_folder
-from ringrank.sources.tables import read_table
+from ringrank.sources.tables import read_table, small_table, table_path
 from ringrank.streaming import counters, followups, pressure, sessions
 from ringrank.streaming.arrivals import read_stream
 from ringrank.streaming.live import require_same_basis
@@ -28,14 +30,23 @@ BATCHES = 3
 
 
 class _Arrivals:
-    """The input streams of a job and its folder. `basis` must not change from run to run."""
+    """The input streams of a job and its folder."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, *basis
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        batches: int,
+        every_seconds: float | None,
     ) -> None:
-        self._spark, self._data_dir, self._batches = spark, data_dir, batches
+        self._spark, self._data_dir = spark, data_dir
+        # What is there at the start says nothing about the batches of a job that keeps running.
+        self._batches = batches if every_seconds is None else None
         self.folder = output_folder(spark, output_dir)
-        require_same_basis(spark, self.folder, basis)
+
+    def require_same(self, *basis) -> None:
+        require_same_basis(self._spark, self.folder, basis)
 
     def table(self, name: str) -> DataFrame:
         return read_stream(self._spark, self._data_dir, name, self.folder, self._batches)
@@ -48,11 +59,6 @@ class _Arrivals:
         return classify_calls(self.table("call_log"), aux_config, settings)
 
 
-def _without_clock(settings: Settings) -> Settings:
-    """The settings as a basis for jobs whose table doesn't depend on `as_of`."""
-    return replace(settings, as_of=settings.since)
-
-
 def stream_call_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -62,7 +68,7 @@ def stream_call_ingest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track each changed call's latest state, though the feed repeats and reorders changes."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
     return counters.call_states(arrivals.table("call_feed"), arrivals.folder).run(every_seconds)
 
 
@@ -76,7 +82,8 @@ def stream_phone_metrics(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track the phone metrics of every pair, with the clock held at `as_of`."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, settings)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings)
     live = counters.pair_metrics(arrivals.outcomes(settings), settings, arrivals.folder)
     return live.run(every_seconds)
 
@@ -91,7 +98,8 @@ def stream_best_phone(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track which number the dialer should try first for each client, as scored at `as_of`."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, settings)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings)
     register = read_table(spark, data_dir, "client_register")
     live = counters.best_phones(arrivals.outcomes(settings), register, settings, arrivals.folder)
     return live.run(every_seconds)
@@ -107,7 +115,8 @@ def stream_hourly_funnel(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track calls, answers and right-party contacts per campaign and hour, for the floor."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock())
     return counters.hourly_funnel(arrivals.outcomes(settings), arrivals.folder).run(every_seconds)
 
 
@@ -122,17 +131,22 @@ def stream_hit_rate(
 ) -> DataFrame:
     """Track each class's daily hit rate in the run's month, and flag days that miss the target.
 
-    The classes are those at the start of the month; the first run stores them.
+    The classes are those at the start of the month; the first run stores them. While the log has no
+    file there are none to store, and the job ends at once without rows.
     """
     month = settings.month
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), month)
-    opening = Output(spark, f"{arrivals.folder}/opening_classes")
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock(), month)
+    by_client = Layout.by(spark, "client_id")
+    opening = Ledger(spark, f"{arrivals.folder}/opening_classes", layout=by_client)
     if not opening.exists():
+        if Location(spark, table_path(data_dir, "call_log")).is_empty():
+            return small_table(spark, [], counters.HIT_RATE_COLUMNS)
         outcomes = read_outcomes(spark, data_dir, settings)
         pairs = snapshots.snapshot_pairs(outcomes, settings, [month.start.date()])
-        opening.publish(scoring.score_pairs(pairs, settings).select(*PAIR, "score_class"))
+        opening.append(scoring.score_pairs(pairs, settings).select(*PAIR, "score_class"))
     calls = arrivals.outcomes(settings)
-    live = counters.daily_hit_rates(calls, opening.read(), month, arrivals.folder)
+    live = counters.daily_hit_rates(calls, opening, month, arrivals.folder)
     return live.run(every_seconds)
 
 
@@ -150,7 +164,8 @@ def stream_rolling_pressure(
     Returns the dates up to the day after the run. The stored table reaches as far ahead as the
     calls so far keep a client saturated.
     """
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock())
     live = pressure.saturated_clients(arrivals.calls(settings), settings, arrivals.folder)
     return live.run(every_seconds).where(F.col("run_date") <= settings.run_date + timedelta(days=1))
 
@@ -165,7 +180,8 @@ def stream_saturation_alerts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track the calls that tipped a number into full fatigue; late calls may move an alert."""
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings))
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock())
     live = pressure.saturation_alerts(arrivals.calls(settings), settings, arrivals.folder)
     return live.run(every_seconds)
 
@@ -182,7 +198,8 @@ def stream_dial_sessions(
 ) -> DataFrame:
     """Track each client's bursts of calls; a pause of over `gap_minutes` ends a burst."""
     gap = timedelta(minutes=gap_minutes)
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), gap)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock(), gap)
     return sessions.dial_sessions(arrivals.calls(settings), gap, arrivals.folder).run(every_seconds)
 
 
@@ -198,7 +215,8 @@ def stream_message_followup(
 ) -> DataFrame:
     """Track the calls and answers that follow each message, to see if messages pave the way."""
     within = timedelta(hours=within_hours)
-    arrivals = _Arrivals(spark, data_dir, output_dir, batches, _without_clock(settings), within)
+    arrivals = _Arrivals(spark, data_dir, output_dir, batches, every_seconds)
+    arrivals.require_same(settings.without_clock(), within)
     messages, calls = arrivals.table("message_log"), arrivals.calls(settings)
     live = followups.message_followups(messages, calls, settings, within, arrivals.folder)
     return live.run(every_seconds)

@@ -6,36 +6,61 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ringrank.sources.files import Location
-from ringrank.sources.outputs import Output
+from ringrank.sources.files import Location, files_stamp
+from ringrank.sources.outputs import Handover
 from ringrank.sources.schemas import SCHEMAS
-from ringrank.sources.tables import read_table, table_path
+from ringrank.sources.scratch import materialize
+from ringrank.sources.tables import conform, file_schema, read_source, table_path
+
+BATCH_BYTES_SETTING = "spark.ringrank.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int
+    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int | None = None
 ) -> DataFrame:
-    """A table as a stream that takes what is there now in about `batches` batches.
+    """A table as a stream, whose batches hold a single file or at most `BATCH_BYTES_SETTING` bytes.
 
-    A table that is a folder is watched in place, and files added later flow in as they come. A
-    single file can't grow; it is cut once into deliveries under `folder`, in its own row order.
+    With `batches`, what is there now is taken in at least about that many. A table that is a folder
+    is watched in place, even if it is empty. The rows of a single file are copied under `folder`,
+    and each later start adds the rows that the file has gained.
     """
-    if batches < 1:
+    if batches is not None and batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if Location(spark, path).is_file():
-        deliveries = Output(spark, f"{folder}/deliveries/{table}")
-        if not deliveries.exists():
-            deliveries.publish(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-        rows, path = deliveries.read(), deliveries.folder()
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", math.ceil(len(rows.inputFiles()) / batches))
-        .option("recursiveFileLookup", True)
-        # Spark would otherwise pass over files stamped more than a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(path)
-    )
+    path, schema = table_path(data_dir, table), SCHEMAS[table]
+    source = Location(spark, path)
+    most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    # Spark would otherwise pass over files stamped more than a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if source.is_file():
+        deliveries = f"{folder}/deliveries/{table}"
+        files = max(batches or 1, math.ceil(source.size() / most_bytes))
+        _deliver_new_rows(spark, path, table, deliveries, files)
+        return reader.schema(schema).option("maxFilesPerTrigger", 1).parquet(deliveries)
+    if Location(spark, f"{path}/_commits").exists():
+        raise ValueError(f"{path} holds replaced files too; a stream needs plain files")
+    if not source.is_empty():
+        schema = file_schema(spark, path, table)
+        most_bytes = min(most_bytes, math.ceil(source.size() / batches)) if batches else most_bytes
+    rows = reader.schema(schema).option("maxBytesPerTrigger", most_bytes).parquet(path)
+    return conform(rows, table)
+
+
+def _deliver_new_rows(spark: SparkSession, path: str, table: str, folder: str, files: int) -> None:
+    """Add a numbered delivery of so many files if the file at `path` has changed since the last."""
+    count = sum(map(str.isdigit, Location(spark, folder).names()))
+    stamp = files_stamp(spark, path)
+    if Handover(spark, f"{folder}/{count}").note("stamp") == stamp:
+        return
+    rows = read_source(spark, path, table)
+    if count:
+        delivered = spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"rows taken from {path} were changed since; use a new output folder")
+        rows = materialize(rows.exceptAll(delivered))
+    size = math.ceil(rows.count() / files)
+    delivery = Handover(spark, f"{folder}/{count + 1}")
+    delivery.publish(rows, notes={"stamp": stamp}, maxRecordsPerFile=size)
 
 
 def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

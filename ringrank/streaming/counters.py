@@ -11,11 +11,15 @@ from ringrank.operators.kpis import KPI_TARGETS
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import FUNNEL_COUNTS, of_clients
 from ringrank.settings import CLASSES, UNSCORED, Period, Settings
+from ringrank.sources.layout import Layout
 from ringrank.sources.outputs import KeyedTable, Ledger
 from ringrank.streaming.arrivals import without_repeats
-from ringrank.streaming.history import touched_by
+from ringrank.streaming.history import Clients
 from ringrank.streaming.live import LiveTable, Revision
 
+HIT_RATE_COLUMNS = """call_date date, score_class string, calls bigint, answered bigint, rpc bigint,
+    hit_rate double, off_target boolean"""
+
 
 def call_states(feed: DataFrame, folder: str) -> LiveTable:
     """Each changed call as its highest change leaves it, and how many changes it has had."""
@@ -64,12 +68,13 @@ def best_phones(
     def per_pair(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*PAIR).agg(*metrics.merged_totals())
 
-    history = Ledger(outcomes.sparkSession, f"{folder}/history", per_pair)
+    spark = outcomes.sparkSession
+    history = Ledger(spark, f"{folder}/history", per_pair, Layout.by(spark, "client_id"))
 
     def revise(calls: DataFrame, batch: int, table: KeyedTable) -> Revision:
         history.append(calls.groupBy(*PAIR).agg(*named(**metrics.TOTALS)), batch)
-        touched = touched_by(calls, "client_id")
-        totals, codes = per_pair(touched(history.read())), touched(register)
+        clients = Clients(calls)
+        totals, codes = per_pair(clients.stored_in(history)), clients.among(register)
         best = scoring.best_pairs(metrics.with_phone_rates(totals, settings), settings)
         columns = ["client_id", "client_code", "phone", "phones_client", "attempts_client"]
         return Revision(scoring.with_client_code(best, codes).select(*columns, *scoring.SCORES))
@@ -78,7 +83,7 @@ def best_phones(
 
 
 def daily_hit_rates(
-    outcomes: DataFrame, snapshot: DataFrame, period: Period, folder: str
+    outcomes: DataFrame, snapshot: Ledger, period: Period, folder: str
 ) -> LiveTable:
     """The hit rate per day of `period` and per class that the pair had in `snapshot`."""
     keys = ["call_date", "score_class"]
@@ -90,7 +95,7 @@ def daily_hit_rates(
     )
 
     def revise(calls: DataFrame, batch: int, table: KeyedTable) -> Revision:
-        classes = snapshot.select(*PAIR, "score_class").transform(touched_by(calls, "client_id"))
+        classes = Clients(calls).stored_in(snapshot)
         # Summed per pair and day first, so that a hot pair enters the join as a few rows.
         days = calls.groupBy(F.to_date("call_ts").alias("call_date"), *PAIR)
         counts = join_null_safe(days.agg(*named(**FUNNEL_COUNTS)), classes, PAIR, "left")

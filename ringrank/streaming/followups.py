@@ -32,7 +32,7 @@ def message_followups(
 
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
         history.append(events, batch)
-        nearby = Spans(events, PAIR).near(history.read(), within, within)
+        nearby = Spans(events, PAIR).events_in(history, within)
         affected = nearby.where("message_id IS NULL OR event_ts <= span_end")
         return Revision(count_followups(affected.select(*events.columns), within))
 

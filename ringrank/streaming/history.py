@@ -1,6 +1,7 @@
 """Earlier events, kept so that a late one can be put in its true place.
 
-A batch revises only what it touches. Stored rows are narrowed down to that before any shuffle.
+A batch revises only what it touches. History is stored by client bucket and period, so only the
+touched parts are read, and their rows are narrowed down to the touched keys before any shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,31 +12,67 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import interval, moment
 from ringrank.functions.columns import named
-from ringrank.functions.joins import MAX_BROADCAST_KEYS, join_null_safe
+from ringrank.functions.joins import join_null_safe
+from ringrank.operators.lookups import fits_broadcast, join_spread
+from ringrank.sources.layout import Layout, PartFilter
 from ringrank.sources.outputs import Ledger
 from ringrank.sources.scratch import materialize
 
 NO_MARGIN = timedelta(0)
 
+# Up to so many clients are named to the scan, which can then skip the blocks of all others.
+_LISTED_CLIENTS = 200
 
-def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops the rows whose `key` isn't in the batch, if that takes no shuffle.
 
-    For a batch with too many keys to broadcast, it keeps all rows.
-    """
-    keys = materialize(batch.select(key).distinct())
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), key, "semi")
+class _Touched:
+    """A table with one row per key of a batch, measured once for all the joins that follow."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = materialize(rows), keys
+        self._is_small = fits_broadcast(self._rows)
 
-class Spans:
+    def _join(self, rows: DataFrame) -> DataFrame:
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self._rows), self._keys)
+        return join_spread(rows, self._rows, self._keys)
+
+
+class Clients(_Touched):
+    """The clients that a batch of calls touches."""
+
+    def __init__(self, calls: DataFrame) -> None:
+        super().__init__(calls.select("client_id").distinct(), ["client_id"])
+        self._first = [client for (client,) in self._rows.take(_LISTED_CLIENTS + 1)]
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows of these clients."""
+        if len(self._first) <= _LISTED_CLIENTS:
+            return rows.where(F.col("client_id").isin(self._first))
+        return self._join(rows)
+
+    def stored_in(self, table: Ledger) -> DataFrame:
+        """The rows of these clients in a table that is laid out by client."""
+        return self.among(table.read(table.layout.covering(self._rows)))
+
+
+class Spans(_Touched):
     """For each key among `events`, the time from `span_start` to `span_end` that they cover."""
 
     def __init__(self, events: DataFrame, keys: Sequence[str]) -> None:
         bounds = named(span_start="min(event_ts)", span_end="max(event_ts)")
-        self._keys, self._rows = keys, materialize(events.groupBy(*keys).agg(*bounds))
-        self._size, self._earliest = self._rows.agg(F.count("*"), F.min("span_start")).first()
+        super().__init__(events.groupBy(*keys).agg(*bounds), keys)
+        self._earliest = self._rows.agg(F.min("span_start")).first()[0]
+
+    def parts(
+        self, table: Ledger, before: timedelta = NO_MARGIN, after: timedelta | None = NO_MARGIN
+    ) -> PartFilter:
+        """The parts of a table that the widened spans reach. With `after` None they never end."""
+        end = None if after is None else F.col("span_end") + interval(after)
+        return table.layout.covering(self._rows, F.col("span_start") - interval(before), end)
+
+    def events_in(self, history: Ledger, margin: timedelta = NO_MARGIN) -> DataFrame:
+        """The stored events within `margin` of their key's span, each with that span."""
+        return self.near(history.read(self.parts(history, margin, margin)), margin, margin)
 
     def near(
         self,
@@ -51,10 +88,8 @@ class Spans:
         start, end = map(F.col, times)
         if self._earliest:
             rows = rows.where(end >= moment(self._earliest - before))
-        # Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
-        spans = F.broadcast(self._rows) if self._size <= MAX_BROADCAST_KEYS else self._rows
         return (
-            join_null_safe(rows, spans, self._keys)
+            self._join(rows)
             .where(end >= F.col("span_start") - interval(before))
             .where(start <= F.col("span_end") + interval(after))
         )
@@ -63,7 +98,5 @@ class Spans:
 def event_history(
     spark: SparkSession, folder: str, condense: Callable[[DataFrame], DataFrame]
 ) -> Ledger:
-    """A job's stored events. Files are sorted by time, so that a scan can skip what is too old."""
-    return Ledger(
-        spark, f"{folder}/history", lambda rows: condense(rows).sortWithinPartitions("event_ts")
-    )
+    """A job's stored events."""
+    return Ledger(spark, f"{folder}/history", condense, Layout.by(spark, "client_id", "event_ts"))

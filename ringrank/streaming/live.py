@@ -11,8 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringrank.sources.layout import Layout
 from ringrank.sources.outputs import CommitLog, KeyedTable
 
+# Spark numbers batches from 0, and makes none while no file has arrived.
+_BEFORE_ANY_BATCH = -1
+
 
 def require_same_basis(spark: SparkSession, folder: str, basis: object) -> None:
     """Refuse to resume a job on other terms than it began with; its totals would mix the two."""
@@ -34,7 +38,8 @@ class LiveTable:
     """Merges every batch of `stream` into a table with the given keys.
 
     `revise` turns a batch, its number and the table into a Revision. By default the stream's rows
-    are the table's, as with an aggregation in update mode.
+    are the table's, as with an aggregation in update mode. A table that `revise` looks things up
+    in needs a `layout`.
     """
 
     def __init__(
@@ -43,8 +48,10 @@ class LiveTable:
         folder: str,
         keys: Sequence[str],
         revise: Callable[[DataFrame, int, KeyedTable], Revision] = lambda rows, *_: Revision(rows),
+        layout: Layout | None = None,
     ) -> None:
         self._stream, self._folder, self._keys, self._revise = stream, folder, keys, revise
+        self._layout = layout
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of `DataStreamWriter.trigger`."""
@@ -71,11 +78,15 @@ class LiveTable:
             self.start(availableNow=True).awaitTermination()
         else:
             self.start(processingTime=f"{every_seconds} seconds").awaitTermination()
-        return self.read()
+        if not (table := self._open()).exists():
+            nothing = table.spark.createDataFrame([], self._stream.schema)
+            table.merge(*self._revise(nothing, _BEFORE_ANY_BATCH, table), batch=_BEFORE_ANY_BATCH)
+        return table.read()
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self._open().read()
 
     def _open(self) -> KeyedTable:
-        return KeyedTable(self._stream.sparkSession, f"{self._folder}/table", self._keys)
+        spark = self._stream.sparkSession
+        return KeyedTable(spark, f"{self._folder}/table", self._keys, self._layout)

@@ -10,6 +10,7 @@ from ringrank.functions.columns import sums
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.settings import Settings
+from ringrank.sources.layout import Layout
 from ringrank.sources.outputs import KeyedTable
 from ringrank.streaming.history import Spans, event_history
 from ringrank.streaming.live import LiveTable, Revision
@@ -38,7 +39,7 @@ def saturated_clients(calls: DataFrame, settings: Settings, folder: str) -> Live
         history.append(events, batch)
         stretches = (
             Spans(events, CLIENT)
-            .near(history.read(), settings.window, settings.window)
+            .events_in(history, settings.window)
             .selectExpr(*CLIENT, "span_start", "span_end", steps)
             .select(
                 *CLIENT,
@@ -89,7 +90,7 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
         history.append(events, batch)
         spans = Spans(events, PAIR)
         alerts = (
-            spans.near(history.read(), settings.window, settings.window)
+            spans.events_in(history, settings.window)
             .withColumnRenamed("event_ts", "call_ts")
             .withColumns(
                 {
@@ -103,8 +104,11 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
             .where("call_ts >= span_start")
             .select("call_id", *PAIR, "call_ts", "oldest_call_ts", "answered")
         )
+        if not table.exists():
+            return Revision(alerts)
         in_doubt = partial(spans.near, after=settings.window, times=("call_ts", "call_ts"))
-        return Revision(alerts, table.read(in_doubt) if table.exists() else None)
+        return Revision(alerts, table.read(spans.parts(table, after=settings.window), in_doubt))
 
     events = of_clients(calls).selectExpr(*PAIR, "call_ts AS event_ts", "call_id", "is_answered")
-    return LiveTable(events, folder, ["call_id"], revise)
+    layout = Layout.by(calls.sparkSession, "client_id", "call_ts")
+    return LiveTable(events, folder, ["call_id"], revise, layout)

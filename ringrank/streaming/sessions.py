@@ -10,6 +10,7 @@ from ringrank.functions.columns import named, sums
 from ringrank.operators.groups import Groups
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
+from ringrank.sources.layout import Layout
 from ringrank.sources.outputs import KeyedTable
 from ringrank.sources.scratch import materialize
 from ringrank.streaming.history import Spans, event_history
@@ -35,16 +36,18 @@ def dial_sessions(calls: DataFrame, gap: timedelta, folder: str) -> LiveTable:
         history.append(events, batch)
         spans, reopened = Spans(events, CLIENT), None
         if table.exists():
-            reopened = materialize(table.read(lambda rows: spans.near(rows, gap, gap, ends)))
+            parts = spans.parts(table, gap, after=None)
+            reopened = materialize(table.read(parts, lambda rows: spans.near(rows, gap, gap, ends)))
             edges = reopened.select(*CLIENT, F.explode(F.array(*ends)))
             spans = Spans(events.select(*CLIENT, "event_ts").union(edges), CLIENT)
-        affected = spans.near(history.read()).select(*events.columns)
+        affected = spans.events_in(history).select(*events.columns)
         return Revision(sessionize(affected, gap), reopened)
 
     events = of_clients(calls).selectExpr(
         *PAIR, "call_ts AS event_ts", "1L AS calls", "CAST(is_answered AS BIGINT) AS answered"
     )
-    return LiveTable(events, folder, SESSION, revise)
+    layout = Layout.by(calls.sparkSession, "client_id", "session_end")
+    return LiveTable(events, folder, SESSION, revise, layout)
 
 
 def sessionize(events: DataFrame, gap: timedelta) -> DataFrame:

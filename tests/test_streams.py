@@ -10,7 +10,7 @@ from ringrank import DEFAULTS
 from ringrank.plans import streams, streams_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.sources.outputs import KeyedTable, Ledger
-from ringrank.streaming.arrivals import read_stream
+from ringrank.streaming.arrivals import BATCH_BYTES_SETTING, read_stream
 from ringrank.streaming.counters import call_states
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -19,6 +19,7 @@ from tests.support import (
     call,
     change,
     run_sql,
+    spark_settings,
     stopped_at_commit,
     values,
     write_rows,
@@ -91,8 +92,10 @@ def test_the_clock_may_move_on_only_for_tables_that_do_not_depend_on_it(spark, t
 
 
 @pytest.mark.parametrize("name", ["stream_best_phone", "stream_saturation_alerts"])
-def test_batches_too_large_to_broadcast_give_the_same_table(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr("ringrank.streaming.history.MAX_BROADCAST_KEYS", 1)
+def test_batches_too_large_to_broadcast_give_the_same_table(
+    spark, awkward, no_broadcasts, monkeypatch, name
+):
+    monkeypatch.setattr("ringrank.streaming.history._LISTED_CLIENTS", 1)
     assert_same_rows(JOBS[name](spark, awkward), _expected(awkward, name))
 
 
@@ -147,3 +150,56 @@ def test_a_message_may_arrive_long_after_its_follow_ups(spark, tables, output):
     _deliver(data_dir, "message_log", [message, message])
     table = streams.stream_message_followup(spark, data_dir, output_dir=output)
     assert values(table, "phone", "calls", "first_answer_ts") == [(PHONE, 1, deadline)]
+
+
+def test_a_single_file_may_grow_but_not_lose_rows(spark, tables, output):
+    calls, data_dir = [call(), call(), call()], tables()
+    for rows in (calls[:1], calls, calls):
+        write_rows(Path(data_dir, "call_log.parquet"), "call_log", rows)
+        funnel = streams.stream_hourly_funnel(spark, data_dir, batches=1, output_dir=output)
+        assert values(funnel, "calls") == [len(rows)]
+    write_rows(Path(data_dir, "call_log.parquet"), "call_log", calls[1:])
+    with pytest.raises(ValueError, match="were changed since"):
+        streams.stream_hourly_funnel(spark, data_dir, output_dir=output)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_funnel", "stream_hit_rate", "stream_dial_sessions"]
+)
+def test_a_stream_may_start_on_an_empty_folder(spark, tables, output, name):
+    data_dir = tables(call_log=None)
+    Path(data_dir, "call_log.parquet").mkdir()
+    assert JOBS[name](spark, data_dir, output_dir=output).count() == 0
+    _deliver(data_dir, "call_log", [call()])
+    assert values(JOBS[name](spark, data_dir, output_dir=output), "calls") == [1]
+
+
+def test_batches_are_bounded_in_bytes(spark, tables, output):
+    data_dir = tables(call_log=None)
+    for _ in range(4):
+        _deliver(data_dir, "call_log", [call()])
+    size = Path(data_dir, "call_log.parquet", "1.parquet").stat().st_size
+    with spark_settings(spark, {BATCH_BYTES_SETTING: str(size * 5 // 2)}):
+        funnel = streams.stream_hourly_funnel(spark, data_dir, batches=1, output_dir=output)
+    assert values(funnel, "calls") == [4]
+    assert KeyedTable(spark, f"{output}/table").note("batch") == 1
+
+
+@pytest.mark.parametrize("name", ["stream_dial_sessions", "stream_best_phone"])
+def test_one_late_call_reads_only_its_own_part_of_the_history(
+    spark, tables, output, monkeypatch, name
+):
+    data_dir, read, files = tables(call_log=None), Ledger.read, []
+    earlier = [call(f"2026-0{month}-15", client_id=n) for month in range(1, 8) for n in range(40)]
+    _deliver(data_dir, "call_log", earlier)
+    JOBS[name](spark, data_dir, output_dir=output)
+
+    def read_and_note(ledger, parts=None):
+        files.extend(read(ledger, parts).inputFiles())
+        return read(ledger, parts)
+
+    monkeypatch.setattr(Ledger, "read", read_and_note)
+    _deliver(data_dir, "call_log", [call("2026-01-15 00:10")])
+    assert_same_rows(JOBS[name](spark, data_dir, output_dir=output), _expected(data_dir, name))
+    assert len({Path(file).parent.name for file in files}) == 1
+    assert len({part.name for part in Path(output, "history").glob("*/part=*")}) >= 4
