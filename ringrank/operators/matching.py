@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.phones import is_dialable
+from ringrank.operators.components import connected_components
 from ringrank.operators.groups import numbered
+from ringrank.operators.lookups import join_spread
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.scoring import queue_order
 from ringrank.sources.scratch import materialize
 
 COLUMNS = (*PAIR, "phone_rank", "score_final", "score_class")
 
-# The most contested candidates that one task settles one by one.
+# The most candidates of one contested group that a task settles one by one.
 SCAN_ROWS = 200_000
 
 # A parallel pass that leaves more than this share of the candidates open has stalled.
@@ -27,8 +29,9 @@ def assign_numbers(ranked: DataFrame) -> DataFrame:
     A candidate that is ahead of all rivals for both its client and its number is certain to be
     chosen. Each pass takes all of these at once and drops their rivals (Blelloch, Fineman and Shun
     2012), which settles most of what is open. Only chains in which each choice waits for the one
-    before resist that. For them, a task walks the head of the open queue, which depends on nothing
-    behind it.
+    before resist that. For them, the open candidates are split into groups that share neither
+    client nor number, and all groups are walked side by side. Of a very large group only the head
+    is walked, which depends on nothing behind it, and the passes then go on.
     """
     candidates = materialize(ranked.where(is_dialable("phone")).select(*COLUMNS))
     remaining, choose = candidates.count(), _unrivaled
@@ -41,7 +44,7 @@ def assign_numbers(ranked: DataFrame) -> DataFrame:
         candidates = materialize(candidates.select(*COLUMNS))
         before, remaining = remaining, candidates.count()
         walk = choose is _unrivaled and (remaining <= SCAN_ROWS or remaining > _STALLED * before)
-        choose = _walk_head if walk else _unrivaled
+        choose = _walk_groups if walk else _unrivaled
     return chosen
 
 
@@ -53,18 +56,28 @@ def _unrivaled(candidates: DataFrame) -> DataFrame:
     return for_client.join(for_phone, list(PAIR), "semi").select(*COLUMNS)
 
 
-def _walk_head(candidates: DataFrame) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        served, taken = set(), set()
-        for batch in batches:
-            free = []
-            for client, phone in zip(batch["client_id"].to_pylist(), batch["phone"].to_pylist()):
-                free.append(client not in served and phone not in taken)
-                if free[-1]:
-                    served.add(client)
-                    taken.add(phone)
-            yield batch.filter(pa.array(free, pa.bool_()))
+def _walk_groups(candidates: DataFrame) -> DataFrame:
+    nodes = candidates.withColumn("node", F.xxhash64("client_id"))
+    components = connected_components(nodes.select("node", F.xxhash64("phone")))
+    grouped = join_spread(nodes, components, ["node"])
+    placed = numbered(grouped, queue_order(), "position", per=["component"])
+    in_order = (
+        placed.where(F.col("position") <= SCAN_ROWS)
+        .repartition("component")
+        .sortWithinPartitions("component", "position")
+        .select("component", *COLUMNS)
+    )
+    return in_order.mapInArrow(_walk, in_order.schema).drop("component")
+
 
-    head = numbered(candidates, queue_order(), "position").where(F.col("position") <= SCAN_ROWS)
-    in_order = head.repartition(1).sortWithinPartitions("position").select(*COLUMNS)
-    return in_order.mapInArrow(walk, in_order.schema)
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, used = None, set()
+    for batch in batches:
+        free = []
+        for component, *ends in zip(*(batch[name].to_pylist() for name in ("component", *PAIR))):
+            if component != current:
+                current, used = component, set()
+            free.append(used.isdisjoint(ends))
+            if free[-1]:
+                used.update(ends)
+        yield batch.filter(pa.array(free, pa.bool_()))

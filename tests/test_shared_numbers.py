@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -92,12 +93,19 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark, cro
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         found = components.connected_components(small_table(spark, links, "a bigint, b bigint"))
         component = dict(values(found, "node", "component"))
-    expected = _smallest_linked(links)
-    assert component.keys() == expected.keys()
-    assert all(expected[name] == expected[node] for node, name in component.items())
-    assert len(set(component.values())) == len(set(expected.values()))
+    assert component == _smallest_linked(links)
 
 
 def test_a_chain_of_dependent_choices_is_settled_in_portions(spark, tables, monkeypatch):
     monkeypatch.setattr(matching, "SCAN_ROWS", 150)
     _assert_matching(spark, tables(call_log=_chain(200)))
+
+
+@pytest.mark.parametrize("chains", [1, 8])
+def test_independent_chains_are_settled_in_the_same_walk(spark, tables, monkeypatch, chains):
+    walk = Mock(wraps=matching._walk_groups)
+    monkeypatch.setattr(matching, "SCAN_ROWS", 100)
+    monkeypatch.setattr(matching, "_walk_groups", walk)
+    calls = [row for row in _chain(50 * chains) if row["client_id"] % 50]
+    _assert_matching(spark, tables(call_log=calls))
+    assert walk.call_count == 1
