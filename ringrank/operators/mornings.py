@@ -37,6 +37,7 @@ def morning_scores(outcomes: DataFrame, settings: Settings) -> DataFrame:
         return calls
 
     def by_day(calls: DataFrame) -> DataFrame:
+        calls = materialize(calls)
         pair_days = materialize(calls.groupBy(*PAIR, "day").agg(*sums(*_COUNTS)))
         client_days = pair_days.groupBy(*CLIENT, "day").agg(*sums(*_COUNTS))
         for (layer, keys), days in zip(_LAYER_KEYS.items(), (client_days, pair_days)):

@@ -7,6 +7,7 @@ from ringrank.functions import bands
 from ringrank.functions.clock import moment
 from ringrank.functions.columns import named
 from ringrank.functions.joins import join_null_safe
+from ringrank.operators.lookups import lookup
 from ringrank.operators.metrics import PAIR, client_totals, pair_totals, roll_up_clients
 from ringrank.operators.outcomes import of_clients
 from ringrank.operators.scoring import by_client, phone_layer, score_pairs, with_client_scores
@@ -124,7 +125,7 @@ def unproductive_numbers(outcomes: DataFrame, settings: Settings) -> DataFrame:
     # Only the few candidates that were ever answered need a second look at their calls.
     last_answers = candidates.where("last_answer_ts IS NOT NULL").select(*PAIR, "last_answer_ts")
     later_calls = (
-        join_null_safe(of_clients(outcomes), last_answers, PAIR)
+        lookup(of_clients(outcomes), last_answers, PAIR, spread_by=["call_id"])
         .where("call_ts > last_answer_ts")
         .groupBy(*PAIR)
         .agg(*named(later_calls="count(1)"))

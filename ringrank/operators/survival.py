@@ -7,6 +7,7 @@ from ringrank.functions.columns import named
 from ringrank.operators.groups import Groups, shuffle_partitions
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.outcomes import of_clients
+from ringrank.sources.scratch import materialize
 
 # The most attempt numbers that one row is expanded into.
 RUN_LENGTH = 100_000
@@ -50,6 +51,7 @@ def _exits(outcomes: DataFrame) -> DataFrame:
     contact = F.expr("if(is_rpc, struct(call_ts, call_id), NULL)")
     return (
         Groups.of(calls, PAIR)
+        .branch(ordinary=lambda rows: rows, crowded=materialize)
         .with_totals(first_contact=(F.min, contact))
         .map(
             lambda rows: rows.groupBy(*PAIR).agg(

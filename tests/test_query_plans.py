@@ -11,9 +11,10 @@ from ringrank.operators import scoring, survival
 from ringrank.operators.groups import CROWDED_ROWS_SETTING
 from ringrank.operators.mornings import morning_scores
 from ringrank.plans import activity, activity_sql, loading, queues
+from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes, read_pairs
 from ringrank.plans.scoring import call_outcomes, phone_metrics
-from tests.support import assert_same_rows, call, run_sql, spark_settings
+from tests.support import assert_same_rows, call, run_sql, scans_of, spark_settings
 
 
 @pytest.fixture
@@ -83,6 +84,16 @@ def test_the_join_back_to_a_hot_pairs_calls_can_be_split(spark, tables, crowded,
         assert "skew=true" in plan(mornings)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("contact_scores", 1), ("rest_forecast", 1), ("call_day_scores", 3), ("contact_survival", 3)],
+)
+def test_scans_of_the_log_when_keys_are_crowded(spark, awkward, crowded, name, expected):
+    with scans_of(spark, "call_log") as scans:
+        JOBS[name](spark, awkward).collect()
+    assert len(scans) == expected
+
+
 def test_a_long_run_of_attempts_is_filled_in_by_pieces(spark, tables, monkeypatch):
     monkeypatch.setattr(survival, "RUN_LENGTH", 7)
     data_dir = tables(call_log=[call(client_id=int(n < 100)) for n in range(114)])
