@@ -4,14 +4,14 @@ from uuid import uuid4
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named
 from ringrank.models.fitting import train_and_test
+from ringrank.models.saved import load_record, save_record
 from ringrank.operators.backtest import discrimination
 from ringrank.settings import Settings
-from ringrank.sources.outputs import CommitLog
 from ringrank.sources.scratch import materialize
 
 # Rates are shrunk toward a low prior, which spares the trees learning how little one call means.
@@ -35,16 +35,20 @@ FEATURES = {
 _MARGIN = 1e-6
 
 
+def features() -> Column:
+    """The vector `features`, for rows with a `call_ts` and the scores of that day's morning."""
+    return array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features")
+
+
 def tree_examples(mornings: DataFrame, settings: Settings) -> DataFrame:
     """Training and test calls with `features` and the label `answered`."""
-    vector = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     return materialize(
         train_and_test(mornings, settings).select(
             "call_id",
             F.col("is_answered").cast("int").alias("answered"),
             "score_final",
             "is_test",
-            vector.alias("features"),
+            features(),
         )
     )
 
@@ -89,14 +93,18 @@ def compare_with_score(predictions: DataFrame) -> dict[str, dict[str, float | No
 
 
 def save_trees(
-    spark: SparkSession, path: str, model: GBTClassificationModel, report: dict
+    spark: SparkSession, path: str, model: GBTClassificationModel | None, report: dict
 ) -> None:
-    """Make this the model in force at `path`, with its report in the commit record."""
-    folder = f"model={uuid4().hex}"
-    model.save(f"{path}/{folder}")
-    CommitLog(spark, path).commit({"model": folder, "features": list(FEATURES), "report": report})
+    """Make this the model in force at `path`, with its report; see `save_record` for None."""
+    record = {"model": f"model={uuid4().hex}", "features": list(FEATURES), "report": report}
+    if model:
+        model.save(f"{path}/{record['model']}")
+    save_record(spark, path, record if model else {})
 
 
-def load_trees(spark: SparkSession, path: str) -> GBTClassificationModel:
+def load_trees(spark: SparkSession, path: str) -> GBTClassificationModel | None:
     """The model in force at `path`."""
-    return GBTClassificationModel.load(f"{path}/{CommitLog(spark, path).record['model']}")
+    record = load_record(spark, path)
+    if record and record["features"] != list(FEATURES):
+        raise ValueError(f"the trees at {path} were trained on other features; train them again")
+    return GBTClassificationModel.load(f"{path}/{record['model']}") if record else None

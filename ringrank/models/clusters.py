@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions import formula
+from ringrank.models.fitting import ConvergenceError
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.scoring import score_pairs
 from ringrank.settings import Settings
@@ -43,14 +44,16 @@ def cluster(points: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
     cell = F.array(*(F.floor(F.col(name) * GRID) for name in COORDINATES))
     cells, weights = _means(points, cell)
     sites = _best_start(cells, weights, clusters)
-    for passes_left in reversed(range(MAX_PASSES)):
+    for _ in range(MAX_PASSES):
         profile = _nearest(sites)
         centers, sizes = _means(points, profile)
         outlier = _farthest_point(points, centers) if len(centers) < clusters else []
         is_stable = not outlier and len(centers) == len(sites)
-        if is_stable and (not passes_left or _moves(points, sites, centers) <= SETTLED_SHARE):
+        if is_stable and _moves(points, sites, centers) <= SETTLED_SHARE:
             break
         sites = np.vstack([centers, *outlier])
+    else:
+        raise ConvergenceError(f"the clusters did not settle in {MAX_PASSES} passes")
     distance = F.sqrt(F.get(_squared_distances(centers), "profile_id"))
     summary = small_table(
         points.sparkSession,

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.functions.columns import named, sums
+from ringrank.models.fitting import ConvergenceError
+from ringrank.operators.lookups import lookup
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.sources.scratch import materialize
@@ -26,6 +28,9 @@ from ringrank.sources.tables import small_table
 # Up to this many campaigns, the system is summed up in one pass and solved directly.
 MAX_DIRECT_CAMPAIGNS = 500
 
+# The iterative solver gives up after so many steps without progress.
+MAX_IDLE_STEPS = 50
+
 # A pair has one row per campaign, however often it was called.
 _SAME_PAIR = f"OVER (PARTITION BY {', '.join(PAIR)})"
 
@@ -106,10 +111,13 @@ def _solve_iteratively(cells: DataFrame, campaigns: DataFrame) -> DataFrame:
             "*", "0D AS effect", "surplus AS residual", "surplus / diagonal AS direction"
         )
     )
-    error = first_error = state.selectExpr(size).first()[0]
-    while error > 1e-20 * first_error:
+    error = state.selectExpr(size).first()[0]
+    errors = [error]
+    while error > 1e-20 * errors[0]:
+        if len(errors) - errors.index(min(errors)) > MAX_IDLE_STEPS:
+            raise ConvergenceError(f"the residual has not fallen in {MAX_IDLE_STEPS} steps")
         overlap = (
-            cells.join(state.select("campaign_id", "direction"), "campaign_id")
+            lookup(cells, state.select("campaign_id", "direction"), ["campaign_id"])
             .selectExpr("campaign_id", f"pull * sum(calls * direction) {_SAME_PAIR} AS overlap")
             .groupBy("campaign_id")
             .agg(*sums("overlap"))
@@ -124,6 +132,7 @@ def _solve_iteratively(cells: DataFrame, campaigns: DataFrame) -> DataFrame:
             }
         )
         previous, error = error, moved.selectExpr(size).first()[0]
+        errors.append(error)
         direction = F.expr("residual / diagonal") + F.col("direction") * (error / previous)
         state = moved.withColumn("direction", direction).drop("overlap")
     return state

@@ -15,6 +15,10 @@ from ringrank.settings import Settings
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 
+class ConvergenceError(ArithmeticError):
+    """A fit did not reach its tolerance, so there is no result."""
+
+
 def train_and_test(mornings: DataFrame, settings: Settings) -> DataFrame:
     """The calls up to the end of the run's month, with `is_test` for those inside it."""
     time, month = F.col("call_ts"), settings.month
@@ -54,4 +58,4 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int = 100) -> n
         else:
             return point - step
         point, (loss, gradient, hessian) = point - step, trial
-    return point
+    raise ConvergenceError(f"Newton's method did not settle in {max_steps} steps")

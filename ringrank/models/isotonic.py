@@ -1,9 +1,9 @@
 """Score points as answer probabilities, by isotonic regression."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ringrank.functions.columns import named
+from ringrank.functions.columns import named, step
 from ringrank.models.fitting import train_and_test
 from ringrank.settings import Settings
 from ringrank.sources.tables import small_table
@@ -28,6 +28,18 @@ def probability_by_point(mornings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def mapped_probability(mapping: DataFrame) -> Column:
+    """The probability of the highest point not above `score_final`, or else of the lowest point.
+
+    It is null if the `probability_by_point` is empty.
+    """
+    rows = sorted(mapping.select("score_point", "answer_probability").collect(), reverse=True)
+    if not rows:
+        return F.lit(None).cast("double")
+    points, probabilities = zip(*rows)
+    return step("score_final", points, [*probabilities, probabilities[-1]])
+
+
 def _pooled_rates(points: list[Row]) -> list[float]:
     """Pool neighbors for as long as a rate falls below the one before it."""
     pools: list[tuple[int, int, int]] = []

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ringrank.functions import formula
 from ringrank.functions.columns import named, sums
 from ringrank.models.fitting import factor_examples, minimize, normal_equations
+from ringrank.models.saved import load_record, save_record
 from ringrank.settings import FACTORS, Settings
-from ringrank.sources.outputs import CommitLog
 from ringrank.sources.scratch import materialize
 
 
@@ -69,11 +69,17 @@ def _model(point: np.ndarray) -> LogisticModel:
     return LogisticModel(intercept, dict(zip(FACTORS, coefficients)))
 
 
-def save_logistic(spark: SparkSession, path: str, model: LogisticModel) -> None:
-    """Make this the model in force at `path`."""
-    CommitLog(spark, path).commit(asdict(model))
+def answer_probability(model: LogisticModel | None, settings: Settings) -> Column:
+    """The model's probability, or null without a model."""
+    return model.probability(settings) if model else F.lit(None).cast("double")
 
 
-def load_logistic(spark: SparkSession, path: str) -> LogisticModel:
+def save_logistic(spark: SparkSession, path: str, model: LogisticModel | None) -> None:
+    """Make this the model in force at `path`; see `save_record` for None."""
+    save_record(spark, path, asdict(model) if model else {})
+
+
+def load_logistic(spark: SparkSession, path: str) -> LogisticModel | None:
     """The model in force at `path`."""
-    return LogisticModel(**CommitLog(spark, path).record)
+    record = load_record(spark, path)
+    return LogisticModel(**record) if record else None

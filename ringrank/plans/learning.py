@@ -5,11 +5,12 @@ Predictive models learn from the calls before the run's month and are tested on
 
 import logging
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringrank.functions.clock import moment
 from ringrank.models import (
     boosted,
     clusters,
@@ -20,16 +21,23 @@ from ringrank.models import (
     logistic,
     prior,
 )
+from ringrank.models.saved import is_saved
 from ringrank.models.weights import calibrate, load_weights, save_weights
+from ringrank.operators import changes
 from ringrank.operators.metrics import PAIR
 from ringrank.operators.mornings import morning_scores
+from ringrank.operators.outcomes import classify_calls
 from ringrank.operators.scoring import score_pairs
-from ringrank.plans.common import read_calls, read_outcomes, read_pairs, run_output
+from ringrank.operators.snapshots import snapshot_pairs
+from ringrank.plans.common import read_calls, read_log, read_outcomes, read_pairs, run_output
 from ringrank.plans.queues import daily_dialer_feed
-from ringrank.settings import DEFAULTS, Settings, Weights
+from ringrank.settings import DEFAULTS, Settings, Weights, midnight
 from ringrank.sources.outputs import Output
 from ringrank.sources.scratch import materialize, output_folder
-from ringrank.sources.tables import small_table
+from ringrank.sources.tables import read_table, small_table
+
+TREES = 12
+DEPTH = 3
 
 _log = logging.getLogger(__name__)
 
@@ -95,12 +103,10 @@ def answer_model_logistic(
 ) -> DataFrame:
     """Give every pair a real probability of answering, from a model with seven readable numbers.
 
-    The model is saved to `output_dir`; `logistic.load_logistic` reads it back.
+    The model is saved to `output_dir`; `saved_model_scores` applies it on later days.
     """
-    model = logistic.fit_logistic(_read_mornings(spark, data_dir, settings), settings)
-    if model:
-        logistic.save_logistic(spark, output_folder(spark, output_dir), model)
-    chance = model.probability(settings) if model else F.lit(None).cast("double")
+    mornings, folder = _read_mornings(spark, data_dir, settings), output_folder(spark, output_dir)
+    chance = logistic.answer_probability(_train_logistic(mornings, settings, folder), settings)
     scored = score_pairs(read_pairs(spark, data_dir, settings), settings)
     return scored.select(*PAIR, "score_final", chance.alias("answer_probability"))
 
@@ -110,24 +116,17 @@ def answer_model_boosted(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
-    trees: int = 12,
-    depth: int = 3,
+    trees: int = TREES,
+    depth: int = DEPTH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict the month's calls with boosted trees, to see how much the score leaves on the table.
 
-    The model is saved to `output_dir`, where `boosted.load_trees` finds it. Its log loss and AUC
+    The model is saved to `output_dir`, where `saved_model_scores` finds it. Its log loss and AUC
     are logged and saved with it, beside those of the score.
     """
-    examples = boosted.tree_examples(_read_mornings(spark, data_dir, settings), settings)
-    model = boosted.fit_trees(examples, trees, depth)
-    predicted = boosted.predict(model, examples.where("is_test"))
-    month = materialize(predicted.drop("features", "is_test"))
-    if model:
-        report = boosted.compare_with_score(month)
-        _log.info("boosted trees against the score: %s", report)
-        boosted.save_trees(spark, output_folder(spark, output_dir), model, report)
-    return month
+    mornings = _read_mornings(spark, data_dir, settings)
+    return _train_trees(mornings, settings, output_folder(spark, output_dir), trees, depth)
 
 
 def score_to_probability(
@@ -138,8 +137,85 @@ def score_to_probability(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a table that says how often a call is really answered at each score point."""
-    mapping = isotonic.probability_by_point(_read_mornings(spark, data_dir, settings), settings)
-    return Output(spark, output_folder(spark, output_dir)).publish(mapping.coalesce(1))
+    mornings = _read_mornings(spark, data_dir, settings)
+    return _train_mapping(mornings, settings, output_folder(spark, output_dir))
+
+
+def saved_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    day: date | None = None,
+    hour: int = 14,
+    models_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store what the three saved answer models predict for calling each pair on a day, at `hour`.
+
+    `models_dir` holds the output folders `logistic`, `boosted` and `mapping` of the three jobs that
+    train them. With it nothing is trained, and a missing model raises FileNotFoundError. Without it
+    the models are kept in `<output_dir>/models`, where missing ones are trained first, on the log
+    alone. The pairs are scored on the calls before `day` as the change feed leaves them. On the
+    command line `day` is by default the run's date, and in Python ten days later.
+    """
+    day, folder = day or settings.run_date + timedelta(days=10), output_folder(spark, output_dir)
+    if models_dir is None:
+        models_dir = f"{folder}/models"
+        _train_missing(spark, data_dir, settings, models_dir)
+    formula = logistic.load_logistic(spark, f"{models_dir}/logistic")
+    trees = boosted.load_trees(spark, f"{models_dir}/boosted")
+    mapping = Output(spark, f"{models_dir}/mapping").read()
+
+    feed = changes.usable_changes(read_table(spark, data_dir, "call_feed"))
+    calls = changes.changed_log(read_log(spark, data_dir, settings), feed)
+    outcomes = classify_calls(calls, read_table(spark, data_dir, "aux_config"), settings)
+    scored = score_pairs(snapshot_pairs(outcomes, settings, [day]), settings)
+    planned = scored.withColumn("call_ts", moment(midnight(day).replace(hour=hour)))
+    predictions = boosted.predict(trees, planned.select("*", boosted.features())).select(
+        *PAIR,
+        "score_final",
+        logistic.answer_probability(formula, settings).alias("logistic_probability"),
+        isotonic.mapped_probability(mapping).alias("mapped_probability"),
+        F.col("answer_probability").alias("boosted_probability"),
+    )
+    on_the_day = replace(settings, as_of=midnight(day))
+    return run_output(spark, f"{folder}/predictions", on_the_day).publish(predictions)
+
+
+def _train_missing(spark: SparkSession, data_dir: str, settings: Settings, folder: str) -> None:
+    trainers = {"logistic": _train_logistic, "boosted": _train_trees, "mapping": _train_mapping}
+    if missing := [name for name in trainers if not is_saved(spark, f"{folder}/{name}")]:
+        mornings = materialize(_read_mornings(spark, data_dir, settings))
+        for name in missing:
+            trainers[name](mornings, settings, f"{folder}/{name}")
+
+
+def _train_logistic(
+    mornings: DataFrame, settings: Settings, path: str
+) -> logistic.LogisticModel | None:
+    model = logistic.fit_logistic(mornings, settings)
+    logistic.save_logistic(mornings.sparkSession, path, model)
+    return model
+
+
+def _train_trees(
+    mornings: DataFrame, settings: Settings, path: str, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
+    """Returns the predictions for the run's month, on which the saved report rests."""
+    examples = boosted.tree_examples(mornings, settings)
+    model = boosted.fit_trees(examples, trees, depth)
+    predicted = boosted.predict(model, examples.where("is_test"))
+    month = materialize(predicted.drop("features", "is_test"))
+    report = boosted.compare_with_score(month) if model else {}
+    _log.info("boosted trees against the score: %s", report)
+    boosted.save_trees(mornings.sparkSession, path, model, report)
+    return month
+
+
+def _train_mapping(mornings: DataFrame, settings: Settings, path: str) -> DataFrame:
+    mapping = isotonic.probability_by_point(mornings, settings)
+    return Output(mornings.sparkSession, path).publish(mapping.coalesce(1))
 
 
 def answer_prior_fit(
