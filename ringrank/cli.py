@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -20,6 +20,7 @@ from ringrank.plans.catalog import JOBS
 from ringrank.session import build_session
 from ringrank.settings import DEFAULTS, Period, Settings
 from ringrank.sources.outputs import Output
+from ringrank.sources.tables import TIME_ZONE_SETTING
 
 
 def period(text: str) -> Period:
@@ -27,8 +28,23 @@ def period(text: str) -> Period:
     return Period(*map(datetime.fromisoformat, text.split("/")))
 
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: period}
-_FORMS = {date: "YYYY-MM-DD", datetime: "TIME", Period: "START/END", int: "N", float: "X"}
+# How an option of each type is parsed, and shown in the help.
+_OPTION_TYPES = {
+    str: (str, None),
+    int: (int, "N"),
+    float: (float, "X"),
+    date: (date.fromisoformat, "YYYY-MM-DD"),
+    datetime: (datetime.fromisoformat, "TIME"),
+    Period: (period, "START/END"),
+    Mapping: (json.loads, "JSON"),
+}
+
+# Options that follow the run's clock unless given. In Python, their jobs look ahead of it instead.
+_FROM_CLOCK = {
+    ("incremental_rescore", "refresh_at"): lambda clock: clock,
+    ("saved_model_scores", "day"): datetime.date,
+    ("kpi_scorecard", "period"): Period.month_before,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output-dir", help="folder to store the result in")
+        command.add_argument("--time-zone", help="the dialer's zone, if the inputs hold instants")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         if _takes(job, "settings"):
             _add_settings_options(command)
@@ -71,13 +88,14 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     if kind is bool:
         command.add_argument(flag, action="store_true")
         return
-    item = (get_args(kind) or [kind])[0]
+    item = Mapping if get_origin(kind) is Mapping else (get_args(kind) or [kind])[0]
+    parse, form = _OPTION_TYPES[item]
     command.add_argument(
         flag,
-        type=_PARSERS.get(item, item),
+        type=parse,
         nargs="+" if get_origin(kind) is Sequence else None,
         default=option.default,
-        metavar=_FORMS.get(item),
+        metavar=form,
         help="default: %(default)s" if option.default else None,
     )
 
@@ -99,6 +117,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {option.name: getattr(arguments, option.name) for option in _own_options(job)}
     if _takes(job, "settings"):
         options["settings"] = settings_from(spark, arguments)
+    for (name, option), default in _FROM_CLOCK.items():
+        if name == arguments.job and options[option] is None:
+            options[option] = default(options["settings"].as_of)
+    if arguments.time_zone:
+        spark.conf.set(TIME_ZONE_SETTING, arguments.time_zone)
     if _takes(job, "output_dir"):
         return job(spark, arguments.data_dir, output_dir=arguments.output_dir, **options)
     result = job(spark, arguments.data_dir, **options)

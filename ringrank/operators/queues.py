@@ -37,12 +37,21 @@ def wide_gaps(pairs: DataFrame, settings: Settings, min_gap: float) -> DataFrame
     )
 
 
-def queues_by_capacity(best: DataFrame, cutoffs: Mapping[str, int]) -> DataFrame:
-    """One numbered queue of best pairs per capacity level.
+def far_ahead(ranked: DataFrame, min_gap: float) -> DataFrame:
+    """The best pairs that lead their client's second by more than `min_gap`, with that `gap`."""
+    seconds = ranked.where("phone_rank = 2").selectExpr("client_id", "score_phone AS second")
+    rivaled = ranked.where("phone_rank = 1").join(seconds, "client_id")
+    return rivaled.withColumn("gap", F.expr("score_phone - second")).where(F.col("gap") > min_gap)
+
+
+def queues_by_capacity(
+    best: DataFrame, cutoffs: Mapping[str, int], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One numbered queue of best pairs per capacity level, with the further columns `keep`.
 
     A stricter queue is the beginning of every looser one, so one numbering serves them all.
     """
-    columns = ["client_id", "phone", "score_final", "score_class"]
+    columns = ["client_id", "phone", "score_final", "score_class", *keep]
     longest = best.where(F.col("score_final") >= min(cutoffs.values())).select(*columns)
     queue = numbered(longest, [F.desc("score_final"), "client_id"], "queue_position")
     levels = F.explode(cutoff_map(cutoffs)).alias("capacity_level", "cutoff")
@@ -64,13 +73,16 @@ def latest_propensity(propensity: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def send_lists(best: DataFrame, propensity: DataFrame, contact_weight: float) -> DataFrame:
+def send_lists(
+    best: DataFrame, propensity: DataFrame, contact_weight: float, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per product, clients numbered by a blend of contact score and `latest_propensity`."""
     if not 0 <= contact_weight <= 1:
         raise ValueError(f"contact_weight must lie from 0 to 1, got {contact_weight}")
     propensity_points = decimal_product(100, 1 - Decimal(str(contact_weight)))
     combined = F.col("score_final") * contact_weight + F.col("propensity") * propensity_points
     columns = ["client_id", "client_code", "phone", "score_final", "propensity", "combined_score"]
+    columns += keep
     offers = best.join(propensity, "client_id").withColumn("combined_score", combined)
     order = [F.desc("combined_score"), "client_id"]
     lists = numbered(offers.select("product", *columns), order, "send_position", per=["product"])

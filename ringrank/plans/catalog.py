@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ringrank.plans import (
     activity,
+    daily,
     estimates,
     evaluation,
     history,
@@ -21,6 +22,7 @@ from ringrank.plans import (
 )
 
 MODULES = (
+    daily,
     scoring,
     queues,
     variants,

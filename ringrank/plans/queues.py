@@ -1,6 +1,6 @@
 """Jobs that tell the dialer and the messaging system whom to contact, and in what order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +74,12 @@ def capacity_queues(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
+    cutoffs: Mapping[str, int] = CAPACITY_CUTOFFS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store one queue per staffing level: the fewer agents there are, the higher the cutoff."""
     best = scoring.best_pairs(read_pairs(spark, data_dir, settings), settings)
-    lists = queues.queues_by_capacity(best, CAPACITY_CUTOFFS)
+    lists = queues.queues_by_capacity(best, cutoffs)
     output = run_output(spark, output_dir, settings)
     return output.publish_lists(lists, "capacity_level", "queue_position")
 
@@ -132,12 +133,13 @@ def campaign_dial_lists(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
+    cutoffs: Mapping[str, int] = CAPACITY_CUTOFFS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store one dial list per campaign from its mailings, as long as its staffing allows."""
     campaigns = read_table(spark, data_dir, "campaigns")
     entries = mailing_scores(spark, data_dir, settings)
-    lists = mailings.dial_lists(entries, campaigns, CAPACITY_CUTOFFS)
+    lists = mailings.dial_lists(entries, campaigns, cutoffs)
     output = run_output(spark, output_dir, settings)
     return output.publish_lists(lists, "campaign_id", "list_position")
 

@@ -1,5 +1,6 @@
 import json
 from datetime import date, datetime
+from unittest.mock import create_autospec
 
 import pytest
 
@@ -28,6 +29,7 @@ def test_options_are_parsed_by_their_types():
     assert backfill.dates == [date(2026, 2, 1), date(2026, 3, 1)] and backfill.redo
     card = _parse("kpi_scorecard --data-dir d --period 2026-05-01/2026-06-01")
     assert card.period == Period.month_of(datetime(2026, 5, 9)) and card.baseline is None
+    assert _parse('capacity_queues --data-dir d --cutoffs {"night":85}').cutoffs == {"night": 85}
 
 
 def test_the_clock_defaults_to_now_and_options_outrank_the_file(spark, tmp_path, output):
@@ -42,6 +44,21 @@ def test_the_clock_defaults_to_now_and_options_outrank_the_file(spark, tmp_path,
     assert (settings.since.month, settings.window_days, settings.weights) == (3, 14, weights)
 
 
+@pytest.mark.parametrize(
+    ("job", "option", "expected"),
+    [
+        ("incremental_rescore", "refresh_at", datetime(2026, 7, 31, 8)),
+        ("saved_model_scores", "day", date(2026, 7, 31)),
+        ("kpi_scorecard", "period", Period.month_of(datetime(2026, 6, 1))),
+    ],
+)
+def test_no_job_looks_ahead_of_the_clock_by_default(spark, monkeypatch, job, option, expected):
+    arguments = _parse(f"{job} --data-dir d --as-of 2026-07-31T08:00")
+    monkeypatch.setitem(JOBS, job, create_autospec(JOBS[job]))
+    cli.run(spark, arguments)
+    assert JOBS[job].call_args.kwargs[option] == expected
+
+
 def test_settings_made_by_the_cluster_are_left_alone(spark):
     setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     assert spark.conf.get(setting) == "true"
