@@ -12,7 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.ringrank.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # What a row costs in a broadcast hash table besides its values.
-_ROW_OVERHEAD = 24
+_ROW_OVERHEAD = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
