@@ -29,7 +29,11 @@ _CC_NAMES = {
     for version, reach in (("3.0", "Unported"), ("4.0", "International"))
 }
 
-_NOTICES = ("Licensed under {}.", "This work is licensed under {}.")
+_NOTICES = (
+    "Licensed under {}.",
+    "This work is licensed under {}.",
+    "This work is licensed under the terms of {}.",
+)
 
 # From here on, the wording that the stewards of the licenses publish.
 _GNU_HEADER = """

@@ -3,12 +3,13 @@
 A license may be a file of its own or one sentence in a long page, so a document is compared as a
 whole and by each of its paragraphs, lines and sentences. Two exact rules spare nearly all of that
 work. Sets of m and n bigrams can't score more than 2 min(m, n) / (m + n), which leaves each passage
-few templates. And a passage can't come close to a template without one of its anchor words.
+few templates. And a document without any of a few anchor bigrams can't match anywhere.
 
 Everything is DataFrame operations. Only the templates are broadcast, and no text is shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,13 @@ _BREAKS = {
     "sentence": r"[.!?]\s++(?=\p{Lu})",
 }
 
-# Wordings that mean the same, in lower case and without punctuation.
-_EQUIVALENTS = (
-    (r"licenc(?=e)", "licens"),
-    (r"\bv ?(?=[0-9])", "version "),
-    (r"(?:released|distributed|published|available) under", "licensed under"),
-    (r"under the terms of", "under"),
-    (r"this (?:project|software|program|library|package|code|file|content) is", "this work is"),
-)
+# Words that notices use in place of one another, under the one that stands for them.
+_SYNONYMS = {
+    "license": ["licence"],
+    "licensed": ["licenced", "released", "distributed", "published"],
+    "version": ["v"],
+    "work": ["project", "software", "program", "library", "package"],
+}
 
 
 def scan_licenses(
@@ -67,12 +67,14 @@ def license_matches(
     return _matches(identified_texts(docs), templates, percent)
 
 
-def normal_words(text: Column | str) -> Column:
-    """The words of a text in lower case, with equivalent wordings made equal."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]+|(?<! ))", " ")
-    for wording, replacement in _EQUIVALENTS:
-        plain = F.regexp_replace(plain, wording, replacement)
-    return F.split(F.trim(plain), " ")
+def _words() -> Column:
+    """The runs of letters and of digits in `text`, in lower case."""
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[0-9]+"), 0)
+
+
+def _standard(word: Column) -> Column:
+    replacements = (F.when(word.isin(others), main) for main, others in _SYNONYMS.items())
+    return F.coalesce(*replacements, word)
 
 
 def _matches(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
@@ -84,9 +86,7 @@ def _matches(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: in
     index = known.select("template", "license", "wanted", F.explode("bigrams").alias("bigram"))
     if not fits_broadcast(index):
         raise ValueError("the templates are too large to send to every executor")
-    anchors = _anchor_words(known, percent)
-    anchored = F.exists(normal_words("text"), lambda word: word.isin(anchors))
-    passages = _with_bigrams(_passages(texts.where(anchored)).where(anchored))
+    passages = _with_bigrams(_passages(texts.where(_holds_any(_anchors(known, percent)))))
     sized = passages.select("doc_id", "scope", "number", "bigrams", F.size("bigrams").alias("size"))
     closest = F.expr("min_by(struct(license, dice, shared), struct(-dice, license, -shared))")
     return (
@@ -103,10 +103,20 @@ def _matches(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: in
     )
 
 
+def _bigrams(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.transform(following, lambda word, at: F.concat(words[at], F.lit(" "), word))
+
+
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    bigrams = "transform(slice(words, 2, size(words)), (word, at) -> words[at] || ' ' || word)"
-    split = rows.withColumn("words", normal_words("text"))
-    return split.withColumn("bigrams", F.array_distinct(F.expr(bigrams)))
+    split = rows.withColumn("words", F.transform(_words(), _standard))
+    return split.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words"))))
+
+
+def _holds_any(bigrams: Sequence[str]) -> Column:
+    wanted = F.split(F.lit(",".join(bigrams)), ",")
+    # As the argument of a lambda, the words are found once however often they are used.
+    return F.exists(F.array(_words()), lambda words: F.arrays_overlap(_bigrams(words), wanted))
 
 
 def _passages(texts: DataFrame) -> DataFrame:
@@ -117,14 +127,16 @@ def _passages(texts: DataFrame) -> DataFrame:
     return by_scope.select("doc_id", "scope", F.posexplode("cut").alias("number", "text"))
 
 
-def _anchor_words(templates: DataFrame, percent: int) -> list[str]:
-    """Words of which every match contains one.
+def _anchors(templates: DataFrame, percent: int) -> list[str]:
+    """Bigrams, in all their synonyms, of which every match contains one.
 
     A match shares at least p / (2 - p) of its template's bigrams, so it can't avoid all of a set
-    that is larger than the rest. Taking those with the longest words makes the anchors rare.
+    that is larger than the rest. Taking the longest makes the anchors rare.
     """
-    longer = "array_max(transform(split(bigram, ' '), word -> struct(length(word), word)))"
-    longest_first = f"sort_array(transform(bigrams, bigram -> {longer}), false).word"
-    needed = f"int(wanted - ceil(wanted * {percent} / {200 - percent}) + 1)"
-    anchors = templates.selectExpr(f"explode(slice({longest_first}, 1, {needed})) AS word")
-    return sorted({row.word for row in anchors.collect()})
+    anchors = set()
+    for (bigrams,) in templates.select("bigrams").collect():
+        avoidable = len(bigrams) * (200 - 2 * percent) // (200 - percent)
+        for bigram in sorted(bigrams, key=len, reverse=True)[: avoidable + 1]:
+            choices = ([word, *_SYNONYMS.get(word, ())] for word in bigram.split())
+            anchors.update(map(" ".join, product(*choices)))
+    return sorted(anchors)

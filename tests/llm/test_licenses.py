@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 from itertools import pairwise
 
@@ -26,7 +27,7 @@ def test_pruning_loses_nothing_against_comparing_every_template(spark, percent):
     texts = [edited(words[: chance.randint(4, 120)], chance.randrange(5), n) for n in range(300)]
 
     def dice(*both: str) -> float:
-        one, other = (set(pairwise(text.split())) for text in both)
+        one, other = (set(pairwise(re.findall("[a-z]+|[0-9]+", text))) for text in both)
         return 2 * len(one & other) / (len(one) + len(other))
 
     scores = ([(name, dice(text, wording)) for name, wording in templates] for text in texts)
