@@ -21,7 +21,7 @@ from ringrank.sources.tables import read_table, table_path
 
 
 def _basis(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, str]:
-    """All that totals of the log rest on, to be stored with them."""
+    """All that totals of the log rest on. Take it before reading, so that no new file is missed."""
     return {
         "log": files_stamp(spark, table_path(data_dir, "call_log")),
         "codes": codes_stamp(read_table(spark, data_dir, "aux_config"), settings),
@@ -179,7 +179,7 @@ def incremental_rescore(
     """
     later = replace(settings, as_of=refresh_at or midnight(settings.run_date + timedelta(days=15)))
     table = Output(spark, output_folder(spark, output_dir))
-    calls, basis = read_log(spark, data_dir, settings), _basis(spark, data_dir, settings)
+    basis, calls = _basis(spark, data_dir, settings), read_log(spark, data_dir, settings)
     feed, aux_config, register = (
         read_table(spark, data_dir, name) for name in ("call_feed", "aux_config", "client_register")
     )

@@ -64,10 +64,9 @@ def write_tables(folder: Path, **rows: list[dict] | None) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(statement).arrow())
 
 
