@@ -2,14 +2,12 @@ import random
 import re
 from collections import defaultdict
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from ringrank.llm import jobs, jobs_sql
 from ringrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tests.llm.support import by_id, corpus
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, run_sql, values
 
 
 def _expected(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
@@ -20,9 +18,7 @@ def _expected(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
 
 
 def test_the_sample_matches_plain_sql(spark, medium):
-    with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{medium}/documents.parquet'")
-        expected = pa.table(connection.sql(jobs_sql.EXACT_DUPLICATE_GROUPS).arrow())
+    expected = run_sql(medium, jobs_sql.EXACT_DUPLICATE_GROUPS)
     assert_same_rows(jobs.exact_duplicate_groups(spark, medium), expected)
 
 
