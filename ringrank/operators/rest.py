@@ -5,6 +5,7 @@ or one of its calls leaves the fatigue window. Those few days are evaluated for
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def recovery_dates(outcomes: DataFrame, settings: Settings, cutoff: float) -> Da
     pairs = _layer_state(days, PAIR, "phone", settings)
     clients = _layer_state(client_days, CLIENT, "client", settings)
     states = join_spread(pairs, clients, CLIENT, spread_by=["phone"], like=days)
-    reached = F.min(F.when(F.col("score_final") >= cutoff, F.col("ahead")))
+    # A call from a broken clock must not give a date past the year 9999, which few readers take.
+    wait = F.least("ahead", F.lit((date.max - settings.run_date).days))
+    reached = F.min(F.when(F.col("score_final") >= cutoff, wait))
     return (
         _scored_at_turns(states, settings)
         .groupBy(*PAIR)

@@ -48,16 +48,18 @@ CLASS_MIGRATION = f"""
         ON a.client_id = b.client_id AND a.phone IS NOT DISTINCT FROM b.phone
     GROUP BY 1, 2"""
 
+# Every one of the 61 days after the run, and after each call that is stamped later than the run.
 _EVERY_COMING_DAY = f"""
-    WITH pairs AS (
+    WITH clocks AS (
+        SELECT DISTINCT client_id, greatest(call_ts::DATE + TIME '12:00', {AS_OF})
+            + to_days(unnest(range(62))::INT) AS clock
+        {CLIENT_CALLS}),
+    pairs AS (
         SELECT client_id, phone, clock, sum(code_rows) AS tries,
             sum(if(outcome = 'not_answered', 0, code_rows)) AS hits,
             min(clock::DATE - call_ts::DATE) AS days_since_last_phone,
             sum(if(call_ts >= clock - INTERVAL 30 DAY, code_rows, 0)) AS attempts_30d_phone
-        FROM (SELECT *, unnest(range(
-                  {AS_OF}, greatest(latest, {AS_OF}) + INTERVAL 62 DAY, INTERVAL 1 DAY)) AS clock
-              FROM (SELECT *, max(call_ts) OVER (PARTITION BY client_id) AS latest
-                    {CLIENT_CALLS}))
+        FROM ({CLIENT_CALLS}) JOIN clocks USING (client_id)
         GROUP BY client_id, phone, clock)
     SELECT *, hits / tries AS answer_rate_phone,
         sum(hits) OVER client / sum(tries) OVER client AS answer_rate_client,
@@ -68,7 +70,7 @@ _EVERY_COMING_DAY = f"""
 # Rest never lowers a score, so the first one is the lowest and the last one the highest.
 REST_FORECAST = f"""
     SELECT client_id, phone, min(score) AS score_final, max(score) AS rested_score,
-        min(clock::DATE) FILTER (score >= 50) AS recovery_date,
+        min(least(clock::DATE, DATE '9999-12-31')) FILTER (score >= 50) AS recovery_date,
         if(rested_score >= 50, 'temporary', 'permanent') AS exclusion
     FROM (SELECT client_id, phone, clock, score_final AS score
           FROM (SELECT *, {ALL_SCORES} FROM ({_EVERY_COMING_DAY})))
