@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ringrank.llm.corpus import identified_texts, text_or_empty
 from ringrank.llm.ordinal import Examples, fit_ordinal
+from ringrank.llm.sketches import Similarity
 from ringrank.sources.files import Location
 from ringrank.sources.scratch import materialize
 
@@ -31,11 +32,11 @@ _TEXT_BYTES_AT_ONCE = 8 * 2**20
 class Training:
     """How to fit.
 
-    At most `sample_rows` labeled documents are used, chosen by a hash of their id. The cues are the
-    `max_cues` features that stand out most in toxic ones, with a G statistic of `min_evidence` or
-    more. If the labels only tell clean from toxic, toxic documents are spread evenly over the
-    grades 1 to `derived_grades` by the score of a first fit, and the model is then fitted to those
-    grades.
+    At most `sample_rows` labeled documents are used, chosen by a hash of their id, and of near
+    copies among them only one. The cues are the `max_cues` features that stand out most in toxic
+    ones, with a G statistic of `min_evidence` or more. If the labels only tell clean from toxic,
+    toxic documents are spread evenly over the grades 1 to `derived_grades` by the score of a first
+    fit, and the model is then fitted to those grades.
     """
 
     sample_rows: int = 20_000
@@ -68,15 +69,15 @@ def fit_severity(
     """Fit a model to the documents that have a `grade` in `labels`: 0 if clean, higher if worse.
 
     Labels with a null or without a document are ignored, and of repeated ones the highest counts.
-    Documents that share an id count once. With a single grade the model always predicts it, and
-    without any labels it takes everything for clean.
+    Documents that share an id count once. If no feature tells the grades apart, the model always
+    predicts the lowest, and without any labels it takes everything for clean.
     """
-    sample = _labeled_sample(identified_texts(docs), labels, training.sample_rows)
+    sample = _without_copies(_labeled_sample(identified_texts(docs), labels, training.sample_rows))
     sizes = dict(sample.groupBy("grade").count().collect())
     grades = sorted(sizes) or [0]
-    if len(grades) == 1:
-        return SeverityModel({}, [], grades)
-    cues = _select_cues(sample, sizes, training)
+    cues = _select_cues(sample, sizes, training) if len(grades) > 1 else []
+    if not cues:
+        return SeverityModel({}, [], grades[:1])
     examples = _examples(sample, cues, grades)
     weights, cuts = fit_ordinal(examples, training.lasso, training.ridge)
     if grades == [0, 1] and training.derived_grades > 1:
@@ -149,6 +150,29 @@ def _labeled_sample(texts: DataFrame, labels: DataFrame, sample_rows: int) -> Da
     return materialize(texts.join(F.broadcast(materialize(chosen)), "doc_id"))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Keep the documents that come first in all their MinHash bands, among those of their grade.
+
+    Otherwise every word of a much-copied toxic page would pass for a cue and crowd out real ones.
+    """
+    similarity = Similarity(bands=12, band_samples=4)
+
+    @F.arrow_udf("array<long>")
+    def band_keys(texts: pa.Array) -> pa.Array:
+        samples = [similarity.samples(similarity.shingles(text.as_py())) for text in texts]
+        return pa.array(similarity.band_keys(np.array(samples)).tolist())
+
+    firsts = (
+        sample.withColumn("key", F.explode(band_keys(F.col("text").cast("binary"))))
+        .groupBy("grade", "key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == similarity.bands)
+    )
+    return sample.join(F.broadcast(materialize(firsts)), "doc_id", "semi")
+
+
 def _select_cues(sample: DataFrame, sizes: dict[int, int], training: Training) -> list[str]:
     """The features found in a markedly larger share of the documents above the lowest grade."""
     lowest = min(sizes)

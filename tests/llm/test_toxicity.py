@@ -7,7 +7,7 @@ from ringrank.llm import ordinal
 from ringrank.llm.corpus import read_corpus_table
 from ringrank.llm.toxicity import SeverityModel, Training, drop_toxic, fit_severity, grade_documents
 from ringrank.sources.tables import small_table
-from tests.llm.support import by_id, corpus, prose
+from tests.llm.support import by_id, corpus, edited, prose
 from tests.support import records, values
 
 # Insults of a language made up for the test, from none to the worst.
@@ -51,6 +51,15 @@ def test_graded_labels_are_learned_and_carry_over_to_new_word_forms(spark, outpu
         assert row["toxic"] == (row["grade"] > 0)
 
 
+def test_a_much_copied_toxic_page_does_not_crowd_out_the_real_cues(spark):
+    page = [f"x{word}" for word in prose(300, 1)] + ["zorgle"] * 5
+    texts = [" ".join(prose(40, n) + ["zorgle"] * (n % 2) * 2) for n in range(200)]
+    texts += [edited(page, 2, seed) for seed in range(100)]
+    grades = [(n, n % 2 if n < 200 else 1) for n in range(300)]
+    model = fit_severity(corpus(spark, enumerate(texts)), _labels(spark, grades))
+    assert model.weights and all(cue.startswith("zorg") for cue in model.weights)
+
+
 def test_held_out_documents_of_the_sample(spark, large):
     docs = read_corpus_table(spark, large)
     labels = read_corpus_table(spark, large, "labels").selectExpr("doc_id", "toxic AS grade")
