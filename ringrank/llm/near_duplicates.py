@@ -93,20 +93,21 @@ def _components(
     originals: DataFrame, texts: DataFrame, similarity: Similarity, slice_rows: int
 ) -> DataFrame:
     """`node` and `component` for the originals that are similar to another."""
-
-    def screened(places: DataFrame) -> DataFrame:
-        return materialize(suspects(_with_sketches(places, originals), similarity))
-
     members = materialize(_shared_buckets(originals))
     crowded = members.where(F.col("bucket_size") > slice_rows)
-    within = screened(_tiles_within_slices(members, slice_rows))
-    wanted = materialize(within.select("doc_id").union(crowded.select("doc_id")).distinct())
-    texts = materialize(lookup(texts, wanted, ["doc_id"], "semi"))
+    within = _screened(_tiles_within_slices(members, slice_rows), originals, similarity)
+    needs = within.selectExpr("doc_id", "false AS again")
+    needs = needs.union(crowded.selectExpr("doc_id", "true AS again"))
+    wanted = materialize(needs.groupBy("doc_id").agg(F.max("again").alias("again")))
+    texts = materialize(lookup(texts, wanted, ["doc_id"]))
     components = connected_components(confirmed_links(within.join(texts, "doc_id"), similarity))
     if crowded.isEmpty():
         return components
+
+    texts = texts.where("again")
+    originals = lookup(originals, wanted.where("again"), ["doc_id"], "semi")
     hopeful = _able_to_link(crowded, texts, similarity)
-    across = screened(_tiles_across_slices(hopeful, components, slice_rows))
+    across = _screened(_tiles_across_slices(hopeful, components, slice_rows), originals, similarity)
     if across.isEmpty():
         return components
     more = confirmed_links(across.join(texts, "doc_id"), similarity)
@@ -119,12 +120,14 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return sized.rows().where("bucket_size > 1")
 
 
-def _with_sketches(places: DataFrame, originals: DataFrame) -> DataFrame:
-    """Complete the rows of tiles. Half of a band key is enough to tell it from one other."""
+def _screened(places: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Complete the rows of tiles, and keep the suspects."""
+    # Half of a band key is enough to tell it from one other.
     keys = F.expr("transform(buckets, key -> int(shiftright(key, 32))) AS keys")
     rows = places.join(originals.select("doc_id", "n_shingles", "sketch", keys), "doc_id")
     earlier = F.slice("keys", 1, F.col("band")).alias("earlier")
-    return rows.select("doc_id", "tile", "party", "component", "n_shingles", "sketch", earlier)
+    tiles = rows.select("doc_id", "tile", "party", "component", "n_shingles", "sketch", earlier)
+    return materialize(suspects(tiles, similarity))
 
 
 def _slice_among(count: Column | str) -> Column:
