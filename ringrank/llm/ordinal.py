@@ -1,13 +1,20 @@
 """Cumulative-link ordinal regression (McCullagh 1980), fitted on a bounded sparse sample.
 
 All grades share one score, and ordered thresholds cut it: P(grade > k) = sigmoid(score - cut[k]).
+A `point` is a vector of the weights followed by the cuts.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-MAX_STEPS = 50_000
+from ringrank.models.fitting import ConvergenceError
+
+MAX_STEPS = 1_000
+
+# So many weights may leave zero in one step.
+_ADMITTED = 25
+_ROWS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -20,59 +27,99 @@ class Examples:
     values: np.ndarray
     width: int
 
-    def loss(self, point: np.ndarray) -> tuple[float, np.ndarray]:
-        """The negative log-likelihood and its gradient; `point` holds weights, then cuts."""
-        cuts = np.r_[-np.inf, point[self.width :], np.inf]
-        gaps = np.diff(cuts)
-        if (gaps <= 0).any():
-            return np.inf, np.zeros_like(point)
-        scores = np.bincount(self.rows, self.values * point[self.columns], len(self.grades))
-        too_low = np.logaddexp(0, cuts[self.grades] - scores)
-        too_high = np.logaddexp(0, scores - cuts[self.grades + 1])
-        between = -np.expm1(-gaps)[self.grades]
-        by_lower_cut = 1 / between - np.exp(-too_low)
-        by_upper_cut = np.exp(-too_high) - 1 / between
-        by_score = -(by_lower_cut + by_upper_cut)
-        by_weight = np.bincount(self.columns, self.values * by_score[self.rows], self.width)
-        by_cut = np.bincount(self.grades, by_upper_cut)[:-1]
-        by_cut += np.bincount(self.grades, by_lower_cut)[1:]
-        return (too_low + too_high - np.log(between)).sum(), np.r_[by_weight, by_cut]
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], len(self.grades))
+
+    def loss(self, point: np.ndarray) -> float:
+        """The negative log-likelihood, which is infinite unless the cuts rise."""
+        if (np.diff(point[self.width :]) <= 0).any():
+            return np.inf
+        return -sum(logs.sum() for logs in self._log_factors(point))
+
+    def gradient(self, point: np.ndarray) -> np.ndarray:
+        above, below, apart = np.exp(self._log_factors(point))
+        by_weight = np.bincount(self.columns, self.values * (above - below)[self.rows], self.width)
+        lower, upper = self._own_cuts()
+        return np.r_[by_weight, (1 / apart - above) @ lower + (below - 1 / apart) @ upper]
+
+    def hessian(self, point: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Second derivatives by the weights of the sorted `features`, and by all cuts."""
+        above, below, apart = np.exp(self._log_factors(point))[:, :, None]
+        at_lower, at_upper = above * (1 - above), below * (1 - below)
+        lower, upper = self._own_cuts()
+        at_cuts, gap = at_lower * lower + at_upper * upper, upper - lower
+        by_cuts = np.diag(at_cuts.sum(axis=0)) + gap.T @ (gap * (1 - apart) / apart**2)
+        top = np.zeros((len(features), len(features) + len(by_cuts)))
+        for start in range(0, len(self.grades), _ROWS_AT_ONCE):
+            block = slice(start, min(start + _ROWS_AT_ONCE, len(self.grades)))
+            dense = self._dense(block, features)
+            top += dense.T @ np.c_[dense * (at_lower + at_upper)[block], -at_cuts[block]]
+        return np.r_[top, np.c_[top[:, len(features) :].T, by_cuts]]
+
+    def _log_factors(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A grade's chance in three factors: above one cut, below the next, and their distance."""
+        cuts, scores = np.r_[-np.inf, point[self.width :], np.inf], self.scores(point)
+        return (
+            -np.logaddexp(0, cuts[self.grades] - scores),
+            -np.logaddexp(0, scores - cuts[self.grades + 1]),
+            np.log(-np.expm1(-np.diff(cuts)))[self.grades],
+        )
+
+    def _own_cuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two matrices that mark, for each example, the cut below its grade and the one above."""
+        marks = np.eye(self.grades.max() + 1)[self.grades]
+        return marks[:, 1:], marks[:, :-1]
+
+    def _dense(self, block: slice, features: np.ndarray) -> np.ndarray:
+        chosen = np.flatnonzero((self.rows >= block.start) & (self.rows < block.stop))
+        chosen = chosen[np.isin(self.columns[chosen], features)]
+        dense = np.zeros((block.stop - block.start, len(features)))
+        cells = self.rows[chosen] - block.start, features.searchsorted(self.columns[chosen])
+        dense[cells] = self.values[chosen]
+        return dense
 
 
 def fit_ordinal(
-    examples: Examples, lasso: float, ridge: float, tolerance: float = 1e-3
+    examples: Examples, lasso: float, ridge: float, tolerance: float = 1e-4
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights that are not negative, and rising cuts, of the highest penalized likelihood.
 
-    This is accelerated projected gradient descent, scaled per feature, which drops its momentum
-    whenever that does harm. It raises rather than return a fit that hasn't converged.
+    Words and their stems are so alike that gradient descent crawls. This is Newton's method on the
+    few weights that aren't zero and those that most want to leave it. `ridge` must be above zero.
     """
     is_weight = np.arange(examples.width + examples.grades.max()) < examples.width
     floor = np.where(is_weight, 0, -np.inf)
-    squares = np.bincount(examples.columns, examples.values**2, len(is_weight))
-    scale = np.where(is_weight, squares + ridge, len(examples.grades))
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = examples.loss(point)
-        weights = point * is_weight
-        penalty = lasso * weights.sum() + ridge / 2 * weights @ weights
-        return loss + penalty, gradient + lasso * is_weight + ridge * weights
+    def objective(point: np.ndarray) -> float:
+        return examples.loss(point) + (lasso + ridge / 2 * point[is_weight]) @ point[is_weight]
 
     at_most = np.cumsum(np.bincount(examples.grades))[:-1] / len(examples.grades)
-    point = previous = np.r_[np.zeros(examples.width), np.log(at_most / (1 - at_most))]
-    best, step, streak = np.inf, 1.0, 0
+    point = np.r_[np.zeros(examples.width), np.log(at_most / (1 - at_most))]
     for _ in range(MAX_STEPS):
-        ahead = point + streak / (streak + 3) * (point - previous)
-        value, gradient = objective(ahead)
-        move = np.maximum(ahead - step * gradient / scale, floor) - ahead
-        reached, slope = objective(ahead + move)
-        if reached > value + gradient @ move + scale @ move**2 / (2 * step):
+        slope, free = examples.gradient(point) + (lasso + ridge * point) * is_weight, point > floor
+        held_back = np.flatnonzero(~free & (slope < -tolerance))
+        if not len(held_back) and np.abs(slope[free]).max() < tolerance:
+            return point[is_weight], point[~is_weight]
+        free[held_back[np.argsort(slope[held_back])[:_ADMITTED]]] = True
+        hessian = examples.hessian(point, np.flatnonzero(free & is_weight))
+        hessian += ridge * np.diag(is_weight[free])
+        step, ceiling = np.zeros_like(point), objective(point) * (1 + 1e-12)
+        step[free] = _bounded_newton_step(hessian, slope[free], (floor - point)[free])
+        while objective(point + step) > ceiling:
             step /= 2
-        elif streak and reached > best:
-            streak = 0
-        else:
-            previous, point, best = point, ahead + move, reached
-            step, streak = step * 1.1, streak + 1
-            if np.abs(point - np.maximum(point - slope, floor)).max(initial=0) < tolerance:
-                return point[is_weight], point[~is_weight]
-    raise ArithmeticError(f"the ordinal regression did not converge in {MAX_STEPS} steps")
+        point = np.maximum(point + step, floor)
+    raise ConvergenceError(f"the ordinal regression did not settle in {MAX_STEPS} steps")
+
+
+def _bounded_newton_step(hessian: np.ndarray, slope: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Head for the minimum of the quadratic model, fixing each coordinate that meets its bound."""
+    step, moving = np.zeros_like(slope), np.arange(len(slope))
+    while True:
+        rest = np.linalg.solve(hessian[np.ix_(moving, moving)], -(slope + hessian @ step)[moving])
+        room = np.divide((lowest - step)[moving], rest, np.ones_like(rest), where=rest < 0)
+        first = room.argmin()
+        step[moving] += min(room[first], 1) * rest
+        if room[first] >= 1:
+            return step
+        step[moving[first]] = lowest[moving[first]]
+        moving = np.delete(moving, first)

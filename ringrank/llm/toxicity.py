@@ -227,8 +227,7 @@ def _examples(sample: DataFrame, cues: list[str], grades: list[int]) -> Examples
 
 def _regraded(examples: Examples, weights: np.ndarray, grade_count: int) -> Examples:
     """Spread the toxic examples over the grades by the strength of their cues."""
-    toxic = examples.grades > 0
-    scores = np.bincount(examples.rows, examples.values * weights[examples.columns], len(toxic))
+    toxic, scores = examples.grades > 0, examples.scores(weights)
     steps = np.quantile(scores[toxic], np.arange(1, grade_count) / grade_count)
     grades = toxic * (1 + steps.searchsorted(scores))
     return replace(examples, grades=np.unique(grades, return_inverse=True)[1])
