@@ -37,7 +37,11 @@ def on_dates(column: str, dates: Collection[date | None]) -> Column:
     for run in runs if len(runs) <= _MAX_RANGES else [days]:
         last_instant = datetime.combine(run[-1], time.max)
         in_range |= F.col(column).between(moment(midnight(run[0])), moment(last_instant))
-    return in_range & F.to_date(column).isin(days) | F.isnull(column) & F.lit(None in dates)
+    if days:
+        # As SQL, since `F.lit` fails on the dates before the year 1000 that reset clocks give.
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        in_range &= F.expr(f"to_date({column}) IN ({listed})")
+    return in_range | F.isnull(column) & F.lit(None in dates)
 
 
 def hour_start(column: str) -> Column:

@@ -67,7 +67,7 @@ def read_source(
         rows = read_stored(spark, path)
         rows = rows.where("NOT is_deleted") if "is_deleted" in rows.columns else rows
         if since and "call_date" in rows.columns:
-            rows = rows.where(F.col("call_date") >= since.date())
+            rows = rows.where(f"call_date >= DATE '{since.date()}'")
         return conform(rows, table)
     return conform(spark.read.schema(file_schema(spark, path, table)).parquet(path), table)
 
