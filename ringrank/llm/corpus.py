@@ -44,8 +44,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return unique.withColumn("text", text_or_empty())
 
 
-def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `one_per_id(docs)`, less those whose verdict has `kept` false."""
-    dropped = materialize(verdicts.where("NOT kept").select("doc_id"))
+def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of `one_per_id(docs)`, less those that `decisions` doesn't mark as `kept`."""
+    dropped = materialize(decisions.where("NOT kept").select("doc_id"))
     wrapped = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     return lookup(wrapped, dropped, ["doc_id"], "anti").select("row.*")

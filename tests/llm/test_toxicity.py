@@ -74,8 +74,8 @@ def test_held_out_documents_of_the_sample(spark, large):
 def test_odd_rows_are_each_judged_by_their_whole_text(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (None, "zorgle"), (4, "fine"), (4, "fine")]
     docs = corpus(spark, [*rows, (5, "fine " * 2_000_000 + "zorgle " * 400)])
-    verdicts = values(grade_documents(docs, MODEL), "doc_id", "grade")
-    assert verdicts == [(None, 2), (1, 0), (2, 0), (3, 0), (4, 0), (4, 0), (5, 1)]
+    grades = values(grade_documents(docs, MODEL), "doc_id", "grade")
+    assert grades == [(None, 2), (1, 0), (2, 0), (3, 0), (4, 0), (4, 0), (5, 1)]
     kept = drop_toxic(docs, MODEL)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [1, 2, 3, 4, 4]
     assert grade_documents(corpus(spark, []), MODEL).count() == 0
