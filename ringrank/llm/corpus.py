@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.operators.lookups import lookup
+from ringrank.operators.lookups import fits_broadcast, lookup
 from ringrank.sources.scratch import materialize
 from ringrank.sources.tables import table_path
 
@@ -29,13 +29,23 @@ def words() -> Column:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of those that share one keep that of smallest content.
 
-    A look at the ids alone comes first, so a table without repeats is not shuffled.
+    A look at the ids alone comes first. Rows with an id of their own are shuffled only if the
+    repeated ids are too many to broadcast.
     """
+
+    def smallest_of_each(wrapped: DataFrame) -> DataFrame:
+        order = F.struct(F.col("row")[content], F.col("row").cast("string"))
+        return wrapped.groupBy(key).agg(F.min_by("row", order).alias("row"))
+
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where("count > 1").count():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.count():
         return rows
-    first = F.min_by(F.struct("*"), F.struct(content, F.struct("*").cast("string")))
-    return rows.groupBy(key).agg(first.alias("row")).select("row.*")
+    repeated, wrapped = materialize(repeated), rows.select(key, F.struct("*").alias("row"))
+    if not fits_broadcast(repeated):
+        return smallest_of_each(wrapped).select("row.*")
+    alone, sharing = (wrapped.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return alone.union(smallest_of_each(sharing)).select("row.*")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
