@@ -1,9 +1,10 @@
 """Near duplicates among embeddings, by int8 tile products with rigorous error bounds.
 
-The vectors of a label are cut into slices, and each two slices meet in a tile. There the unit
-vectors are rounded to int8. If that moves u by e and v by f, their product changes by at most
-e + f + ef, so the rounded product rules out nearly all pairs for certain. The others are computed
-again in double precision, and the result is that of comparing everything exactly.
+The vectors of a label are cut into slices, and their directions rounded to int8. Each two slices
+meet in a tile in that form. If the rounding moves u by e and v by f, their product changes by at
+most e + f + ef, so the rounded product rules out nearly all pairs for certain. Only for the others
+does a tile fetch the full vectors, to compute the cosine in double precision. The result is that of
+comparing everything exactly.
 
 Equal vectors take part once. A tile returns a row per linked vector, never its pairs. The work
 still grows with the square of a label's different vectors, so labels should be cells of a
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ _USABLE = """coalesce(
     AND forall(embedding, x -> abs(x) < double('inf'))
     AND exists(embedding, x -> x <> 0), false)"""
 
+_VECTOR = ("original", "copies", "embedding")
+_TILE = ("cell", "low", "high")
+_SLICE = (
+    "cell long, slices long, own long,"
+    " ids array<long>, codes binary, scales array<double>, errors array<double>"
+)
+
 # Far more than the rounding of doubles can add to a bound.
 _ROUNDING_SLACK = 1e-9
 _NUMBERS_AT_ONCE = 2**19
@@ -51,7 +60,8 @@ def vector_duplicates(
     chosen = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     vectors = one_per_id(chosen, "vec_id", "embedding")
     usable = _with_originals(vectors.where(_USABLE))
-    found = materialize(_compare(usable.where("vec_id = original"), threshold, slice_rows))
+    tiles = _tiles(usable.where("vec_id = original"), threshold, slice_rows)
+    found = materialize(_links(tiles, threshold))
     components = connected_components(found.select("original", "root")).toDF("original", "root")
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
     members = Groups.balanced(usable.select("vec_id", "original", "copies"), ["original"])
@@ -72,58 +82,108 @@ def _with_originals(vectors: DataFrame) -> DataFrame:
     return materialize(totals.rows().drop("digest"))
 
 
-def _compare(originals: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+def _sliced(originals: DataFrame, slice_rows: int) -> DataFrame:
+    """Add each vector's `own` among the `slices` of its `cell`: those of one label and length."""
+    cells = Groups.balanced(originals.withColumn("width", F.size("embedding")), ["label", "width"])
+    counted = cells.with_totals(cell=(F.min, "original"), peers=(F.sum, F.lit(1))).rows()
+    slices = F.ceil(F.col("peers") / slice_rows)
+    own = F.pmod(F.xxhash64("original"), slices)
+    return counted.select(*_VECTOR, "cell", slices.alias("slices"), own.alias("own"))
+
+
+def _tiles(originals: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """The full vectors that each tile needs. A cell of one slice is a tile as it stands."""
+    sliced = _sliced(originals, slice_rows)
+    whole = sliced.where("slices = 1").selectExpr("* EXCEPT (slices)", "own AS low", "own AS high")
+    suspects = _suspects(_quantized(sliced.where("slices > 1")), threshold)
+    return whole.unionByName(suspects.join(originals.select(*_VECTOR), "original"))
+
+
+def _quantized(sliced: DataFrame) -> DataFrame:
+    """One row per slice, with the `ids`, int8 `codes`, `scales` and `errors` of its vectors."""
+
+    def quantize(rows: pa.Table) -> pa.Table:
+        vectors = QuantizedVectors.of(_values(rows))
+        columns = {name: rows[name][:1] for name in ("cell", "slices", "own")}
+        columns |= {"ids": [rows["original"].to_numpy()], "codes": [vectors.codes.tobytes()]}
+        return pa.table(columns | {"scales": [vectors.scales], "errors": [vectors.errors]})
+
+    return sliced.groupBy("cell", "own").applyInArrow(quantize, _SLICE)
+
+
+def _suspects(slices: DataFrame, threshold: float) -> DataFrame:
+    """Let each two slices of a cell meet, and list per tile the vectors that may have a link."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        ids, scales, errors = (_flat(tile[name]) for name in ("ids", "scales", "errors"))
+        codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(ids), -1)
+        places = tile.select([*_TILE, "own"]).take(pc.list_parent_indices(tile["ids"]))
+        vectors, suspect = QuantizedVectors(codes, scales, errors), np.zeros(len(ids), bool)
+        for a, b in vectors.possible_pairs(*_sides(places), threshold):
+            suspect[a] = suspect[b] = True
+        return places.append_column("original", [ids]).filter(suspect)
+
+    return (
+        slices.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .groupBy(*_TILE)
+        .applyInArrow(screen, "cell long, low long, high long, own long, original long")
+    )
+
+
+def _links(tiles: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked vector: its `links` there, and the `root` that they connect it to."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, copies, own = (tile[name].to_numpy() for name in ("original", "copies", "own"))
-        values = tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        sides = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+    def confirm(tile: pa.Table) -> pa.Table:
+        ids, copies = (tile[name].to_numpy() for name in ("original", "copies"))
+        values = _rescaled(_values(tile))
+        norms = np.linalg.norm(values, axis=1)
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        vectors = QuantizedVectors.of(values)
-        for a, b in vectors.possible_pairs(*sides, threshold):
-            close = vectors.cosines(a, b) >= threshold
+        for a, b in QuantizedVectors.of(values).possible_pairs(*_sides(tile), threshold):
+            close = np.einsum("ij,ij->i", values[a], values[b]) / (norms[a] * norms[b]) >= threshold
             a, b = a[close], b[close]
             np.add.at(links, np.r_[a, b], copies[np.r_[b, a]])
             root = smallest_reachable(len(ids), root[a], root[b])[root]
         return pa.table({"original": ids, "links": links, "root": ids[root]}).filter(links > 0)
 
-    measured = originals.withColumn("width", F.size("embedding"))
-    slices = F.ceil(F.col("peers") / slice_rows)
-    return (
-        Groups.balanced(measured, ["label", "width"])
-        .with_totals(peers=(F.sum, F.lit(1)))
-        .rows()
-        .withColumn("own", F.pmod(F.xxhash64("original"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .drop("vec_id", "peers", "other")
-        .groupBy("label", "width", "low", "high")
-        .applyInArrow(compare, "original long, links long, root long")
-    )
+    return tiles.groupBy(*_TILE).applyInArrow(confirm, "original long, links long, root long")
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The row numbers of a tile's two slices, which may be the same."""
+    own = tile["own"].to_numpy()
+    return [np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high")]
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _values(rows: pa.Table) -> np.ndarray:
+    return _flat(rows["embedding"]).reshape(len(rows), -1)
+
+
+def _rescaled(values: np.ndarray) -> np.ndarray:
+    """Scale each row by a power of two, which changes no cosine and keeps squares within range."""
+    _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
+    return np.ldexp(values.astype(np.float64), -exponents)
 
 
 @dataclass(frozen=True)
 class QuantizedVectors:
     """Vectors whose directions are `scales * codes`, give or take a distance of `errors`."""
 
-    values: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "QuantizedVectors":
-        # Scaling by a power of two changes no cosine, and keeps the squares within range.
-        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        values = np.ldexp(values.astype(np.float64), -exponents)
-        norms = np.linalg.norm(values, axis=1)
-        units = values / norms[:, None]
+        values = _rescaled(values)
+        units = values / np.linalg.norm(values, axis=1, keepdims=True)
         scales = np.abs(units).max(axis=1) / 127
         codes = np.rint(units / scales[:, None]).astype(np.int8)
-        errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-        return cls(values, norms, codes, scales, errors)
+        return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
     def upper_bounds(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """A matrix of values that the cosines between two sets of vectors can't exceed."""
@@ -143,11 +203,7 @@ class QuantizedVectors:
             pairs = np.c_[strip[a], columns[b]]
             if mirrored:
                 pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-            yield from (portion.T for portion in _portions(pairs, self.values.shape[1]))
-
-    def cosines(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        products = np.einsum("ij,ij->i", self.values[a], self.values[b])
-        return products / (self.norms[a] * self.norms[b])
+            yield from (portion.T for portion in _portions(pairs, self.codes.shape[1]))
 
 
 def _portions(items: np.ndarray, numbers_each: int) -> Iterator[np.ndarray]:

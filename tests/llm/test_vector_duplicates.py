@@ -47,22 +47,25 @@ def test_clouds_around_the_threshold_are_exact_across_tiles(spark, huge, monkeyp
     assert _found(vector_duplicates(_table(spark, rows), slice_rows=40)) == _all_pairs(rows)
 
 
-def test_pairs_closer_to_the_threshold_than_int8_can_tell(spark):
+@pytest.mark.parametrize("slice_rows", [1, 2048])
+def test_pairs_closer_to_the_threshold_than_int8_can_tell(spark, slice_rows):
     def at(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]
 
     rows = [(1, at(1), 1), (2, at(0.93 + 1e-12), 1), (3, at(1), 2), (4, at(0.93 - 1e-12), 2)]
-    found = _found(vector_duplicates(_table(spark, rows)))
+    found = _found(vector_duplicates(_table(spark, rows), slice_rows=slice_rows))
     assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4)}
 
 
-def test_odd_vectors_link_with_nothing(spark):
+@pytest.mark.parametrize("slice_rows", [1, 2048])
+def test_odd_vectors_link_with_nothing(spark, slice_rows):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
     alone = {number: (0, number) for number, _, _ in rows}
     rows += [(30, [1e-300] * 2, 1), *[(31, [1e300] * 2, 1)] * 2, (None, [1.0] * 2, 1)]
-    assert _found(vector_duplicates(_table(spark, rows))) == {**alone, 30: (1, 30), 31: (1, 30)}
+    found = _found(vector_duplicates(_table(spark, rows), slice_rows=slice_rows))
+    assert found == {**alone, 30: (1, 30), 31: (1, 30)}
 
 
 def test_no_vectors(spark):
