@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.operators.lookups import fits_broadcast, lookup
+from ringrank.llm.id_sets import IdSet
+from ringrank.operators.lookups import fits_broadcast
 from ringrank.sources.scratch import materialize
 from ringrank.sources.tables import table_path
 
@@ -56,6 +57,4 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of `one_per_id(docs)`, less those that `decisions` doesn't mark as `kept`."""
-    dropped = materialize(decisions.where("NOT kept").select("doc_id"))
-    wrapped = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return lookup(wrapped, dropped, ["doc_id"], "anti").select("row.*")
+    return IdSet.of(decisions.where("NOT kept")).drop(one_per_id(docs))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringrank.llm.corpus import identified_texts, only_kept
+from ringrank.llm.id_sets import IdSet
 from ringrank.llm.sketches import Similarity
 from ringrank.llm.tiles import confirmed_links, suspects
 from ringrank.operators.components import connected_components
@@ -96,16 +97,14 @@ def _components(
     members = materialize(_shared_buckets(originals))
     crowded = members.where(F.col("bucket_size") > slice_rows)
     within = _screened(_tiles_within_slices(members, slice_rows), originals, similarity)
-    needs = within.selectExpr("doc_id", "false AS again")
-    needs = needs.union(crowded.selectExpr("doc_id", "true AS again"))
-    wanted = materialize(needs.groupBy("doc_id").agg(F.max("again").alias("again")))
-    texts = materialize(lookup(texts, wanted, ["doc_id"]))
+    wanted = IdSet.of(within.select("doc_id").union(crowded.select("doc_id")))
+    texts = materialize(wanted.pick(texts))
     components = connected_components(confirmed_links(within.join(texts, "doc_id"), similarity))
     if crowded.isEmpty():
         return components
 
-    texts = texts.where("again")
-    originals = lookup(originals, wanted.where("again"), ["doc_id"], "semi")
+    in_crowds = IdSet.of(crowded)
+    texts, originals = in_crowds.pick(texts), in_crowds.pick(originals)
     hopeful = _able_to_link(crowded, texts, similarity)
     across = _screened(_tiles_across_slices(hopeful, components, slice_rows), originals, similarity)
     if across.isEmpty():
@@ -145,9 +144,9 @@ def _able_to_link(crowded: DataFrame, texts: DataFrame, similarity: Similarity)
 
     Sets of sizes m and n need p(m + n) / (1 + p) common shingles to reach the similarity p. A
     partner is no smaller than the bucket's smallest set, nor than p times the document's own.
+    `texts` holds those of the members.
     """
-    involved = texts.join(crowded.select("doc_id"), "doc_id", "semi")
-    counted = materialize(crowded.join(_shared_shingles(involved, similarity), "doc_id"))
+    counted = materialize(crowded.join(_shared_shingles(texts, similarity), "doc_id"))
     buckets = Groups.balanced(counted, ["bucket"]).with_totals(smallest=(F.min, "size"))
     p = similarity.percent
     enough = f"100 * shared >= {p} * size AND {100 + p} * shared >= {p} * (size + smallest)"
