@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ringrank.functions import bands
 from ringrank.functions.clock import day_number
 from ringrank.functions.columns import named, sums
-from ringrank.functions.joins import join_null_safe
 from ringrank.operators.groups import Groups
+from ringrank.operators.lookups import join_spread
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.operators.scoring import with_client_scores, with_layer_score
@@ -28,7 +28,8 @@ def morning_scores(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """The calls of known clients with each layer's history and scores; null where there is none.
 
     The calls of ordinary clients are shuffled once and need no join. Those of crowded clients are
-    summed per day first, so that no window holds more rows than the calendar has days.
+    summed per day first, so that no window holds more rows than the calendar has days, and the
+    calls of a crowded day are salted on their way back to its history.
     """
 
     def by_window(calls: DataFrame) -> DataFrame:
@@ -37,13 +38,13 @@ def morning_scores(outcomes: DataFrame, settings: Settings) -> DataFrame:
         return calls
 
     def by_day(calls: DataFrame) -> DataFrame:
-        calls = materialize(calls)
+        calls = joined = materialize(calls)
         pair_days = materialize(calls.groupBy(*PAIR, "day").agg(*sums(*_COUNTS)))
         client_days = pair_days.groupBy(*CLIENT, "day").agg(*sums(*_COUNTS))
         for (layer, keys), days in zip(_LAYER_KEYS.items(), (client_days, pair_days)):
             history = _with_history(days, layer, keys, settings).drop(*_COUNTS)
-            calls = join_null_safe(calls, history, [*keys, "day"], "left")
-        return calls
+            joined = join_spread(joined, history, [*keys, "day"], "left", calls.columns, like=calls)
+        return joined
 
     calls = of_clients(outcomes).withColumns(
         {

@@ -14,6 +14,7 @@ from ringrank.plans import activity, activity_sql, loading, queues
 from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes, read_pairs
 from ringrank.plans.scoring import call_outcomes, phone_metrics
+from ringrank.sources.scratch import materialize
 from tests.support import assert_same_rows, call, run_sql, scans_of, spark_settings
 
 
@@ -69,19 +70,14 @@ def test_a_catch_all_client_is_ranked_by_many_tasks(spark, tables, crowded):
     assert max(rows for _, rows in loads) < 5_000 / 3
 
 
-def test_the_join_back_to_a_hot_pairs_calls_can_be_split(spark, tables, crowded, plan):
+def test_the_join_back_to_a_hot_pairs_calls_is_split_in_any_session(spark, tables, crowded):
     calls = [call(client_id=n if n % 2 else 0) for n in range(4_000)]
-    options = {
-        CROWDED_ROWS_SETTING: "500",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with spark_settings(spark, options):
-        outcomes = read_outcomes(spark, tables(call_log=calls), DEFAULTS).repartition(4)
-        mornings = morning_scores(outcomes, DEFAULTS)
-        mornings.collect()
-        assert "skew=true" in plan(mornings)
+    options = {CROWDED_ROWS_SETTING: "100", "spark.sql.adaptive.enabled": "false"}
+    with spark_settings(spark, {**options, "spark.sql.shuffle.partitions": "16"}):
+        outcomes = read_outcomes(spark, tables(call_log=calls), DEFAULTS)
+        hot = materialize(morning_scores(outcomes, DEFAULTS)).where("client_id = 0")
+        loads = [rows for _, rows in hot.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2_000 and max(loads) < 2_000 / 3
 
 
 @pytest.mark.parametrize(
