@@ -9,6 +9,11 @@ STARTUP = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With a class loader per session, executors would ask for
+    # every name that generated code might mean over the network, each time that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The iterative jobs come back to more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
