@@ -31,6 +31,7 @@ _CC_NAMES = {
 
 _NOTICES = (
     "Licensed under {}.",
+    "Licensed under the terms of {}.",
     "This work is licensed under {}.",
     "This work is licensed under the terms of {}.",
 )

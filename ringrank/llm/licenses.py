@@ -29,9 +29,12 @@ _BREAKS = {
 # Words that notices use in place of one another, under the one that stands for them.
 _SYNONYMS = {
     "license": ["licence"],
-    "licensed": ["licenced", "released", "distributed", "published"],
+    "licensed": ["licenced", "released", "distributed", "published", "available"],
+    "licensee": ["licencee"],
+    "licenses": ["licences"],
+    "sublicense": ["sublicence"],
     "version": ["v"],
-    "work": ["project", "software", "program", "library", "package"],
+    "work": ["project", "software", "program", "library", "package", "code", "file", "content"],
 }
 
 

@@ -54,6 +54,20 @@ def test_licenses_are_found_in_files_comments_and_running_text(spark):
     assert by_id(found, "license") == dict(enumerate(cases.values()))
 
 
+def test_equivalent_wordings_match_in_full(spark):
+    cases = {
+        "This file is licensed under the MIT License.": "MIT",
+        "This code is released under the MIT License.": "MIT",
+        "Available under the MIT License.": "MIT",
+        "This content is licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This content is available under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Distributed under the terms of the ISC License.": "ISC",
+        wordings.MIT_GRANT.replace("sublicense", "sublicence"): "MIT",
+    }
+    found = by_id(scan_licenses(corpus(spark, enumerate(cases))), "license", "dice")
+    assert found == {number: (name, 1) for number, name in enumerate(cases.values())}
+
+
 def test_odd_rows_and_ties(spark):
     templates = [("B", "free for all"), ("A", "Free for all!"), ("C", "ask first please")]
     long = "Some words here.\n" * 50_000 + "Free for all. Ask first, please."
