@@ -1,9 +1,10 @@
 """Licenses in texts, by the Dice coefficient between their word bigrams and those of templates.
 
 A license may be a file of its own or one sentence in a long page, so a document is compared as a
-whole and by each of its paragraphs, lines and sentences. Two exact rules spare nearly all of that
-work. Sets of m and n bigrams can't score more than 2 min(m, n) / (m + n), which leaves each passage
-few templates. And a document without any of a few anchor bigrams can't match anywhere.
+whole, by each of its paragraphs, lines and sentences, and by runs of consecutive pieces, where a
+piece ends with a line or a sentence. Two exact rules spare nearly all of that work. Sets of m and n
+bigrams can't score more than 2 min(m, n) / (m + n), which leaves each passage few templates and
+bounds the runs. And a document without any of a few anchor bigrams can't match anywhere.
 
 Everything is DataFrame operations. Only the templates are broadcast, and no text is shuffled.
 """
@@ -11,7 +12,7 @@ Everything is DataFrame operations. Only the templates are broadcast, and no tex
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringrank.llm.corpus import identified_texts
@@ -66,13 +67,17 @@ def license_matches(
     `templates` pairs each license with one of its wordings. Returns `doc_id`, the passage's `scope`
     and its `number` from 0, and of its closest template the `license`, the `dice` and the number of
     `shared` bigrams. A tie goes to the license that is first by name.
+
+    A passage of the scope `run` has the number of its first piece among those with words. Of runs
+    that overlap, the one with the highest product of `shared` and `dice` is returned, so a part of
+    one license doesn't count as another.
     """
     return _matches(identified_texts(docs), templates, percent)
 
 
-def _words() -> Column:
+def _words(text: Column | str = "text") -> Column:
     """The runs of letters and of digits in `text`, in lower case."""
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|[0-9]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|[0-9]+"), 0)
 
 
 def _standard(word: Column) -> Column:
@@ -89,7 +94,9 @@ def _matches(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: in
     index = known.select("template", "license", "wanted", F.explode("bigrams").alias("bigram"))
     if not fits_broadcast(index):
         raise ValueError("the templates are too large to send to every executor")
-    passages = _with_bigrams(_passages(texts.where(_holds_any(_anchors(known, percent)))))
+    anchored = texts.where(_holds_any(_anchors(known, percent)))
+    runs = _without_overlaps(_best_runs(_windows(anchored, known, percent), percent))
+    passages = _with_bigrams(_passages(anchored))
     sized = passages.select("doc_id", "scope", "number", "bigrams", F.size("bigrams").alias("size"))
     closest = F.expr("min_by(struct(license, dice, shared), struct(-dice, license, -shared))")
     return (
@@ -103,6 +110,7 @@ def _matches(texts: DataFrame, templates: Sequence[tuple[str, str]], percent: in
         .groupBy("doc_id", "scope", "number")
         .agg(closest.alias("closest"))
         .select("doc_id", "scope", "number", "closest.*")
+        .unionByName(runs)
     )
 
 
@@ -130,6 +138,109 @@ def _passages(texts: DataFrame) -> DataFrame:
     return by_scope.select("doc_id", "scope", F.posexplode("cut").alias("number", "text"))
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns by a generator, which the optimizer can't copy into lambdas or filters."""
+    fields = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Per document: its `bigrams` in order, each word's `piece`, and the pieces' word `offsets`."""
+    cut = F.split("text", f"{_BREAKS['line']}|{_BREAKS['sentence']}")
+    words = F.transform(cut, lambda piece: F.transform(_words(piece), _standard))
+    split = _computed_once(texts, pieces=F.filter(words, lambda piece: F.size(piece) > 0))
+    owners = F.expr("flatten(transform(pieces, (words, at) -> array_repeat(at, size(words))))")
+    flat = _computed_once(split, words=F.flatten("pieces"), piece=owners)
+    offsets = "filter(sequence(0, size(piece)), at -> NOT get(piece, at - 1) <=> get(piece, at))"
+    placed = _computed_once(flat, bigrams=_bigrams(F.col("words")), offsets=F.expr(offsets))
+    return placed.select("doc_id", "bigrams", "piece", "offsets")
+
+
+def _windows(texts: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
+    """Per template and piece where one of its bigrams starts: the bigrams `ahead` of that piece.
+
+    A window doubles until it has too many distinct bigrams to match, or repeats all of its first
+    piece, so that longer runs equal those from the next piece. Per bigram, `ends` has the `last`
+    piece and the `length` in bigrams of the shortest run that holds it.
+    """
+    wordings = templates.select("license", "wanted", F.col("bigrams").alias("wording"))
+    listed = "','".join(sorted({bigram for row in wordings.collect() for bigram in row.wording}))
+    hits = F.expr(f"filter(arrays_zip(bigrams, piece), hit -> hit.bigrams IN ('{listed}'))")
+    docs = _computed_once(_pieces(texts), hits=hits)
+    docs = _computed_once(docs, held=F.array_distinct("hits.bigrams"))
+    enough = f"size(array_intersect(wording, held)) * {200 - percent} >= {percent} * wanted"
+    firsts = "array_distinct(filter(hits, hit -> array_contains(wording, hit.bigrams)).piece)"
+    start, own = "offsets[number]", "(offsets[number + 1] - offsets[number])"
+    bound = f"wanted * {200 - percent} div {percent}"
+    is_far_enough = f"""reach >= size(bigrams) - {start}
+        OR size(array_distinct(slice(bigrams, {start} + 1, reach))) > {bound}
+        OR reach > {own} AND size(array_except(
+            slice(bigrams, {start} + 1, {own}), slice(bigrams, {start} + {own} + 1, reach - {own})
+        )) = 0"""
+    reaches = f"""transform(
+        sequence(1, int(log2(size(bigrams))) + 1),
+        step -> int(least(shiftleft({bound}, step), size(bigrams)))
+    )"""
+    window = f"""struct(
+        number AS number,
+        slice(bigrams, {start} + 1, reach) AS ahead,
+        transform(
+            slice(piece, {start} + 2, reach),
+            at -> struct(at AS last, offsets[at + 1] - {start} - 1 AS length)
+        ) AS ends
+    )"""
+    windows = f"""transform({firsts}, number -> aggregate(
+        {reaches},
+        int(null),
+        (found, reach) -> coalesce(found, if({is_far_enough}, reach, null)),
+        reach -> {window}
+    ))"""
+    pairs = docs.join(F.broadcast(wordings), F.expr(enough))
+    return pairs.select("doc_id", *wordings.columns, F.inline(F.expr(windows)))
+
+
+def _best_runs(windows: DataFrame, percent: int) -> DataFrame:
+    """The strongest match from the start of each window. Its last piece adds a shared bigram."""
+    gaining = """array_distinct(transform(
+        array_intersect(ahead, wording), bigram -> ends[int(array_position(ahead, bigram)) - 1]
+    ))"""
+    counted = f"""transform(filter({gaining}, run -> run.length <= size(ahead)), run -> struct(
+        run.last AS last,
+        size(array_distinct(slice(ahead, 1, run.length))) + wanted AS total,
+        bigint(size(array_intersect(slice(ahead, 1, run.length), wording))) AS shared
+    ))"""
+    matching = f"filter({counted}, run -> 200 * run.shared >= {percent} * bigint(run.total))"
+    ranked = f"""sort_array(transform({matching}, run -> struct(
+        -2 * run.shared * run.shared / run.total AS rank,
+        license,
+        run.last - number AS extent,
+        number,
+        run.last AS last,
+        2 * run.shared / run.total AS dice,
+        run.shared AS shared
+    )))"""
+    return windows.selectExpr("doc_id", f"explode(slice({ranked}, 1, 1)) AS run")
+
+
+def _without_overlaps(runs: DataFrame) -> DataFrame:
+    """In each chain of overlapping runs, take them from the strongest on wherever there is room."""
+    in_order = Window.partitionBy("doc_id").orderBy("run.number")
+    covered = F.max("run.last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    chosen = """aggregate(runs, slice(runs, 1, 1), (kept, run) -> if(
+        exists(kept, other -> other.number <= run.last AND run.number <= other.last),
+        kept,
+        concat(kept, array(run))
+    ))"""
+    return (
+        runs.withColumn("is_apart", F.col("run.number") > covered)
+        .withColumn("chain", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "chain")
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        .select("doc_id", F.inline(F.expr(chosen)))
+        .select("doc_id", F.lit("run").alias("scope"), "number", "license", "dice", "shared")
+    )
+
+
 def _anchors(templates: DataFrame, percent: int) -> list[str]:
     """Bigrams, in all their synonyms, of which every match contains one.
 

@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -68,6 +68,49 @@ def test_equivalent_wordings_match_in_full(spark):
     assert found == {number: (name, 1) for number, name in enumerate(cases.values())}
 
 
+def test_licenses_of_several_paragraphs_are_found_in_long_texts(spark):
+    def header(*parts: str) -> str:
+        spaced = re.sub(r"\n(?=[1-3]\. |THIS SOFTWARE IS)", "\n\n", "".join(parts))
+        return f"Copyright 2020 Example\nAll rights reserved.\n{spaced}"
+
+    filler, reserved = textwrap.fill(" ".join(prose(600, 1))), "All-Rights-Reserved"
+    two = header(wordings.BSD_CLAUSES, wordings.BSD_DISCLAIMER)
+    three = header(wordings.BSD_CLAUSES, wordings.BSD_THIRD_CLAUSE, wordings.BSD_DISCLAIMER)
+    cases = {
+        f"{two}\n\n{filler}": ["BSD-2-Clause"],
+        f"{three}\n\n{filler}": ["BSD-3-Clause"],
+        f"{filler}\n{textwrap.indent(three, '// ')}\n{filler}": ["BSD-3-Clause"],
+        f"{two}\n\n{three}\n\n{filler}": ["BSD-3-Clause", "BSD-2-Clause"],
+        f"{two}\nLicensed under\nthe ISC License\n{filler}": ["BSD-2-Clause", "ISC"],
+    }
+    found = by_id(scan_licenses(corpus(spark, enumerate(cases))), "license", "dice", "licenses")
+    for number, names in enumerate(cases.values()):
+        assert found[number] == (names[0], 1, sorted([reserved, *names]))
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_pruning_keeps_the_strongest_of_all_runs(spark, percent):
+    chance, words = random.Random(2), list("abcdefghi")
+    wanted = set(pairwise(words))
+    choices = [words[:3], words[3:6], words[6:], words[2:7], ["a"], ["x"], ["y", "z"]]
+    texts = [
+        [line for line in chance.choices(choices, k=10) for _ in range(chance.choice([1, 1, 9]))]
+        for _ in range(100)
+    ]
+
+    def strongest(lines: list[list[str]]) -> float:
+        bounds = combinations(range(len(lines) + 1), 2)
+        runs = (set(pairwise(sum(lines[start:stop], []))) for start, stop in bounds)
+        counts = ((len(run & wanted), len(run) + len(wanted)) for run in runs)
+        return max((2 * n * n / both for n, both in counts if 200 * n >= percent * both), default=0)
+
+    docs = corpus(spark, enumerate("\n".join(map(" ".join, lines)) for lines in texts))
+    runs = license_matches(docs, [("A", " ".join(words))], percent).where("scope = 'run'")
+    found = runs.selectExpr("doc_id", "shared * dice AS strength").groupBy("doc_id").max("strength")
+    expected = {number: best for number, best in enumerate(map(strongest, texts)) if best}
+    assert expected and by_id(found, "max(strength)") == pytest.approx(expected)
+
+
 def test_odd_rows_and_ties(spark):
     templates = [("B", "free for all"), ("A", "Free for all!"), ("C", "ask first please")]
     long = "Some words here.\n" * 50_000 + "Free for all. Ask first, please."
