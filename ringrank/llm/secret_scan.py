@@ -33,18 +33,24 @@ KNOWN_FORMS = {
 }
 RANDOM = "random"
 
-# Strings that tokenize badly without being secret, each optionally after a label such as `id=`.
-_HARMLESS = re.compile(
-    r"""(?:[A-Za-z0-9_/-]{0,64}[=_/-])?(?:
+# A segment of a run: a form that may tokenize badly without being secret, a label, or unknown.
+_SEGMENT = re.compile(
+    r"""(?:
         (?i:(?:[0-9a-f]{32}){1,4}|[0-9a-f]{40}|[0-9a-f]{56})  # digest from MD5 to SHA-512
-      | (?:md5|sha1|sha256|sha384|sha512)[-=][A-Za-z0-9+/_-]+=*  # named digest
+      | md5[-=][\w+/-]{22} | sha1[-=][\w+/-]{27} | sha256[-=][\w+/-]{43}  # named digest in base64
+      | sha384[-=][\w+/-]{64} | sha512[-=][\w+/-]{86}
       | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})  # UUID
       | [0-7][0-9A-HJKMNP-TV-Z]{25}  # ULID
       | Qm[1-9A-HJ-NP-Za-km-z]{44}  # content address
-      | [A-Z]{0,4}[0-9+/_=TZ-]+  # number, time or serial number
-      | [A-Z]?[a-z_/=+-]+ | [A-Z_/=+-]+  # words, maybe of a language that the vocabulary lacks
-    )/?""",
-    re.VERBOSE,
+      | [A-Z]{0,4}[0-9TZ]++  # number, time or serial number
+      | [A-Z]?[a-z]++ | [A-Z]++  # word, maybe of a language that the vocabulary lacks
+    )(?![A-Za-z0-9])
+    | (?:
+        (?:[A-Z]?[a-z]{1,12}|[A-Z]{1,12})[0-9]{1,4} | [a-z][0-9]{1,2}[a-z]  # label like v1 or k8s
+      | [A-Z]?[a-z]{2,12}(?:[A-Z][a-z]{2,12}|I[dD]){1,4}  # label like requestId
+    )(?=[=_/-])
+    | (?P<unknown>[A-Za-z0-9]+)""",
+    re.VERBOSE | re.ASCII,
 )
 
 # How the vocabulary's tokenizer splits text before merging bytes.
@@ -67,9 +73,10 @@ def find_secrets(
 
     Positions count code points, and the end is exclusive. The kinds are those of `KNOWN_FORMS`,
     whose spans cover the whole match and may overlap, and `random`: a run of at least `min_length`
-    key characters that touches no other span, isn't a known digest or identifier, and has at most
-    `max_characters_per_token` under the tiktoken rank file at `vocabulary_path`. That file is read
-    here and sent to the executors; by default it is taken from the folder in TOKENIZER_DIR.
+    key characters that touches no other span, isn't made of only digests, identifiers and words,
+    and has at most `max_characters_per_token`, as a whole or in an unknown part of that length.
+    Tokens are those of the tiktoken rank file at `vocabulary_path`. That file is read here and sent
+    to the executors; by default it is taken from the folder in TOKENIZER_DIR.
 
     Null and empty texts have no spans, and long ones are scanned in full. Every row is scanned on
     its own, even if its id is null or repeated. No rows give no rows.
@@ -85,9 +92,11 @@ def find_secrets(
         )
 
         def looks_random(run: str) -> bool:
-            if _HARMLESS.fullmatch(run):
-                return False
-            return characters_per_token(run, encoding) <= max_characters_per_token
+            return any(
+                characters_per_token(part, encoding) <= max_characters_per_token
+                for part in _suspect_parts(run)
+                if len(part) >= min_length
+            )
 
         for texts in batches:
             yield pa.array(_spans(texts, min_length, looks_random), pa.list_(_SPAN))
@@ -101,6 +110,18 @@ def characters_per_token(run: str, encoding: tiktoken.Encoding) -> float:
     return len(run) / sum(len(encoding.encode_ordinary(part)) for part in parts)
 
 
+def _suspect_parts(run: str) -> list[str]:
+    """Nothing if all segments are known, else the run, its unknown middle and each unknown segment.
+
+    The shorter parts keep the words of a long path from hiding a key among them.
+    """
+    unknown = [found.span() for found in _SEGMENT.finditer(run.rstrip("=")) if found["unknown"]]
+    if not unknown:
+        return []
+    bounds = [(0, len(run)), (unknown[0][0], unknown[-1][1]), *unknown]
+    return [run[start:end] for start, end in dict.fromkeys(bounds)]
+
+
 def _spans(
     texts: pa.Array, min_length: int, looks_random: Callable[[str], bool]
 ) -> list[list[Span]]:

@@ -50,6 +50,36 @@ def test_random_keys_are_found_and_digests_and_names_are_not(spark):
     assert list(found.values()).count([("random", 2, 42)]) >= 198
 
 
+def test_padded_keys_and_keys_beside_words_are_found(spark):
+    chance, alphabet = random.Random(4), string.ascii_letters + string.digits
+    keys = ["".join(chance.choices(alphabet, k=40)) for _ in range(500)]
+    long_path = "/services/organizations/notifications/{}/subscriptions/configuration"
+    forms = {
+        "padded": [base64.b64encode(chance.randbytes(16)).decode() for _ in keys],
+        "for URLs": [base64.urlsafe_b64encode(chance.randbytes(16)).decode() for _ in keys],
+        "long": [base64.b64encode(chance.randbytes(40)).decode() for _ in keys],
+        **{form: list(map(form.format, keys)) for form in ("{}_prod", "/v1/{}/send", long_path)},
+    }
+    texts = ["N1ciYVTMwXB25R3/sTJ/Kw==", *(run for runs in forms.values() for run in runs)]
+    spans = span_lists(find_secrets(corpus(spark, enumerate(texts))))
+    found = {run for number, run in enumerate(texts) if spans[number] == [("random", 0, len(run))]}
+    counts = [len(found.intersection(runs)) for runs in forms.values()]
+    assert min(counts) >= 490, counts
+    assert texts[0] in found
+
+
+def test_labeled_digests_and_identifiers_are_not_secrets(spark):
+    identifier, digest = uuid.uuid5(uuid.NAMESPACE_URL, "test"), hashlib.sha256()
+    texts = [
+        f"requestId={identifier}",
+        f"/k8s/v1/jobs/{identifier}/status",
+        f"X-Trace-ID={identifier}",
+        "sha256=" + digest.hexdigest().upper(),
+        "integrity=sha256-" + base64.b64encode(digest.digest()).decode(),
+    ]
+    assert not any(span_lists(find_secrets(corpus(spark, enumerate(texts)))).values())
+
+
 def test_odd_rows(spark):
     blob = base64.b64encode(random.Random(3).randbytes(300_000)).decode()
     rows = [(1, None), (1, ""), (None, "secret=abcdef"), (2, "x" * 10**6 + " " + blob)]
