@@ -28,6 +28,15 @@ def _bytes(value: Column, kind: str) -> Column:
     return 8 + (F.zeroifnull(F.octet_length(value)) if kind in ("string", "binary") else F.lit(0))
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table, marked to be broadcast if it measures small and to be shuffled otherwise.
+
+    Left alone, Spark goes by the size of its files, and rows that compress to a few megabytes can
+    fill gigabytes as a hash table.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -41,7 +50,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    return join_spread(rows, table, keys, how, spread_by)
+    return join_spread(rows, table.hint("merge"), keys, how, spread_by)
 
 
 def join_spread(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringrank.functions.joins import join_null_safe
+from ringrank.operators.lookups import measured
 from ringrank.sources.files import Location
 from ringrank.sources.layout import PART, Layout, PartFilter
 
@@ -323,7 +324,7 @@ class KeyedTable(Ledger):
         if not later:
             return first
         changes = scan(later)
-        untouched = join_null_safe(first, changes.select(*self.keys), self.keys, "anti")
+        untouched = join_null_safe(first, measured(changes.select(*self.keys)), self.keys, "anti")
         newest = self._newest(changes) if len(later) > 1 else changes
         return untouched.unionByName(newest.where("_change % 2 = 1"))
 

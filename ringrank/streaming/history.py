@@ -34,7 +34,7 @@ class _Touched:
     def _join(self, rows: DataFrame) -> DataFrame:
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self._rows), self._keys)
-        return join_spread(rows, self._rows, self._keys)
+        return join_spread(rows, self._rows.hint("merge"), self._keys)
 
 
 class Clients(_Touched):

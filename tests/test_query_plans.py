@@ -10,7 +10,7 @@ from ringrank import DEFAULTS
 from ringrank.operators import scoring, survival
 from ringrank.operators.groups import CROWDED_ROWS_SETTING
 from ringrank.operators.mornings import morning_scores
-from ringrank.plans import activity, activity_sql, loading, queues
+from ringrank.plans import activity, activity_sql, loading, queues, streams, streams_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes, read_pairs
 from ringrank.plans.scoring import call_outcomes, phone_metrics
@@ -102,3 +102,10 @@ def test_a_filter_on_the_date_prunes_a_stored_table(spark, tables, plan):
     stored = loading.daily_pair_rollup(spark, data_dir)
     one_day = stored.where(F.col("call_date") == date(2026, 3, 1))
     assert re.search(r"PartitionFilters: \[[^\]]*2026-03-01", plan(one_day))
+
+
+def test_many_revisions_in_small_files_are_not_broadcast(spark, tables, plan, no_broadcasts):
+    data_dir = tables(call_log=[call(f"2026-03-{1 + n // 2:02d}") for n in range(60)])
+    saturated = streams.stream_rolling_pressure(spark, data_dir)
+    assert "Broadcast" not in plan(saturated)
+    assert_same_rows(saturated, run_sql(data_dir, streams_sql.STREAM_ROLLING_PRESSURE))
