@@ -17,6 +17,7 @@ from ringrank.operators.lookups import join_spread
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
 from ringrank.operators.scoring import with_client_scores, with_layer_score
+from ringrank.operators.tasks import by_keys, evenly
 from ringrank.settings import LAYERS, Settings
 from ringrank.sources.scratch import materialize
 
@@ -29,10 +30,12 @@ def morning_scores(outcomes: DataFrame, settings: Settings) -> DataFrame:
 
     The calls of ordinary clients are shuffled once and need no join. Those of crowded clients are
     summed per day first, so that no window holds more rows than the calendar has days, and the
-    calls of a crowded day are salted on their way back to its history.
+    calls of a crowded day are salted on their way back to its history. Either way a partition of
+    the result holds a limited number of calls, as models keep theirs in memory while they train.
     """
 
     def by_window(calls: DataFrame) -> DataFrame:
+        calls = by_keys(calls, CLIENT)
         for layer, keys in _LAYER_KEYS.items():
             calls = _with_history(calls, layer, keys, settings)
         return calls
@@ -44,7 +47,7 @@ def morning_scores(outcomes: DataFrame, settings: Settings) -> DataFrame:
         for (layer, keys), days in zip(_LAYER_KEYS.items(), (client_days, pair_days)):
             history = _with_history(days, layer, keys, settings).drop(*_COUNTS)
             joined = join_spread(joined, history, [*keys, "day"], "left", calls.columns, like=calls)
-        return joined
+        return evenly(joined, calls.count())
 
     calls = of_clients(outcomes).withColumns(
         {
