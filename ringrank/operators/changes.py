@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.joins import join_null_safe
 from ringrank.functions.phones import as_dialed
-from ringrank.operators.lookups import lookup
+from ringrank.operators.lookups import Screen, without_ids
 from ringrank.operators.metrics import PAIR, PHONE_METRICS, days_since_last, pair_metrics
 from ringrank.operators.outcomes import of_clients
 from ringrank.settings import Settings
@@ -40,7 +40,7 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, version: str) -> DataF
 def changed_log(calls: DataFrame, changes: DataFrame) -> DataFrame:
     """The calls that exist after the `usable_changes`."""
     latest = materialize(latest_changes(changes))
-    unchanged = lookup(calls, latest.select("call_id"), ["call_id"], "anti")
+    unchanged = without_ids(calls, latest, "call_id")
     return unchanged.unionByName(latest.where("NOT is_deleted").select(*CALL_COLUMNS))
 
 
@@ -54,10 +54,11 @@ def _owner() -> Column:
 
 
 def touched_owners(known: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """The `owners` that any version of the changed calls has or had."""
+    """The `owners` that any version of the changed calls has or had, and a few others."""
     low, high = changed_ids.agg(F.min("call_id"), F.max("call_id")).first()
     nearby = known.where(F.col("call_id").between(low, high))
-    return materialize(lookup(nearby, changed_ids, ["call_id"], "semi").select("owner").distinct())
+    changed = Screen(changed_ids, "call_id").flag(nearby, "is_changed").where("is_changed")
+    return materialize(changed.select("owner").distinct())
 
 
 def refreshed_metrics(
@@ -66,17 +67,18 @@ def refreshed_metrics(
     """The `pair_metrics` of `outcomes`, given `stored` ones that only `touched` owners depart from.
 
     One pass takes the calls of those pairs, which are summed up again, and the calls of the fatigue
-    window. All other pairs keep their lifetime figures and merely age.
+    window. All other pairs keep their lifetime figures and merely age. The pairs are picked by a
+    `Screen`, so no call is shuffled for that; one picked needlessly gets the figures that it had.
     """
-    flags = touched.withColumn("is_touched", F.lit(True))
+    screen = Screen(touched, "owner")
 
     def flagged(rows: DataFrame) -> DataFrame:
-        return lookup(rows.withColumn("owner", _owner()), flags, ["owner"], "left")
+        return screen.flag(rows.withColumn("owner", _owner()), "is_touched")
 
     needed = flagged(of_clients(outcomes)).where("is_touched OR is_recent")
     counted = materialize(pair_metrics(needed, settings))
     window = ["attempts_30d_phone", "answered_30d_phone"]
-    untouched = flagged(stored).where("is_touched IS NULL").drop(*window)
+    untouched = flagged(stored).where("NOT is_touched").drop(*window)
     aged = (
         join_null_safe(untouched, counted.select(*PAIR, *window), PAIR, "left")
         .fillna(0, window)

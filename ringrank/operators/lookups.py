@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds a large part of the rows. Null keys match."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.joins import join_null_safe
 from ringrank.operators.groups import crowded_groups, crowded_rows, shuffle_partitions
+from ringrank.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.ringrank.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -14,12 +16,20 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD = 64
 
+# A row of a `Screen`: its 64-bit words, its size in a broadcast, and the keys it is meant for.
+_BLOCK_WORDS = 16
+_BLOCK_BYTES = _ROW_OVERHEAD + 8 * (_BLOCK_WORDS + 4)
+_BLOCK_KEYS = 2 * _BLOCK_WORDS
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough for every executor to get a copy."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     width = sum((_bytes(table[name], kind) for name, kind in table.dtypes), F.lit(_ROW_OVERHEAD))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(width)).first()[0] or 0) <= _broadcast_bytes(table)
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _bytes(value: Column, kind: str) -> Column:
@@ -53,6 +63,50 @@ def lookup(
     return join_spread(rows, table.hint("merge"), keys, how, spread_by)
 
 
+class Screen:
+    """A Bloom filter of a table's whole-number `key`, small enough to broadcast for any table.
+
+    It flags every row whose key is in the table, and a few others; more of them once the table has
+    more keys than a broadcast has room for.
+    """
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        wanted, room = math.ceil(table.count() / _BLOCK_KEYS), _broadcast_bytes(table)
+        blocks = max(1, min(wanted, room // _BLOCK_BYTES))
+        code = f"xxhash64(bigint({key}))"
+        bits = (f"shiftleft(1L, int(shiftright({code}, {6 * n}) & 63))" for n in range(4))
+        self._bits = F.expr(" | ".join(bits))
+        self._word = F.expr(f"int(pmod(shiftright({code}, 24), {_BLOCK_WORDS}))")
+        self._block = F.expr(f"pmod(shiftright({code}, 32), {blocks})")
+        places = table.select(
+            self._block.alias("_block"), self._word.alias("word"), self._bits.alias("bits")
+        )
+        words = F.array(*(F.expr(f"bit_or(if(word = {n}, bits, 0L))") for n in range(_BLOCK_WORDS)))
+        # A key's place is far narrower than a block, so blocks are put together after the shuffle.
+        filled = places.repartition("_block").groupBy("_block").agg(words.alias("_words"))
+        self._blocks = materialize(filled)
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the flag under `name`. No row is shuffled, and equal keys get equal flags."""
+        joined = rows.join(F.broadcast(self._blocks), self._block == F.col("_block"), "left")
+        is_set = F.col("_words")[self._word].bitwiseAND(self._bits).eqNullSafe(self._bits)
+        return joined.withColumn(name, is_set).drop("_block", "_words")
+
+
+def without_ids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number `key` isn't in `table`, where most rows stay.
+
+    If the ids are too many to broadcast, only the rows that a `Screen` flags are shuffled and
+    compared. Both inputs are then read several times: materialize them if they are costly.
+    """
+    ids = table.select(key)
+    if fits_broadcast(ids):
+        return join_null_safe(rows, F.broadcast(ids), [key], "anti")
+    flagged = Screen(ids, key).flag(rows, "_suspect")
+    clear, suspects = (flagged.where(f"{no} _suspect").drop("_suspect") for no in ("NOT", ""))
+    return clear.unionByName(join_spread(suspects, ids.hint("merge"), [key], "anti", like=rows))
+
+
 def join_spread(
     rows: DataFrame,
     table: DataFrame,
