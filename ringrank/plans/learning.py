@@ -31,7 +31,7 @@ from ringrank.operators.scoring import score_pairs
 from ringrank.operators.snapshots import snapshot_pairs
 from ringrank.plans.common import read_calls, read_log, read_outcomes, read_pairs, run_output
 from ringrank.plans.queues import daily_dialer_feed
-from ringrank.settings import DEFAULTS, Settings, Weights, midnight
+from ringrank.settings import DEFAULTS, LAYERS, Settings, Weights, midnight
 from ringrank.sources.outputs import Output
 from ringrank.sources.scratch import materialize, output_folder
 from ringrank.sources.tables import read_table, small_table
@@ -39,6 +39,13 @@ from ringrank.sources.tables import read_table, small_table
 TREES = 12
 DEPTH = 3
 
+# All that the three answer models need to know about a call.
+_HISTORY = ("attempts", "answered", "answer_rate", "days_since_last", "attempts_30d")
+_MODEL_INPUTS = (
+    *("call_id", "call_ts", "is_answered", "score_final"),
+    *(f"{name}_{layer}" for layer in LAYERS for name in _HISTORY),
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -186,7 +193,7 @@ def saved_model_scores(
 def _train_missing(spark: SparkSession, data_dir: str, settings: Settings, folder: str) -> None:
     trainers = {"logistic": _train_logistic, "boosted": _train_trees, "mapping": _train_mapping}
     if missing := [name for name in trainers if not is_saved(spark, f"{folder}/{name}")]:
-        mornings = materialize(_read_mornings(spark, data_dir, settings))
+        mornings = materialize(_read_mornings(spark, data_dir, settings).select(*_MODEL_INPUTS))
         for name in missing:
             trainers[name](mornings, settings, f"{folder}/{name}")
 
