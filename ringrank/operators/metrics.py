@@ -9,6 +9,7 @@ from ringrank.functions.columns import named
 from ringrank.functions.rates import plain_rate
 from ringrank.operators.groups import Aggregate, aggregate_columns
 from ringrank.operators.outcomes import of_clients
+from ringrank.operators.tasks import by_keys
 from ringrank.settings import Settings
 
 CLIENT = ("client_id",)
@@ -111,10 +112,10 @@ def metrics_from_cells(cells: DataFrame, settings: Settings) -> DataFrame:
     """All phone metrics from totals per pair, campaign and mailing.
 
     Once a pair's cells are together, the two distinct counts need neither a further shuffle nor a
-    set in memory.
+    set in memory. The cells go to as many tasks as it takes to keep each one's hash tables small.
     """
     totals = (
-        cells.repartition(*PAIR)
+        by_keys(cells, PAIR)
         .selectExpr("*", SIGHTINGS)
         .groupBy(*PAIR, "seen", "id")
         .agg(*merged_totals(where="seen = 'campaign'"))

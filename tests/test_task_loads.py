@@ -1,6 +1,7 @@
 """More calls must mean more tasks, not larger ones. All rows are made up for the tests."""
 
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from ringrank.models import boosted
 from ringrank.operators.groups import CROWDED_ROWS_SETTING
 from ringrank.operators.mornings import morning_scores
 from ringrank.operators.tasks import TASK_ROWS_SETTING
+from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes
-from tests.support import call, spark_settings, write_tables
+from tests.support import assert_same_rows, call, spark_settings, write_tables
 
 CALLS = 2_000
 SMALL_TASKS = {TASK_ROWS_SETTING: "100"}
@@ -39,3 +41,25 @@ def test_trees_train_on_partitions_of_limited_size(spark, log):
         examples = boosted.tree_examples(mornings, DEFAULTS)
     loads = [rows for _, rows in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == CALLS and max(loads) <= 200
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "maintained_log_scores",
+    ],
+)
+def test_a_job_takes_as_many_tasks_as_its_calls_need(spark, log, name):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with spark_settings(spark, SMALL_TASKS):
+            found = JOBS[name](spark, log).toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    after_shuffles = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
+    stages = filter(None, map(tracker.getStageInfo, after_shuffles))
+    assert max(stage.numTasks for stage in stages) >= CALLS / 100
+    assert_same_rows(found, JOBS[name](spark, log))
