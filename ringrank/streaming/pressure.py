@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import day_number, interval
 from ringrank.functions.columns import sums
+from ringrank.operators.groups import Groups
 from ringrank.operators.metrics import CLIENT, PAIR
 from ringrank.operators.outcomes import of_clients
+from ringrank.operators.tasks import by_keys
 from ringrank.settings import Settings
 from ringrank.sources.layout import Layout
 from ringrank.sources.outputs import KeyedTable
@@ -38,8 +40,7 @@ def saturated_clients(calls: DataFrame, settings: Settings, folder: str) -> Live
     def revise(events: DataFrame, batch: int, table: KeyedTable) -> Revision:
         history.append(events, batch)
         stretches = (
-            Spans(events, CLIENT)
-            .events_in(history, settings.window)
+            by_keys(Spans(events, CLIENT).events_in(history, settings.window), CLIENT)
             .selectExpr(*CLIENT, "span_start", "span_end", steps)
             .select(
                 *CLIENT,
@@ -72,16 +73,27 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
     limit, window = settings.saturation("phone"), interval(settings.window)
     stretch = Window.partitionBy(*PAIR, "stretch")
 
-    def outermost(events: DataFrame) -> DataFrame:
-        number = F.floor(day_number("event_ts") / settings.window_days)
-        events = events.withColumn("stretch", number)
+    def by_one_sort(events: DataFrame) -> DataFrame:
+        in_time = stretch.orderBy("event_ts", "call_id")
+        earlier, later = (shift("stretch", limit).over(in_time) for shift in (F.lag, F.lead))
+        marked = events.withColumn("is_outer", earlier.isNull() | later.isNull())
+        return marked.where("is_outer").drop("is_outer").distinct()
+
+    def from_both_ends(events: DataFrame) -> DataFrame:
+        # Spark applies a limit on a rank before the shuffle, so a crowded pair swamps no task.
         first, last = (
             events.withColumn("place", F.row_number().over(stretch.orderBy(*order)))
             .where(F.col("place") <= limit)
             .drop("place")
             for order in (["event_ts", "call_id"], [F.desc("event_ts"), F.desc("call_id")])
         )
-        return first.union(last).distinct().drop("stretch")
+        return first.union(last).distinct()
+
+    def outermost(events: DataFrame) -> DataFrame:
+        number, count = F.floor(day_number("event_ts") / settings.window_days), events.count()
+        pairs = Groups.of(events.withColumn("stretch", number), PAIR)
+        kept = pairs.branch(lambda rows: by_one_sort(by_keys(rows, PAIR, count)), from_both_ends)
+        return kept.rows().drop("stretch")
 
     history = event_history(calls.sparkSession, folder, outermost)
     in_order = Window.partitionBy(*PAIR).orderBy("call_ts", "call_id")
@@ -90,7 +102,7 @@ def saturation_alerts(calls: DataFrame, settings: Settings, folder: str) -> Live
         history.append(events, batch)
         spans = Spans(events, PAIR)
         alerts = (
-            spans.events_in(history, settings.window)
+            by_keys(spans.events_in(history, settings.window), PAIR)
             .withColumnRenamed("event_ts", "call_ts")
             .withColumns(
                 {

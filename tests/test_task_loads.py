@@ -11,9 +11,11 @@ from ringrank.models import boosted
 from ringrank.operators.groups import CROWDED_ROWS_SETTING
 from ringrank.operators.mornings import morning_scores
 from ringrank.operators.tasks import TASK_ROWS_SETTING
+from ringrank.plans import streams_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes
-from tests.support import assert_same_rows, call, spark_settings, write_tables
+from ringrank.sources.outputs import KeyedTable
+from tests.support import assert_same_rows, call, run_sql, spark_settings, write_tables
 
 CALLS = 2_000
 SMALL_TASKS = {TASK_ROWS_SETTING: "100"}
@@ -63,3 +65,18 @@ def test_a_job_takes_as_many_tasks_as_its_calls_need(spark, log, name):
     stages = filter(None, map(tracker.getStageInfo, after_shuffles))
     assert max(stage.numTasks for stage in stages) >= CALLS / 100
     assert_same_rows(found, JOBS[name](spark, log))
+
+
+@pytest.mark.parametrize("name", ["stream_saturation_alerts", "stream_rolling_pressure"])
+def test_a_batch_takes_as_many_tasks_as_its_calls_need(spark, log, monkeypatch, name):
+    merge, tasks = KeyedTable.merge, []
+
+    def merge_and_note(table, rows, *withdrawn, batch):
+        tasks.append(rows.rdd.getNumPartitions())
+        merge(table, rows, *withdrawn, batch=batch)
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_and_note)
+    with spark_settings(spark, {**SMALL_TASKS, CROWDED_ROWS_SETTING: "100"}):
+        table = JOBS[name](spark, log, batches=1)
+    assert min(tasks) > 10
+    assert_same_rows(table, run_sql(log, getattr(streams_sql, name.upper())))
