@@ -49,6 +49,7 @@ def test_trees_train_on_partitions_of_limited_size(spark, log):
     "name",
     [
         "maintained_log_scores",
+        "contact_scores",
     ],
 )
 def test_a_job_takes_as_many_tasks_as_its_calls_need(spark, log, name):
