@@ -58,6 +58,7 @@ def test_trees_train_on_partitions_of_limited_size(spark, log):
         "score_invariants",
         "score_to_probability",
         "weight_calibration",
+        "queue_best_phone",
     ],
 )
 def test_a_job_takes_as_many_tasks_as_its_calls_need(spark, log, name):
