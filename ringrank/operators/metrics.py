@@ -9,7 +9,7 @@ from ringrank.functions.columns import named
 from ringrank.functions.rates import plain_rate
 from ringrank.operators.groups import Aggregate, aggregate_columns
 from ringrank.operators.outcomes import of_clients
-from ringrank.operators.tasks import by_keys
+from ringrank.operators.tasks import by_keys, stored_rows
 from ringrank.settings import Settings
 
 CLIENT = ("client_id",)
@@ -102,20 +102,32 @@ def pair_metrics(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """All phone metrics, one row per pair.
 
     Calls are summed per campaign and mailing first, which leaves even a test line with one row per
-    mailing. Two `count_distinct` would instead copy every call three times before shuffling.
+    mailing and input partition. Two `count_distinct` would instead copy every call three times
+    before shuffling.
     """
-    cells = of_clients(outcomes).groupBy(*CELL).agg(*named(**TOTALS))
-    return metrics_from_cells(cells, settings)
+    count = stored_rows(outcomes)
+    return metrics_from_cells(cell_totals(outcomes, count), settings, count)
 
 
-def metrics_from_cells(cells: DataFrame, settings: Settings) -> DataFrame:
-    """All phone metrics from totals per pair, campaign and mailing.
+def cell_totals(outcomes: DataFrame, count: int | None = None) -> DataFrame:
+    """Totals per pair, campaign and mailing: a row for each input partition that has such calls.
+
+    The `count` calls are shuffled before they are summed, as the hash table of a scanning task
+    would grow with all that its files hold. Keeping the partitions apart spreads a hot cell.
+    """
+    keys = (*CELL, "_partition")
+    calls = of_clients(outcomes).withColumn("_partition", F.spark_partition_id())
+    return by_keys(calls, keys, count).groupBy(*keys).agg(*named(**TOTALS)).drop("_partition")
+
+
+def metrics_from_cells(cells: DataFrame, settings: Settings, count: int | None = None) -> DataFrame:
+    """All phone metrics from the totals of `count` calls; a cell may come in several rows.
 
     Once a pair's cells are together, the two distinct counts need neither a further shuffle nor a
     set in memory. The cells go to as many tasks as it takes to keep each one's hash tables small.
     """
     totals = (
-        by_keys(cells, PAIR)
+        by_keys(cells, PAIR, count)
         .selectExpr("*", SIGHTINGS)
         .groupBy(*PAIR, "seen", "id")
         .agg(*merged_totals(where="seen = 'campaign'"))

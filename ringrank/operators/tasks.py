@@ -19,10 +19,10 @@ DEFAULT_TASK_ROWS = 400_000
 # Beyond so many tasks, the session must ask for more shuffle partitions itself.
 _MAX_TASKS = 20_000
 
-# About what a call takes in a Parquet file.
+# What a call is taken to need in a file that doesn't state its number of rows.
 _STORED_ROW_BYTES = 16
 
-# The mean size of the files is taken from this many.
+# The mean number of rows in a file is taken from this many.
 _SIZED_FILES = 32
 
 
@@ -31,7 +31,7 @@ def by_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> D
 
     Without `count` it is estimated from the files that the rows come from, which takes no scan.
     """
-    tasks = task_count(rows, _stored_rows(rows) if count is None else count)
+    tasks = task_count(rows, stored_rows(rows) if count is None else count)
     usual = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
     return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
 
@@ -48,10 +48,16 @@ def task_count(rows: DataFrame, count: int) -> int:
     return min(math.ceil(count / share), max(_MAX_TASKS, shuffle_partitions(rows)))
 
 
-def _stored_rows(rows: DataFrame) -> int:
+def stored_rows(rows: DataFrame) -> int:
+    """About how many rows the files behind `rows` hold, however well they are compressed."""
     files = sorted(rows.inputFiles())
     if not files:
         return 0
     sized = files[:: math.ceil(len(files) / _SIZED_FILES)]
-    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in sized)
-    return size * len(files) // len(sized) // _STORED_ROW_BYTES
+    count = sum(_file_rows(Location(rows.sparkSession, unquote(file))) for file in sized)
+    return count * len(files) // len(sized)
+
+
+def _file_rows(file: Location) -> int:
+    stated = file.parquet_rows()
+    return file.size() // _STORED_ROW_BYTES if stated is None else stated

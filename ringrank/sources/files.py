@@ -17,7 +17,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -38,6 +39,21 @@ class Location:
         """The bytes of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def parquet_rows(self) -> int | None:
+        """The number of rows that a Parquet file's footer states; None for any other file."""
+        stream = self._system.open(self._path)
+        try:
+            if bytes(stream.readNBytes(4)) != b"PAR1":
+                return None
+        finally:
+            stream.close()
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(self._system.getConf(), self._path)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def names(self) -> list[str]:
         """The sorted names inside a folder; none if the folder doesn't exist."""
         if not self.exists():
