@@ -53,6 +53,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
 @pytest.mark.parametrize(
     "name",
     [
+        "contact_scores",
         "phone_metrics",
     ],
 )
