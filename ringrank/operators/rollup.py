@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringrank.functions.clock import on_dates
 from ringrank.functions.columns import named
-from ringrank.operators.metrics import CELL, PAIR, TOTALS, merged_totals, metrics_from_cells
+from ringrank.operators.metrics import PAIR, TOTALS, cell_totals, metrics_from_cells
 from ringrank.operators.outcomes import of_clients
 from ringrank.settings import Settings
 from ringrank.sources.schemas import CALL_COLUMNS
@@ -74,7 +74,5 @@ def metrics_from_days(
         .withColumn("answered_30d_phone", F.col("answered_phone") * is_recent)
         .drop("call_date")
     )
-    calls = of_clients(outcomes).where(on_dates("call_ts", log_dates))
-    from_log = calls.groupBy(*CELL).agg(*named(**TOTALS))
-    cells = whole_days.unionByName(from_log).groupBy(*CELL).agg(*merged_totals())
-    return metrics_from_cells(cells, settings)
+    from_log = cell_totals(outcomes.where(on_dates("call_ts", log_dates)))
+    return metrics_from_cells(whole_days.unionByName(from_log), settings)

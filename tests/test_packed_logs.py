@@ -1,6 +1,6 @@
 """Task loads must not depend on how well a log compresses. All rows are made up for the tests."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringrank import DEFAULTS
-from ringrank.operators import metrics, tasks
+from ringrank.operators import metrics, rollup, tasks
 from ringrank.plans import scoring_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes
@@ -55,6 +55,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
     [
         "contact_scores",
         "contact_scores_distinct_codes",
+        "contact_scores_from_rollup",
         "phone_metrics",
     ],
 )
@@ -95,3 +96,12 @@ def test_the_calls_of_one_hot_cell_are_summed_by_many_tasks(spark, tables):
 def test_files_without_a_footer_are_judged_by_their_size(spark, tmp_path):
     (tmp_path / "calls.csv").write_text("1,1187654321,30\n" * 100)
     assert tasks.stored_rows(spark.read.csv(str(tmp_path))) == 100
+
+
+def test_a_task_that_scans_the_summary_keeps_no_table_of_pairs(spark, packed, capsys):
+    outcomes = read_outcomes(spark, packed, DEFAULTS)
+    log_dates = {date(2026, 6, 29), *rollup.cut_dates(DEFAULTS)}
+    days = materialize(rollup.pair_days(outcomes).where(~F.col("call_date").isin(log_dates)))
+    pairs = rollup.metrics_from_days(days, outcomes, log_dates, DEFAULTS)
+    assert not _sums_before_a_shuffle(pairs, capsys)
+    assert_same_rows(pairs, run_sql(packed, scoring_sql.PHONE_METRICS))
