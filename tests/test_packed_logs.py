@@ -56,6 +56,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
         "contact_scores",
         "contact_scores_distinct_codes",
         "contact_scores_from_rollup",
+        "daily_queue_run",
         "phone_metrics",
     ],
 )
