@@ -58,6 +58,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
         "contact_scores_from_rollup",
         "daily_queue_run",
         "phone_metrics",
+        "queue_top_phones",
     ],
 )
 def test_tasks_follow_the_calls_rather_than_their_bytes(spark, packed, name):
