@@ -59,6 +59,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
         "daily_queue_run",
         "phone_metrics",
         "queue_top_phones",
+        "score_invariants",
     ],
 )
 def test_tasks_follow_the_calls_rather_than_their_bytes(spark, packed, name):
