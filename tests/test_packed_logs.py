@@ -62,6 +62,7 @@ def _sums_before_a_shuffle(rows, capsys) -> bool:
         "score_invariants",
         "score_to_probability",
         "weight_calibration",
+        "queue_best_phone",
     ],
 )
 def test_tasks_follow_the_calls_rather_than_their_bytes(spark, packed, name):
