@@ -17,6 +17,7 @@ from ringrank.functions import formula
 from ringrank.functions.columns import named
 from ringrank.functions.rates import Rate, plain_rate
 from ringrank.operators.groups import Groups, aggregate_columns
+from ringrank.operators.lookups import measured
 from ringrank.operators.metrics import CLIENT, CLIENT_METRICS, PAIR, PHONE_METRICS, client_totals
 from ringrank.settings import Settings, decimal_product
 from ringrank.sources.scratch import materialize
@@ -182,7 +183,7 @@ def first_two(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 def with_client_code(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Add the register's code to a table with few rows per client; null if unregistered."""
-    return rows.join(register, "client_id", "left")
+    return rows.join(measured(register), "client_id", "left")
 
 
 def with_best_phone_flag(ranked: DataFrame) -> DataFrame:
