@@ -139,7 +139,7 @@ def rank_pairs(
     phones = phone_layer(pairs, settings, keys, keep, rate)
     clients = _ranked(by_client(phones, keys)).with_totals(**client_totals(phones.columns))
     if register is not None:
-        clients = clients.with_lookup(register)
+        clients = clients.with_lookup(measured(register))
     return with_client_scores(clients.rows(), settings, rate)
 
 

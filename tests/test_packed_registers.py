@@ -2,9 +2,13 @@
 
 import pytest
 
+from ringrank import DEFAULTS
+from ringrank.operators import metrics, scoring
 from ringrank.operators.lookups import BROADCAST_BYTES_SETTING
-from ringrank.plans import queues_sql
+from ringrank.plans import queues_sql, scoring_sql
 from ringrank.plans.catalog import JOBS
+from ringrank.plans.common import read_outcomes
+from ringrank.sources.tables import read_table
 from tests.support import assert_same_rows, call, run_sql, spark_settings, write_tables
 
 CLIENTS = 5_000
@@ -47,3 +51,19 @@ def test_no_task_of_a_queue_holds_a_large_register(spark, packed, capsys, name):
 
 def test_a_small_register_is_still_broadcast(spark, packed, capsys):
     assert _broadcasts(JOBS["queue_high_priority"](spark, packed), capsys)
+
+
+def test_no_task_of_the_scored_table_holds_a_large_register(spark, packed, capsys):
+    pairs = metrics.pair_metrics(read_outcomes(spark, packed, DEFAULTS), DEFAULTS)
+    with spark_settings(spark, LOW_LIMITS):
+        scored = scoring.scored_table(pairs, read_table(spark, packed, "client_register"), DEFAULTS)
+        found = scored.toArrow()
+        assert not _broadcasts(scored, capsys)
+    assert_same_rows(found, run_sql(packed, scoring_sql.CONTACT_SCORES))
+
+
+def test_crowded_clients_get_their_codes_from_a_large_register(
+    spark, awkward, crowded, no_broadcasts
+):
+    expected = run_sql(awkward, scoring_sql.CONTACT_SCORES)
+    assert_same_rows(JOBS["contact_scores"](spark, awkward), expected)
