@@ -150,8 +150,19 @@ def top_pairs(
     if top_n < 1:
         raise ValueError(f"top_n must be at least 1, got {top_n}")
     phones = phone_layer(pairs, settings, keep=keep)
-    clients = by_client(phones).with_totals(**client_totals(phones.columns))
-    return with_client_scores(clients.first(top_n, rank_order(), "phone_rank").rows(), settings)
+    totals = client_totals(phones.columns)
+
+    def in_one_sort(rows: DataFrame) -> DataFrame:
+        # The order of the ranking also serves the totals, but not the other way round.
+        ranked = _ranked(Groups(CLIENT, rows)).with_totals(**totals).rows()
+        return ranked.where(F.col("phone_rank") <= top_n)
+
+    def cut_before_shuffle(rows: DataFrame) -> DataFrame:
+        crowded = Groups(CLIENT, ordinary=None, crowded=rows).with_totals(**totals)
+        return crowded.first(top_n, rank_order(), "phone_rank").rows()
+
+    top = by_client(phones).branch(in_one_sort, cut_before_shuffle).rows()
+    return with_client_scores(top.select(*phones.columns, *totals, "phone_rank"), settings)
 
 
 def best_pairs(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringrank import DEFAULTS
-from ringrank.operators import metrics, rollup, tasks
+from ringrank.operators import metrics, rollup, scoring, tasks
 from ringrank.plans import scoring_sql
 from ringrank.plans.catalog import JOBS
 from ringrank.plans.common import read_outcomes
@@ -112,3 +112,12 @@ def test_a_task_that_scans_the_summary_keeps_no_table_of_pairs(spark, packed, ca
     pairs = rollup.metrics_from_days(days, outcomes, log_dates, DEFAULTS)
     assert not _sums_before_a_shuffle(pairs, capsys)
     assert_same_rows(pairs, run_sql(packed, scoring_sql.PHONE_METRICS))
+
+
+def test_a_task_sorts_its_pairs_once_to_find_the_top_numbers(spark, packed, capsys):
+    pairs = metrics.pair_metrics(read_outcomes(spark, packed, DEFAULTS), DEFAULTS)
+    top = scoring.top_pairs(pairs, DEFAULTS, 2)
+    top.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    ranked = scoring.rank_pairs(pairs, DEFAULTS)
+    assert_same_rows(top, ranked.where("phone_rank <= 2").select(*top.columns))
