@@ -11,12 +11,25 @@ from ringrank.sources.tables import table_path
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use in a character class.
 SPACES = r"\x20\x09-\x0D"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 2 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of `documents`, `labels`, `embeddings` and `pages`, with all its columns."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session states a size itself.
+
+    Spark's own limit is 64 MiB. Every task holds several copies of a batch outside the heap, and
+    they stay allocated after it ends. The setting is left in force, as it is read when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(TEXT_BATCH_BYTES))
+
+
 def text_or_empty() -> Column:
     """The column `text`, in which null counts as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringrank.llm.corpus import identified_texts, text_or_empty
+from ringrank.llm.corpus import identified_texts, limit_text_batches, text_or_empty
 from ringrank.llm.ordinal import Examples, fit_ordinal
 from ringrank.llm.sketches import Similarity
 from ringrank.sources.files import Location
@@ -25,7 +25,8 @@ from ringrank.sources.scratch import materialize
 STEM_LENGTHS = (4, 5, 6, 7)
 # No longer word can become a cue, which bounds the size of a model. Its stems still can.
 _LONGEST_CUE = 64
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+# Split into words, a text takes many times its size.
+_TEXT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,7 @@ def fit_severity(
     Documents that share an id count once. If no feature tells the grades apart, the model always
     predicts the lowest, and without any labels it takes everything for clean.
     """
+    limit_text_batches(docs.sparkSession)
     sample = _without_copies(_labeled_sample(identified_texts(docs), labels, training.sample_rows))
     sizes = dict(sample.groupBy("grade").count().collect())
     grades = sorted(sizes) or [0]
@@ -97,7 +99,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5)
     A null or empty text has no cues and gets the lowest severity that the model gives. Every row is
     judged on its own, even if its id is null or repeated. No rows give no rows.
     """
-    scored = docs.select("doc_id", _score(model).alias("score"))
+    scored = docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
     at_least = _chances_of_at_least(model, F.col("score"))
     chances = [this - worse for this, worse in zip(at_least, [*at_least[1:], 0.0])]
     expected = sum(grade * chance for grade, chance in zip(model.grades, chances))
@@ -115,7 +117,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5)
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
     """The rows that `grade_documents` doesn't call toxic, with all their columns."""
-    return docs.where(_toxic_probability(model, _score(model)) < cutoff)
+    return docs.where(_toxic_probability(model, _score(docs.sparkSession, model)) < cutoff)
 
 
 def _chances_of_at_least(model: SeverityModel, score: Column) -> list[Column]:
@@ -127,7 +129,8 @@ def _toxic_probability(model: SeverityModel, score: Column) -> Column:
     return next((chance for grade, chance in chances if grade > 0), F.lit(0.0))
 
 
-def _score(model: SeverityModel) -> Column:
+def _score(spark: SparkSession, model: SeverityModel) -> Column:
+    limit_text_batches(spark)
     cues, weights = list(model.weights), np.array(list(model.weights.values()))
 
     @F.arrow_udf("double")
